@@ -31,6 +31,8 @@ SNAPSHOT_COLUMNS = [
 EXTRA_COLUMNS = ["has_venue", "has_performers", "n_performers"]
 
 _ORDER = ["loaded_at", "source_file", "line_no"]
+# The grouping key as text (event id, pull date), available on request.
+_KEY_TEXT = ["key_id", "key_pull"]
 
 
 def _payload_exprs(rec: str = "rec") -> dict[str, Column]:
@@ -55,7 +57,7 @@ def snapshot_rows(records: DataFrame, columns: list[str] | None = None) -> DataF
     """
     wanted = list(columns or SNAPSHOT_COLUMNS)
     payload = _payload_exprs()
-    carried = [c for c in wanted if c not in _ORDER]
+    carried = [c for c in wanted if c not in _ORDER and c not in _KEY_TEXT]
     keyed = records.select(
         *R.event_key_text(),
         F.struct(
@@ -64,7 +66,7 @@ def snapshot_rows(records: DataFrame, columns: list[str] | None = None) -> DataF
         ).alias("s"),
     ).where(F.col("key_id").isNotNull() & F.col("key_pull").isNotNull())
     best = keyed.groupBy("key_id", "key_pull").agg(F.max("s").alias("s"))
-    return best.select(*[F.col(f"s.{c}").alias(c) for c in wanted])
+    return best.select(*[F.col(c) if c in _KEY_TEXT else F.col(f"s.{c}").alias(c) for c in wanted])
 
 
 def event_snapshots(records: DataFrame) -> DataFrame:

@@ -218,3 +218,44 @@ def quarantine_landing(lines: DataFrame, warehouse: str) -> DataFrame:
     finally:
         recs.unpersist()
     return read_table(spark, warehouse, "quarantine", "landing_lines")
+
+
+# ------------------------------------------------------------------ current snapshots
+
+CURRENT_COLUMNS = ["id_event", "date_event_pull", "event_name", "event_status", "venue_name", "min_price",
+                   "source_file", "line_no", "loaded_at"]
+
+
+def _current_rows(lines: DataFrame) -> DataFrame:
+    """A batch reduced to one row per event key, with the key text and partition date."""
+    from marquee.operators import snapshots as S
+
+    return S.snapshot_rows(R.line_records(lines), ["key_id", "key_pull", "pull_date", *CURRENT_COLUMNS])
+
+
+def merge_current(lines: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch of landing lines into the current-snapshot table at ``path``.
+
+    The table is partitioned by pull date. Only partitions the batch touches are
+    read, merged (the row with the greater ``(loaded_at, source_file, line_no)``
+    wins per key) and rewritten with dynamic partition overwrite; the merged rows
+    are checkpointed first, so the write never reads the files it replaces.
+    Merging the same batch twice changes nothing.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    batch = _current_rows(lines)
+    stored = try_read(spark, path)
+    merged = batch
+    if stored is not None:
+        touched = batch.select("pull_date").distinct()
+        merged = stored.select(*batch.columns).join(touched, "pull_date", "left_semi").unionByName(batch)
+    order = ["loaded_at", "source_file", "line_no"]
+    payload = [c for c in CURRENT_COLUMNS if c not in order]
+    best = (merged.groupBy("key_id", "key_pull")
+            .agg(F.max(F.struct(*order, "pull_date", *payload)).alias("s"))
+            .select("key_id", "key_pull", "s.*")
+            .select("key_id", "key_pull", "pull_date", *CURRENT_COLUMNS)).checkpoint()
+    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pull_date").parquet(path))
+    return spark.read.parquet(path)
