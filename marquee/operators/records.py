@@ -130,11 +130,14 @@ def flatten_bronze(bronze_df: DataFrame) -> DataFrame:
 
 
 def line_records(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Landing lines as records: ``(source_file, line_no, loaded_at, rec[, raw_record])``."""
-    cols = ["source_file", "line_no", "loaded_at", F.parse_json("raw_record").alias("rec")]
-    if keep_raw:
-        cols.append("raw_record")
-    return lines.select(*cols)
+    """Landing lines as records: ``(source_file, line_no, loaded_at, rec[, raw_record])``.
+
+    The parse sits in a generator (a one-element ``explode``): the optimizer
+    cannot push a filter on a parsed field below a generator, so it never
+    copies ``parse_json`` into the filter and each line is parsed exactly once.
+    """
+    cols = ["source_file", "line_no", "loaded_at"] + (["raw_record"] if keep_raw else [])
+    return lines.select(*cols, F.explode(F.array(F.parse_json("raw_record"))).alias("rec"))
 
 
 # ---------------------------------------------------------------- silver
