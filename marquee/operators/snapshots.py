@@ -35,18 +35,26 @@ _ORDER = ["loaded_at", "source_file", "line_no"]
 _KEY_TEXT = ["key_id", "key_pull"]
 
 
-def _payload_exprs(rec: str = "rec") -> dict[str, Column]:
-    fields = {name: (path, t) for name, path, t in
-              R.EVENT_FIELDS + R.VENUE_FIELDS[2:] + R.TICKET_FIELDS[2:]}
-    exprs = {name: J.get(rec, path, t) for name, (path, t) in fields.items()}
-    exprs["date_event_pull"] = J.get(rec, f"{R.EV}.date_event_pull", "timestamp_ntz")
-    exprs["pull_date"] = F.to_date(exprs["date_event_pull"])
-    exprs["has_tickets"] = R.has_section("ticket_sales", rec)
-    exprs["performer_names"] = R.performer_names(rec)
-    exprs["has_venue"] = R.has_section("venue_details", rec)
-    exprs["n_performers"] = R.n_performers(rec)
-    exprs["has_performers"] = exprs["n_performers"] > 0
-    return exprs
+_FIELDS = {name: (path, t) for name, path, t in R.EVENT_FIELDS + R.VENUE_FIELDS[2:] + R.TICKET_FIELDS[2:]}
+
+
+def _payload_expr(name: str, rec: str = "rec") -> Column:
+    """The expression of one snapshot column, read from the record variant."""
+    if name in _FIELDS:
+        return J.get(rec, *_FIELDS[name])
+    if name == "pull_date":
+        return F.to_date(J.get(rec, f"{R.EV}.date_event_pull", "timestamp_ntz"))
+    if name == "has_tickets":
+        return R.has_section("ticket_sales", rec)
+    if name == "has_venue":
+        return R.has_section("venue_details", rec)
+    if name == "performer_names":
+        return R.performer_names(rec)
+    if name == "n_performers":
+        return R.n_performers(rec)
+    if name == "has_performers":
+        return R.n_performers(rec) > 0
+    raise ValueError(f"unknown snapshot column {name}")
 
 
 def snapshot_rows(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -56,13 +64,12 @@ def snapshot_rows(records: DataFrame, columns: list[str] | None = None) -> DataF
     the same whatever the payload. Rows with a null id or pull date are dropped.
     """
     wanted = list(columns or SNAPSHOT_COLUMNS)
-    payload = _payload_exprs()
     carried = [c for c in wanted if c not in _ORDER and c not in _KEY_TEXT]
     keyed = records.select(
         *R.event_key_text(),
         F.struct(
             *[F.col(c) for c in _ORDER],
-            *[payload[c].alias(c) for c in carried],
+            *[_payload_expr(c).alias(c) for c in carried],
         ).alias("s"),
     ).where(F.col("key_id").isNotNull() & F.col("key_pull").isNotNull())
     best = keyed.groupBy("key_id", "key_pull").agg(F.max("s").alias("s"))

@@ -22,7 +22,9 @@ from marquee.operators import quality as Q
 from marquee.operators import records as R
 from marquee.session import checkpoint_root
 from marquee.sources import schemas
-from marquee.sources.tables import append_table, read_table, table_path, try_read, write_table
+from marquee.sources.tables import (
+    UNSHREDDED, append_table, read_table, session_conf, table_path, try_read, write_table,
+)
 
 BRONZE_TABLE = "landing"
 SILVER_TABLES = ["event_information", "venue_details", "ticket_sales", "artist_performer_details"]
@@ -39,7 +41,8 @@ def load_bronze(lines: DataFrame | None, arrays: DataFrame | None, warehouse: st
     Returns the stored table.
     """
     bronze = R.bronze(lines, arrays)
-    write_table(bronze, warehouse, "bronze", BRONZE_TABLE)
+    with session_conf(bronze.sparkSession, *UNSHREDDED):
+        write_table(bronze, warehouse, "bronze", BRONZE_TABLE)
     return read_table(bronze.sparkSession, warehouse, "bronze", BRONZE_TABLE)
 
 
@@ -66,7 +69,8 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
     if stored is not None:
         seen = stored.select("filename").distinct()
         incoming = incoming.join(seen, "filename", "left_anti")
-    append_table(incoming.select("raw_data", "filename", "loaded_at"), warehouse, "bronze", BRONZE_TABLE)
+    with session_conf(spark, *UNSHREDDED):
+        append_table(incoming.select("raw_data", "filename", "loaded_at"), warehouse, "bronze", BRONZE_TABLE)
     return read_table(spark, warehouse, "bronze", BRONZE_TABLE)
 
 

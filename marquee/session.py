@@ -17,7 +17,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     their measured size is under the threshold, and skewed shuffle partitions are
     split at run time.
     """
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
     parts = str(shuffle_partitions or 8)

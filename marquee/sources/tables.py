@@ -6,6 +6,8 @@ insert-only dimensions, which are appended to.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,6 +50,25 @@ def write_table(df: DataFrame, warehouse: str, layer: str, name: str,
     return path
 
 
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a SQL configuration for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+# Raw semi-structured values are always read back whole, so they are stored
+# unshredded: shredding them into typed columns slows both the write and the read.
+UNSHREDDED = ("spark.sql.variant.writeShredding.enabled", "false")
+
+
 def append_table(df: DataFrame, warehouse: str, layer: str, name: str) -> str:
     """Insert-only load: add rows without rewriting the existing files."""
     path = table_path(warehouse, layer, name)
