@@ -46,6 +46,8 @@ landing AS (
     CAST(json_extract_string(raw_record, '$.artist_performer_details[1].event_participation_history') AS BIGINT)
       AS team2_participation_history,
     coalesce(len(json_keys(raw_record, '$.ticket_sales')), 0) > 0 AS has_tickets,
+    coalesce(len(json_keys(raw_record, '$.venue_details')), 0) > 0 AS has_venue,
+    coalesce(json_array_length(raw_record, '$.artist_performer_details'), 0) AS n_performers,
     coalesce(json_extract_string(raw_record, '$.artist_performer_details[*].name'), []) AS performer_names
   FROM landing_lines
 )"""
@@ -175,3 +177,208 @@ SELECT CAST(ev_pull AS DATE) AS pull_date, count(*) AS n_rows,
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ev_pull) > 48 * 3600000000) AS n_late,
        max((epoch_us(loaded_at) - epoch_us(ev_pull)) / 3600000000.0) AS max_lag_hours
 FROM landing WHERE ev_pull IS NOT NULL GROUP BY 1"""
+
+# A snapshot row per event and pull with the published column names.
+_SNAP_COLUMNS = f"""{_SNAPSHOTS},
+s AS (SELECT ev_id AS id_event, ev_pull AS date_event_pull, CAST(ev_pull AS DATE) AS pull_date, event_name,
+             event_type, event_date, event_status, event_genre, event_subgenre, venue_name, venue_address,
+             venue_latitude, venue_longitude, venue_capacity, event_schedule, has_tickets, has_venue,
+             n_performers, min_price, max_price, price_currency, sale_start_date, ticket_limit, performer_names
+      FROM snap)"""
+
+_NORM = "lower(trim(regexp_replace({0}, '\\s+', ' ', 'g')))"
+
+EVENT_LATEST_SNAPSHOT_SQL = f"""WITH {_SNAP_COLUMNS},
+agg AS (SELECT id_event, min(date_event_pull) AS first_pull, count(DISTINCT date_event_pull) AS n_pulls,
+               max(date_event_pull) AS last_pull FROM s GROUP BY id_event)
+SELECT a.id_event, a.last_pull, a.first_pull, a.n_pulls, s.event_name, s.event_status, s.event_date,
+       s.venue_name, s.min_price, s.max_price, s.price_currency
+FROM agg a JOIN s ON s.id_event = a.id_event AND s.date_event_pull = a.last_pull"""
+
+EVENT_STATUS_CHANGES_SQL = f"""WITH {_SNAP_COLUMNS},
+w AS (SELECT id_event, date_event_pull, event_status,
+             lag(date_event_pull) OVER (PARTITION BY id_event ORDER BY date_event_pull) AS previous_pull,
+             lag(event_status) OVER (PARTITION BY id_event ORDER BY date_event_pull) AS previous_status FROM s)
+SELECT id_event, date_event_pull, previous_pull, previous_status, event_status FROM w
+WHERE previous_pull IS NOT NULL AND event_status IS DISTINCT FROM previous_status"""
+
+PRICE_CHANGES_SQL = f"""WITH {_SNAP_COLUMNS},
+w AS (SELECT id_event, date_event_pull, min_price, max_price,
+             lag(date_event_pull) OVER (PARTITION BY id_event ORDER BY date_event_pull) AS prev_pull,
+             lag(min_price) OVER (PARTITION BY id_event ORDER BY date_event_pull) AS prev_min_price,
+             lag(max_price) OVER (PARTITION BY id_event ORDER BY date_event_pull) AS prev_max_price
+      FROM s WHERE has_tickets)
+SELECT id_event, date_event_pull, prev_min_price, min_price, prev_max_price, max_price,
+       min_price - prev_min_price AS min_change
+FROM w WHERE prev_pull IS NOT NULL
+  AND (min_price IS DISTINCT FROM prev_min_price OR max_price IS DISTINCT FROM prev_max_price)"""
+
+PRICE_STATS_BY_GENRE_SQL = f"""WITH {_SNAP_COLUMNS}
+SELECT event_genre, upper(trim(price_currency)) AS currency, count(*) AS n_snapshots,
+       count(DISTINCT id_event) AS n_events, avg(min_price) AS avg_min_price, min(min_price) AS lowest_min_price,
+       max(max_price) AS highest_max_price
+FROM s WHERE min_price IS NOT NULL GROUP BY 1, 2"""
+
+GENRE_ROLLUP_SQL = f"""WITH {_SNAP_COLUMNS},
+g AS (SELECT lower(trim(event_type)) AS segment, event_genre AS genre, event_subgenre AS subgenre, id_event FROM s)
+SELECT CAST(3 - grouping(segment) - grouping(genre) - grouping(subgenre) AS INTEGER) AS level,
+       segment, genre, subgenre, count(DISTINCT id_event) AS n_events, count(*) AS n_snapshots
+FROM g GROUP BY ROLLUP (segment, genre, subgenre)"""
+
+CURRENCY_MIX_SQL = f"""WITH {_SNAP_COLUMNS},
+c AS (SELECT strftime(pull_date, '%Y-%m') AS month, upper(trim(price_currency)) AS cur FROM s WHERE has_tickets)
+SELECT month, count(*) FILTER (WHERE cur = 'USD') AS usd, count(*) FILTER (WHERE cur = 'CAD') AS cad,
+       count(*) FILTER (WHERE cur = 'EUR') AS eur, count(*) FILTER (WHERE cur = 'GBP') AS gbp,
+       count(*) FILTER (WHERE cur IS NOT NULL AND cur NOT IN ('USD', 'CAD', 'EUR', 'GBP')) AS other,
+       count(*) FILTER (WHERE cur IS NULL) AS missing, count(*) AS total
+FROM c GROUP BY month"""
+
+TOP_VENUES_SQL = f"""WITH {_SNAP_COLUMNS},
+v AS (SELECT strftime(pull_date, '%Y-%m') AS month, {_NORM.format('venue_name')} AS venue,
+             count(DISTINCT id_event) AS n_events FROM s WHERE venue_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n_events DESC, venue ASC) AS rank FROM v)
+SELECT month, CAST(rank AS INTEGER) AS rank, venue, n_events FROM r WHERE rank <= 5"""
+
+TOP_PERFORMERS_SQL = f"""WITH {_SNAP_COLUMNS},
+p AS (SELECT DISTINCT id_event, date_event_pull, {_NORM.format('name')} AS performer
+      FROM (SELECT id_event, date_event_pull, unnest(performer_names) AS name FROM s) WHERE name IS NOT NULL),
+c AS (SELECT performer, count(DISTINCT id_event) AS n_events, count(*) AS n_snapshots FROM p GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY n_events DESC, n_snapshots DESC, performer ASC) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, performer, n_events, n_snapshots FROM r WHERE rank <= 20"""
+
+LEAD_TIME_SQL = f"""WITH {_SNAP_COLUMNS},
+d AS (SELECT lower(trim(event_type)) AS segment, date_diff('day', pull_date, event_date) AS lead, id_event
+      FROM s WHERE event_date IS NOT NULL)
+SELECT segment, CASE WHEN lead < 0 THEN 'past' WHEN lead <= 6 THEN '0-6' WHEN lead <= 29 THEN '7-29'
+                     WHEN lead <= 89 THEN '30-89' WHEN lead <= 179 THEN '90-179' ELSE '180+' END AS band,
+       count(*) AS n_snapshots, count(DISTINCT id_event) AS n_events
+FROM d GROUP BY 1, 2"""
+
+_LATEST = f"""{_SNAP_COLUMNS},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_event ORDER BY date_event_pull DESC) AS rn
+                          FROM s) WHERE rn = 1)"""
+
+SALE_WINDOW_SQL = f"""WITH {_LATEST}
+SELECT id_event, CAST(sale_start_date AS DATE) AS sale_start, event_date,
+       CAST(date_diff('day', CAST(sale_start_date AS DATE), event_date) AS INTEGER) AS window_days
+FROM latest WHERE sale_start_date IS NOT NULL AND event_date IS NOT NULL"""
+
+EVENTS_PER_CALENDAR_MONTH_SQL = f"""WITH {_LATEST}
+SELECT strftime(event_date, '%Y%m') AS month_id, strftime(event_date, '%B') AS month_name,
+       CAST(year(event_date) AS BIGINT) AS year, count(*) AS n_events,
+       count(*) FILTER (WHERE dayofweek(event_date) IN (0, 6)) AS n_weekend
+FROM latest WHERE event_date >= DATE '1900-01-01' AND event_date < DATE '2100-12-31'
+GROUP BY 1, 2, 3"""
+
+VENUE_GRID_SQL = f"""WITH {_SNAP_COLUMNS}
+SELECT CAST(floor(venue_latitude) AS INTEGER) AS cell_lat, CAST(floor(venue_longitude) AS INTEGER) AS cell_lon,
+       count(DISTINCT id_event) AS n_events, count(DISTINCT lower(trim(venue_name))) AS n_venues,
+       count(*) AS n_snapshots
+FROM s WHERE venue_latitude IS NOT NULL AND venue_longitude IS NOT NULL GROUP BY 1, 2"""
+
+TICKET_LIMIT_SQL = f"""WITH {_SNAP_COLUMNS}
+SELECT ticket_limit, TRY_CAST(nullif(regexp_extract(ticket_limit, '[0-9]+'), '') AS BIGINT) AS limit_value,
+       count(*) AS n_snapshots, count(DISTINCT id_event) AS n_events
+FROM s WHERE ticket_limit IS NOT NULL GROUP BY ticket_limit"""
+
+PAST_EVENT_SQL = f"""WITH {_SNAP_COLUMNS}
+SELECT id_event, date_event_pull, event_date, CAST(date_diff('day', event_date, pull_date) AS INTEGER) AS days_after,
+       event_status
+FROM s WHERE event_date < pull_date"""
+
+PRICE_ANOMALIES_SQL = f"""WITH {_SNAP_COLUMNS},
+i AS (SELECT id_event, date_event_pull, min_price, max_price, price_currency,
+             CASE WHEN min_price IS NULL THEN 'missing_min' WHEN max_price IS NULL THEN 'missing_max'
+                  WHEN min_price > max_price THEN 'min_above_max' WHEN min_price <= 0 THEN 'non_positive_min' END
+             AS issue
+      FROM s WHERE has_tickets)
+SELECT * FROM i WHERE issue IS NOT NULL"""
+
+EVENTS_WITHOUT_SECTIONS_SQL = f"""WITH {_SNAP_COLUMNS}
+SELECT pull_date, count(*) AS n_snapshots, count(*) FILTER (WHERE NOT has_venue) AS n_no_venue,
+       count(*) FILTER (WHERE NOT has_tickets) AS n_no_tickets,
+       count(*) FILTER (WHERE n_performers = 0) AS n_no_performers,
+       count(*) FILTER (WHERE has_venue AND has_tickets AND n_performers > 0) AS n_complete
+FROM s GROUP BY pull_date"""
+
+DUPLICATE_RECORD_AUDIT_SQL = f"""WITH {_LANDING_FIELDS}
+SELECT ev_id AS id_event, ev_pull_text AS date_event_pull, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+       count(DISTINCT raw_record) = 1 AS identical
+FROM landing GROUP BY ev_id, ev_pull_text HAVING count(*) >= 2"""
+
+PERFORMER_SLOT_OVERFLOW_SQL = f"""WITH {_LANDING_FIELDS}
+SELECT source_file, line_no, ev_id AS id_event, ev_pull_text AS date_event_pull,
+       CAST(len(performer_names) AS INTEGER) AS n_performers, performer_names[3:] AS dropped_names
+FROM landing WHERE len(performer_names) >= 3"""
+
+_PERFORMER_KEY = ("sha1(lower(coalesce({n}, '')) || ';' || CAST(coalesce({p}, 0) AS VARCHAR) || ';' "
+                  "|| CAST(coalesce({h}, 0) AS VARCHAR))")
+
+BUSINESS_KEYS_SQL = f"""WITH {_LANDING_FIELDS}
+SELECT ev_id AS id_event, ev_pull AS date_event_pull, sha1(lower(price_currency)) AS currency_bk,
+       sha1(lower(event_genre) || ';' || lower(event_subgenre)) AS genre_bk, sha1(lower(event_status)) AS status_bk,
+       sha1(lower(event_type)) AS type_bk,
+       {_PERFORMER_KEY.format(n='team1_name', p='team1_popularity', h='team1_participation_history')} AS performer1_bk,
+       {_PERFORMER_KEY.format(n='team2_name', p='team2_popularity', h='team2_participation_history')} AS performer2_bk,
+       sha1(lower(venue_name) || ';' || CAST(coalesce(venue_capacity, 0) AS VARCHAR) || ';'
+            || CAST(event_schedule AS VARCHAR)) AS venue_bk
+FROM landing"""
+
+_CANDIDATES = f"""{_LANDING_FIELDS},
+cand AS (SELECT team1_name AS performer_description, team1_popularity AS performer_popularity,
+                team1_participation_history AS performer_participation_history FROM landing
+         UNION
+         SELECT team2_name, team2_popularity, team2_participation_history FROM landing WHERE team2_name IS NOT NULL)"""
+
+_PERFORMER_ROW = (f"{_PERFORMER_KEY.format(n='performer_description', p='performer_popularity', h='performer_participation_history')} "
+                  "AS performer_bk, performer_description, performer_popularity, performer_participation_history, "
+                  "TIMESTAMP '2025-01-15 00:00:00' AS effective_date, CAST(NULL AS TIMESTAMP) AS end_date")
+
+DIM_PERFORMER_SQL = f"""WITH {_CANDIDATES}
+SELECT {_PERFORMER_ROW} FROM cand"""
+
+DIM_PERFORMER_DELTA_SQL = f"""WITH {_CANDIDATES}
+SELECT {_PERFORMER_ROW} FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM performer_roster r
+                  WHERE lower(r.performer_description) = lower(c.performer_description)
+                    AND coalesce(r.performer_popularity, 0) = coalesce(c.performer_popularity, 0)
+                    AND coalesce(r.performer_participation_history, 0) = coalesce(c.performer_participation_history, 0))"""
+
+RECORD_COUNTS_SQL = """SELECT source_file, CAST(sum(n) AS BIGINT) AS n_records FROM (
+  SELECT source_file, 1 AS n FROM landing_lines
+  UNION ALL SELECT filename, json_array_length(raw_data) FROM landing_arrays) GROUP BY source_file"""
+
+BRONZE_FLATTEN_SQL = """SELECT source_file, loaded_at, 0 AS position,
+       json_extract_string(raw_record, '$.event_information.id_event') AS id_event,
+       json_extract_string(raw_record, '$.event_information.date_event_pull') AS date_event_pull
+FROM landing_lines
+UNION ALL
+SELECT filename, loaded_at, CAST(i - 1 AS INTEGER),
+       json_extract_string(raw_data, '$[' || (i - 1) || '].event_information.id_event'),
+       json_extract_string(raw_data, '$[' || (i - 1) || '].event_information.date_event_pull')
+FROM (SELECT filename, loaded_at, raw_data, unnest(range(1, CAST(json_array_length(raw_data) AS BIGINT) + 1)) AS i
+      FROM landing_arrays)"""
+
+NAME_VARIANT_GROUPS_SQL = f"""WITH {_LANDING_FIELDS},
+names AS (SELECT DISTINCT 'venue' AS kind, venue_name AS name FROM landing WHERE venue_name IS NOT NULL
+          UNION SELECT DISTINCT 'performer', name FROM (SELECT unnest(performer_names) AS name FROM landing)
+          WHERE name IS NOT NULL)
+SELECT kind, {_NORM.format('name')} AS normalized, list_sort(list(name)) AS variants,
+       CAST(count(*) AS INTEGER) AS n_variants
+FROM names GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+PERFORMER_COAPPEARANCE_SQL = f"""WITH {_SNAP_COLUMNS},
+ep AS (SELECT DISTINCT id_event, {_NORM.format('name')} AS performer
+       FROM (SELECT id_event, unnest(performer_names) AS name FROM s) WHERE name IS NOT NULL)
+SELECT a.performer AS performer_a, b.performer AS performer_b, count(*) AS n_events
+FROM ep a JOIN ep b ON a.id_event = b.id_event AND a.performer < b.performer GROUP BY 1, 2"""
+
+REDELIVERED_FILES_SQL = """WITH r AS (SELECT DISTINCT source_file, raw_record FROM landing_lines),
+n AS (SELECT source_file, count(*) AS n_records FROM r GROUP BY 1),
+f AS (SELECT source_file, min(loaded_at) AS first_loaded FROM landing_lines GROUP BY 1),
+shared AS (SELECT a.source_file AS file_a, b.source_file AS file_b, count(*) AS n_shared
+           FROM r a JOIN r b ON a.raw_record = b.raw_record AND a.source_file < b.source_file GROUP BY 1, 2)
+SELECT s.file_a, s.file_b, na.n_records, fa.first_loaded AS first_loaded_a, fb.first_loaded AS first_loaded_b
+FROM shared s JOIN n na ON na.source_file = s.file_a JOIN n nb ON nb.source_file = s.file_b
+JOIN f fa ON fa.source_file = s.file_a JOIN f fb ON fb.source_file = s.file_b
+WHERE s.n_shared = na.n_records AND s.n_shared = nb.n_records"""

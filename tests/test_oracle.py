@@ -25,6 +25,32 @@ CASES = {
     "fact_event_details": (warehouse.fact_event_details, oracle.FACT_EVENT_DETAILS_SQL),
     "performer_union": (warehouse.performer_union, oracle.PERFORMER_UNION_SQL),
     "late_arrivals_report": (loads.late_arrivals_report, oracle.LATE_ARRIVALS_SQL),
+    "event_latest_snapshot": (analytics.event_latest_snapshot, oracle.EVENT_LATEST_SNAPSHOT_SQL),
+    "event_status_changes": (analytics.event_status_changes, oracle.EVENT_STATUS_CHANGES_SQL),
+    "price_changes_between_pulls": (analytics.price_changes_between_pulls, oracle.PRICE_CHANGES_SQL),
+    "price_stats_by_genre": (analytics.price_stats_by_genre, oracle.PRICE_STATS_BY_GENRE_SQL),
+    "genre_rollup": (analytics.genre_rollup, oracle.GENRE_ROLLUP_SQL),
+    "currency_mix_by_month": (analytics.currency_mix_by_month, oracle.CURRENCY_MIX_SQL),
+    "top_venues_by_listings": (analytics.top_venues_by_listings, oracle.TOP_VENUES_SQL),
+    "top_performers_by_events": (analytics.top_performers_by_events, oracle.TOP_PERFORMERS_SQL),
+    "lead_time_distribution": (analytics.lead_time_distribution, oracle.LEAD_TIME_SQL),
+    "sale_window_days": (analytics.sale_window_days, oracle.SALE_WINDOW_SQL),
+    "events_per_calendar_month": (analytics.events_per_calendar_month, oracle.EVENTS_PER_CALENDAR_MONTH_SQL),
+    "venue_grid_density": (analytics.venue_grid_density, oracle.VENUE_GRID_SQL),
+    "ticket_limit_values": (analytics.ticket_limit_values, oracle.TICKET_LIMIT_SQL),
+    "past_event_listings": (analytics.past_event_listings, oracle.PAST_EVENT_SQL),
+    "price_range_anomalies": (analytics.price_range_anomalies, oracle.PRICE_ANOMALIES_SQL),
+    "events_without_sections": (analytics.events_without_sections, oracle.EVENTS_WITHOUT_SECTIONS_SQL),
+    "duplicate_record_audit": (loads.duplicate_record_audit, oracle.DUPLICATE_RECORD_AUDIT_SQL),
+    "performer_slot_overflow": (loads.performer_slot_overflow, oracle.PERFORMER_SLOT_OVERFLOW_SQL),
+    "business_keys": (warehouse.business_keys, oracle.BUSINESS_KEYS_SQL),
+    "dim_performer": (warehouse.dim_performer, oracle.DIM_PERFORMER_SQL),
+    "dim_performer_delta": (warehouse.dim_performer_delta, oracle.DIM_PERFORMER_DELTA_SQL),
+    "record_counts": (loads.record_counts, oracle.RECORD_COUNTS_SQL),
+    "bronze_flatten": (loads.bronze_flatten, oracle.BRONZE_FLATTEN_SQL),
+    "name_variant_groups": (loads.name_variant_groups, oracle.NAME_VARIANT_GROUPS_SQL),
+    "performer_coappearance": (analytics.performer_coappearance, oracle.PERFORMER_COAPPEARANCE_SQL),
+    "redelivered_files": (loads.redelivered_files, oracle.REDELIVERED_FILES_SQL),
 }
 
 
