@@ -156,8 +156,7 @@ SELECT id AS id_event, pull AS date_event_pull, event_name, event_type, venue_na
        min_price, max_price, price_currency, team1_name, team2_name
 FROM j"""
 
-FACT_EVENT_DETAILS_SQL = f"""WITH {_JOINED}
-SELECT sha1(lower(price_currency)) AS dim_currency,
+_FACT_SELECT = """SELECT sha1(lower(price_currency)) AS dim_currency,
        sha1(lower(event_genre) || ';' || lower(event_subgenre)) AS dim_event_genre,
        sha1(lower(event_status)) AS dim_event_status,
        sha1(lower(event_type)) AS dim_event_type,
@@ -172,6 +171,9 @@ SELECT sha1(lower(price_currency)) AS dim_currency,
        coalesce(venue_capacity, 0) AS venue_capacity, event_name, min_price, max_price, ticket_limit
 FROM j"""
 
+FACT_EVENT_DETAILS_SQL = f"""WITH {_JOINED}
+{_FACT_SELECT}"""
+
 LATE_ARRIVALS_SQL = f"""WITH {_LANDING_FIELDS}
 SELECT CAST(ev_pull AS DATE) AS pull_date, count(*) AS n_rows,
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ev_pull) > 48 * 3600000000) AS n_late,
@@ -324,11 +326,12 @@ SELECT ev_id AS id_event, ev_pull AS date_event_pull, sha1(lower(price_currency)
             || CAST(event_schedule AS VARCHAR)) AS venue_bk
 FROM landing"""
 
-_CANDIDATES = f"""{_LANDING_FIELDS},
-cand AS (SELECT team1_name AS performer_description, team1_popularity AS performer_popularity,
+_CANDIDATE_BODY = """cand AS (SELECT team1_name AS performer_description, team1_popularity AS performer_popularity,
                 team1_participation_history AS performer_participation_history FROM landing
          UNION
          SELECT team2_name, team2_popularity, team2_participation_history FROM landing WHERE team2_name IS NOT NULL)"""
+_CANDIDATES = f"""{_LANDING_FIELDS},
+{_CANDIDATE_BODY}"""
 
 _PERFORMER_ROW = (f"{_PERFORMER_KEY.format(n='performer_description', p='performer_popularity', h='performer_participation_history')} "
                   "AS performer_bk, performer_description, performer_popularity, performer_participation_history, "
@@ -382,3 +385,150 @@ SELECT s.file_a, s.file_b, na.n_records, fa.first_loaded AS first_loaded_a, fb.f
 FROM shared s JOIN n na ON na.source_file = s.file_a JOIN n nb ON nb.source_file = s.file_b
 JOIN f fa ON fa.source_file = s.file_a JOIN f fb ON fb.source_file = s.file_b
 WHERE s.n_shared = na.n_records AND s.n_shared = nb.n_records"""
+
+# ---------------------------------------------------------------- gold audits
+
+_DIMENSION_BODY = f"""dims AS (
+  SELECT 'dim_currency' AS dimension, sha1(lower(price_currency)) AS bk
+  FROM (SELECT DISTINCT price_currency FROM landing WHERE price_currency IS NOT NULL)
+  UNION ALL SELECT 'dim_event_type', sha1(lower(event_type)) FROM (SELECT DISTINCT event_type FROM landing)
+  UNION ALL SELECT 'dim_event_status', sha1(lower(event_status)) FROM (SELECT DISTINCT event_status FROM landing)
+  UNION ALL SELECT 'dim_event_genre', sha1(lower(event_genre) || ';' || lower(event_subgenre))
+  FROM (SELECT DISTINCT event_genre, event_subgenre FROM landing)
+  UNION ALL SELECT 'dim_venue', sha1(lower(venue_name) || ';' || CAST(coalesce(venue_capacity, 0) AS VARCHAR) || ';'
+                                     || CAST(event_schedule AS VARCHAR))
+  FROM (SELECT DISTINCT venue_name, venue_latitude, venue_longitude, venue_address, venue_capacity, event_schedule
+        FROM landing)
+  UNION ALL SELECT 'dim_performer',
+    {_PERFORMER_KEY.format(n='performer_description', p='performer_popularity', h='performer_participation_history')}
+  FROM cand)"""
+_DIMENSION_KEYS = f"""{_CANDIDATES},
+{_DIMENSION_BODY}"""
+
+KEY_COLLISION_AUDIT_SQL = f"""WITH {_DIMENSION_KEYS}
+SELECT dimension, bk, count(*) AS n_rows FROM dims WHERE bk IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+ORPHAN_FACT_KEYS_SQL = f"""WITH {_JOINED},
+{_CANDIDATE_BODY},
+{_DIMENSION_BODY},
+fact AS ({_FACT_SELECT}),
+stacked AS (
+  SELECT 'dim_currency' AS fact_column, dim_currency AS bk, 'dim_currency' AS dimension FROM fact
+  UNION ALL SELECT 'dim_event_genre', dim_event_genre, 'dim_event_genre' FROM fact
+  UNION ALL SELECT 'dim_event_status', dim_event_status, 'dim_event_status' FROM fact
+  UNION ALL SELECT 'dim_event_type', dim_event_type, 'dim_event_type' FROM fact
+  UNION ALL SELECT 'dim_performer1', dim_performer1, 'dim_performer' FROM fact
+  UNION ALL SELECT 'dim_performer2', dim_performer2, 'dim_performer' FROM fact
+  UNION ALL SELECT 'dim_venue', dim_venue, 'dim_venue' FROM fact)
+SELECT fact_column, bk, count(*) AS n_fact_rows FROM stacked s
+WHERE bk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dims d WHERE d.dimension = s.dimension AND d.bk = s.bk)
+GROUP BY 1, 2"""
+
+SURROGATE_KEYS_SQL = f"""WITH {_LANDING_FIELDS},
+v AS (SELECT DISTINCT venue_name, venue_latitude, venue_longitude, venue_address, venue_capacity, event_schedule
+      FROM landing),
+k AS (SELECT sha1(lower(venue_name) || ';' || CAST(coalesce(venue_capacity, 0) AS VARCHAR) || ';'
+                  || CAST(event_schedule AS VARCHAR)) AS venue_bk, * FROM v)
+SELECT row_number() OVER (ORDER BY venue_bk NULLS FIRST, venue_name NULLS FIRST, venue_latitude NULLS FIRST,
+                                   venue_longitude NULLS FIRST, venue_address NULLS FIRST,
+                                   venue_capacity NULLS FIRST, event_schedule NULLS FIRST) AS venue_sk,
+       venue_bk, venue_name, venue_latitude, venue_longitude, venue_address, venue_capacity, event_schedule
+FROM k"""
+
+# ---------------------------------------------------------------- API pages
+
+_ROOTS = """RECURSIVE chain AS (
+  SELECT crawl_id, crawl_id AS root_id, 0 AS depth FROM crawl_runs
+  UNION ALL
+  SELECT c.crawl_id, r.resumed_from, c.depth + 1 FROM chain c JOIN crawl_runs r ON r.crawl_id = c.root_id
+  WHERE r.resumed_from IN (SELECT crawl_id FROM crawl_runs) AND c.depth < 64),
+roots AS (SELECT crawl_id, arg_max(root_id, depth) AS root_id FROM chain GROUP BY crawl_id),
+chosen AS (SELECT * FROM (
+    SELECT f.*, r.root_id,
+           row_number() OVER (PARTITION BY r.root_id, f.start_param, f.page_no ORDER BY f.fetched_at, f.fetch_id) AS rn
+    FROM feed_pages f JOIN roots r USING (crawl_id) WHERE f.http_status = 200) WHERE rn = 1),
+pages AS (
+  SELECT root_id AS crawl_id, start_param, CAST(CAST(start_param AS TIMESTAMP) AS DATE) AS pull_date, page_no,
+         TRY_CAST(json_extract(body, '$.page.totalPages') AS BIGINT) AS total_pages,
+         CAST(coalesce(json_array_length(body, '$._embedded.events'), 0) AS INTEGER) AS n_events, fetch_id, body
+  FROM chosen),
+usable AS (SELECT * FROM pages WHERE page_no = 0 OR page_no < total_pages),
+events AS (
+  SELECT crawl_id, pull_date, page_no, start_param, CAST(pos AS INTEGER) AS pos,
+         json_extract(body, '$._embedded.events[' || pos || ']') AS ev
+  FROM (SELECT *, unnest(range(0, CAST(n_events AS BIGINT))) AS pos FROM usable))"""
+
+PULL_DATES_SQL = """SELECT crawl_id, CAST(k AS INTEGER) AS day_offset,
+       CAST(CAST(first_start_param AS TIMESTAMP) AS DATE) - CAST(k AS INTEGER) AS pull_date,
+       strftime(CAST(CAST(first_start_param AS TIMESTAMP) AS DATE) - CAST(k AS INTEGER), '%Y-%m-%dT00:00:00Z')
+         AS start_param
+FROM (SELECT *, unnest(range(0, 30)) AS k FROM crawl_runs)"""
+
+PAGED_SOURCE_SQL = f"""WITH {_ROOTS}
+SELECT crawl_id, start_param, pull_date, page_no, total_pages, n_events, fetch_id FROM usable"""
+
+PAGE_EVENTS_SQL = f"""WITH {_ROOTS}
+SELECT crawl_id, pull_date, page_no, pos, json_extract_string(ev, '$.id') AS event_id,
+       json_extract_string(ev, '$.name') AS event_name
+FROM events"""
+
+EXTRACT_EVENT_SQL = f"""WITH {_ROOTS}
+SELECT crawl_id, pull_date, page_no, pos, json_extract_string(ev, '$.id') AS id_event, start_param AS date_event_pull,
+       json_extract_string(ev, '$.name') AS name,
+       json_extract_string(ev, '$.classifications[0].segment.name') AS type,
+       json_extract_string(ev, '$.dates.start.localDate') AS dates,
+       json_extract_string(ev, '$.dates.status.code') AS status,
+       json_extract_string(ev, '$.classifications[0].genre.name') AS genre,
+       json_extract_string(ev, '$.classifications[0].subGenre.name') AS subgenre
+FROM events"""
+
+_LIMITED_EVENTS = f"""{_ROOTS},
+limited AS (SELECT e.*, c.per_date_limit, c.max_records FROM events e JOIN crawl_runs c ON c.crawl_id = e.crawl_id)"""
+
+CAP_PER_DATE_SQL = f"""WITH {_LIMITED_EVENTS}
+SELECT crawl_id, pull_date, page_no, pos, event_id FROM (
+  SELECT *, json_extract_string(ev, '$.id') AS event_id,
+         row_number() OVER (PARTITION BY crawl_id, pull_date ORDER BY page_no, pos) AS rn FROM limited)
+WHERE rn <= per_date_limit"""
+
+CAP_TOTAL_SQL = f"""WITH {_LIMITED_EVENTS}
+SELECT crawl_id, pull_date, page_no, pos, event_id FROM (
+  SELECT *, json_extract_string(ev, '$.id') AS event_id,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY pull_date DESC, page_no, pos) AS rn FROM limited)
+WHERE rn <= max_records"""
+
+PAGE_COMPLETENESS_SQL = f"""WITH {_ROOTS},
+per_date AS (SELECT crawl_id, start_param, CAST(coalesce(max(total_pages), 0) AS BIGINT) AS total_pages,
+                    count(DISTINCT page_no) AS pages_present, list(DISTINCT page_no) AS present
+             FROM usable GROUP BY 1, 2)
+SELECT crawl_id, start_param, total_pages, pages_present,
+       CAST(list_sort(list_filter(range(0, total_pages), lambda x: NOT list_contains(present, x))) AS INTEGER[])
+         AS missing_pages,
+       len(list_filter(range(0, total_pages), lambda x: NOT list_contains(present, x))) = 0 AS complete
+FROM per_date"""
+
+FETCH_ERROR_SUMMARY_SQL = """WITH ok AS (
+  SELECT crawl_id, start_param, page_no, max(fetched_at) AS last_ok, count(*) AS n_ok
+  FROM feed_pages WHERE http_status = 200 GROUP BY 1, 2, 3)
+SELECT f.crawl_id, f.http_status, count(*) AS n_fetches,
+       count(DISTINCT f.start_param || '|' || f.page_no) AS n_pages,
+       count(DISTINCT CASE WHEN (f.http_status = 200 AND o.n_ok > 1)
+                             OR (f.http_status <> 200 AND o.last_ok > f.fetched_at)
+                           THEN f.start_param || '|' || f.page_no END) AS n_recovered
+FROM feed_pages f LEFT JOIN ok o USING (crawl_id, start_param, page_no) GROUP BY 1, 2"""
+
+CRAWL_RESUME_OVERLAP_SQL = """WITH first_ok AS (
+  SELECT crawl_id, start_param, page_no, json_extract_string(body, '$._embedded.events[*].id') AS ids FROM (
+    SELECT *, row_number() OVER (PARTITION BY crawl_id, start_param, page_no ORDER BY fetched_at, fetch_id) AS rn
+    FROM feed_pages WHERE http_status = 200) WHERE rn = 1),
+first_fetch AS (SELECT crawl_id, arg_min(start_param, (fetched_at, fetch_id)) AS first_start_param
+                FROM feed_pages GROUP BY crawl_id),
+pairs AS (SELECT r.crawl_id, count(*) AS n_overlap_pages,
+                 count(*) FILTER (WHERE a.ids IS NOT DISTINCT FROM b.ids) AS n_same_events
+          FROM crawl_runs r JOIN first_ok a ON a.crawl_id = r.crawl_id
+          JOIN first_ok b ON b.crawl_id = r.resumed_from AND b.start_param = a.start_param AND b.page_no = a.page_no
+          GROUP BY r.crawl_id)
+SELECT r.crawl_id, r.resumed_from, coalesce(p.n_overlap_pages, 0) AS n_overlap_pages,
+       coalesce(p.n_same_events, 0) AS n_same_events, f.first_start_param
+FROM crawl_runs r LEFT JOIN pairs p USING (crawl_id) LEFT JOIN first_fetch f USING (crawl_id)
+WHERE r.resumed_from IS NOT NULL"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from marquee.plans import analytics, loads, oracle, warehouse
+from marquee.plans import analytics, crawl, loads, oracle, warehouse
 
 CASES = {
     "silver_events": (warehouse.silver_events, oracle.SILVER_EVENTS_SQL),
@@ -51,6 +51,18 @@ CASES = {
     "name_variant_groups": (loads.name_variant_groups, oracle.NAME_VARIANT_GROUPS_SQL),
     "performer_coappearance": (analytics.performer_coappearance, oracle.PERFORMER_COAPPEARANCE_SQL),
     "redelivered_files": (loads.redelivered_files, oracle.REDELIVERED_FILES_SQL),
+    "key_collision_audit": (warehouse.key_collision_audit, oracle.KEY_COLLISION_AUDIT_SQL),
+    "orphan_fact_keys": (warehouse.orphan_fact_keys, oracle.ORPHAN_FACT_KEYS_SQL),
+    "surrogate_keys": (warehouse.surrogate_keys, oracle.SURROGATE_KEYS_SQL),
+    "pull_dates": (crawl.pull_dates, oracle.PULL_DATES_SQL),
+    "paged_source": (crawl.paged_source, oracle.PAGED_SOURCE_SQL),
+    "page_events": (crawl.page_events, oracle.PAGE_EVENTS_SQL),
+    "extract_event": (crawl.extract_event, oracle.EXTRACT_EVENT_SQL),
+    "cap_per_date": (crawl.cap_per_date, oracle.CAP_PER_DATE_SQL),
+    "cap_total": (crawl.cap_total, oracle.CAP_TOTAL_SQL),
+    "page_completeness_audit": (crawl.page_completeness_audit, oracle.PAGE_COMPLETENESS_SQL),
+    "fetch_error_summary": (crawl.fetch_error_summary, oracle.FETCH_ERROR_SUMMARY_SQL),
+    "crawl_resume_overlap": (crawl.crawl_resume_overlap, oracle.CRAWL_RESUME_OVERLAP_SQL),
 }
 
 
