@@ -6,51 +6,57 @@ with the Spark plans. The test suite runs both and compares the results.
 """
 
 # Every landing line with the fields of its four sections, typed as silver types them.
-_LANDING_FIELDS = """
+def _landing_fields(source: str = "landing_lines", raw: str = "raw_record",
+                    lineage: str = "source_file, line_no, loaded_at") -> str:
+    """The landing CTE over ``source``, whose ``raw`` column holds one record each."""
+    return """
 landing AS (
-  SELECT source_file, line_no, loaded_at, raw_record,
-    json_extract_string(raw_record, '$.event_information.id_event') AS ev_id,
-    json_extract_string(raw_record, '$.event_information.date_event_pull') AS ev_pull_text,
-    CAST(json_extract_string(raw_record, '$.event_information.date_event_pull') AS TIMESTAMP) AS ev_pull,
-    json_extract_string(raw_record, '$.event_information.name') AS event_name,
-    json_extract_string(raw_record, '$.event_information.type') AS event_type,
-    CAST(json_extract_string(raw_record, '$.event_information.dates') AS DATE) AS event_date,
-    json_extract_string(raw_record, '$.event_information.status') AS event_status,
-    json_extract_string(raw_record, '$.event_information.genre') AS event_genre,
-    json_extract_string(raw_record, '$.event_information.subgenre') AS event_subgenre,
-    json_extract_string(raw_record, '$.venue_details.id_event') AS ve_id,
-    CAST(json_extract_string(raw_record, '$.venue_details.date_event_pull') AS TIMESTAMP) AS ve_pull,
-    json_extract_string(raw_record, '$.venue_details.name') AS venue_name,
-    CAST(json_extract_string(raw_record, '$.venue_details.location.latitude') AS DOUBLE) AS venue_latitude,
-    CAST(json_extract_string(raw_record, '$.venue_details.location.longitude') AS DOUBLE) AS venue_longitude,
-    json_extract_string(raw_record, '$.venue_details.location.address') AS venue_address,
-    CAST(json_extract_string(raw_record, '$.venue_details.capacity') AS BIGINT) AS venue_capacity,
-    CAST(json_extract_string(raw_record, '$.venue_details.event_schedule') AS BIGINT) AS event_schedule,
-    json_extract_string(raw_record, '$.ticket_sales.id_event') AS ti_id,
-    CAST(json_extract_string(raw_record, '$.ticket_sales.date_event_pull') AS TIMESTAMP) AS ti_pull,
-    CAST(json_extract_string(raw_record, '$.ticket_sales.price_range.min') AS DOUBLE) AS min_price,
-    CAST(json_extract_string(raw_record, '$.ticket_sales.price_range.max') AS DOUBLE) AS max_price,
-    json_extract_string(raw_record, '$.ticket_sales.price_range.currency') AS price_currency,
-    CAST(json_extract_string(raw_record, '$.ticket_sales.sale_dates') AS TIMESTAMP) AS sale_start_date,
-    json_extract_string(raw_record, '$.ticket_sales.available_quantities') AS ticket_limit,
-    json_extract_string(raw_record, '$.artist_performer_details[0].id_event') AS pe_id,
-    CAST(json_extract_string(raw_record, '$.artist_performer_details[0].date_event_pull') AS TIMESTAMP) AS pe_pull,
-    json_extract_string(raw_record, '$.artist_performer_details[0].name') AS team1_name,
-    json_extract_string(raw_record, '$.artist_performer_details[0].genre') AS team1_genre,
-    CAST(json_extract_string(raw_record, '$.artist_performer_details[0].popularity') AS BIGINT) AS team1_popularity,
-    CAST(json_extract_string(raw_record, '$.artist_performer_details[0].event_participation_history') AS BIGINT)
+  SELECT {lineage}, {raw} AS raw_record,
+    json_extract_string({raw}, '$.event_information.id_event') AS ev_id,
+    json_extract_string({raw}, '$.event_information.date_event_pull') AS ev_pull_text,
+    CAST(json_extract_string({raw}, '$.event_information.date_event_pull') AS TIMESTAMP) AS ev_pull,
+    json_extract_string({raw}, '$.event_information.name') AS event_name,
+    json_extract_string({raw}, '$.event_information.type') AS event_type,
+    CAST(json_extract_string({raw}, '$.event_information.dates') AS DATE) AS event_date,
+    json_extract_string({raw}, '$.event_information.status') AS event_status,
+    json_extract_string({raw}, '$.event_information.genre') AS event_genre,
+    json_extract_string({raw}, '$.event_information.subgenre') AS event_subgenre,
+    json_extract_string({raw}, '$.venue_details.id_event') AS ve_id,
+    CAST(json_extract_string({raw}, '$.venue_details.date_event_pull') AS TIMESTAMP) AS ve_pull,
+    json_extract_string({raw}, '$.venue_details.name') AS venue_name,
+    CAST(json_extract_string({raw}, '$.venue_details.location.latitude') AS DOUBLE) AS venue_latitude,
+    CAST(json_extract_string({raw}, '$.venue_details.location.longitude') AS DOUBLE) AS venue_longitude,
+    json_extract_string({raw}, '$.venue_details.location.address') AS venue_address,
+    CAST(json_extract_string({raw}, '$.venue_details.capacity') AS BIGINT) AS venue_capacity,
+    CAST(json_extract_string({raw}, '$.venue_details.event_schedule') AS BIGINT) AS event_schedule,
+    json_extract_string({raw}, '$.ticket_sales.id_event') AS ti_id,
+    CAST(json_extract_string({raw}, '$.ticket_sales.date_event_pull') AS TIMESTAMP) AS ti_pull,
+    CAST(json_extract_string({raw}, '$.ticket_sales.price_range.min') AS DOUBLE) AS min_price,
+    CAST(json_extract_string({raw}, '$.ticket_sales.price_range.max') AS DOUBLE) AS max_price,
+    json_extract_string({raw}, '$.ticket_sales.price_range.currency') AS price_currency,
+    CAST(json_extract_string({raw}, '$.ticket_sales.sale_dates') AS TIMESTAMP) AS sale_start_date,
+    json_extract_string({raw}, '$.ticket_sales.available_quantities') AS ticket_limit,
+    json_extract_string({raw}, '$.artist_performer_details[0].id_event') AS pe_id,
+    CAST(json_extract_string({raw}, '$.artist_performer_details[0].date_event_pull') AS TIMESTAMP) AS pe_pull,
+    json_extract_string({raw}, '$.artist_performer_details[0].name') AS team1_name,
+    json_extract_string({raw}, '$.artist_performer_details[0].genre') AS team1_genre,
+    CAST(json_extract_string({raw}, '$.artist_performer_details[0].popularity') AS BIGINT) AS team1_popularity,
+    CAST(json_extract_string({raw}, '$.artist_performer_details[0].event_participation_history') AS BIGINT)
       AS team1_participation_history,
-    json_extract_string(raw_record, '$.artist_performer_details[1].name') AS team2_name,
-    json_extract_string(raw_record, '$.artist_performer_details[1].genre') AS team2_genre,
-    CAST(json_extract_string(raw_record, '$.artist_performer_details[1].popularity') AS BIGINT) AS team2_popularity,
-    CAST(json_extract_string(raw_record, '$.artist_performer_details[1].event_participation_history') AS BIGINT)
+    json_extract_string({raw}, '$.artist_performer_details[1].name') AS team2_name,
+    json_extract_string({raw}, '$.artist_performer_details[1].genre') AS team2_genre,
+    CAST(json_extract_string({raw}, '$.artist_performer_details[1].popularity') AS BIGINT) AS team2_popularity,
+    CAST(json_extract_string({raw}, '$.artist_performer_details[1].event_participation_history') AS BIGINT)
       AS team2_participation_history,
-    coalesce(len(json_keys(raw_record, '$.ticket_sales')), 0) > 0 AS has_tickets,
-    coalesce(len(json_keys(raw_record, '$.venue_details')), 0) > 0 AS has_venue,
-    coalesce(json_array_length(raw_record, '$.artist_performer_details'), 0) AS n_performers,
-    coalesce(json_extract_string(raw_record, '$.artist_performer_details[*].name'), []) AS performer_names
-  FROM landing_lines
-)"""
+    coalesce(len(json_keys({raw}, '$.ticket_sales')), 0) > 0 AS has_tickets,
+    coalesce(len(json_keys({raw}, '$.venue_details')), 0) > 0 AS has_venue,
+    coalesce(json_array_length({raw}, '$.artist_performer_details'), 0) AS n_performers,
+    coalesce(json_extract_string({raw}, '$.artist_performer_details[*].name'), []) AS performer_names
+  FROM {source}
+)""".format(source=source, raw=raw, lineage=lineage)
+
+
+_LANDING_FIELDS = _landing_fields()
 
 SILVER_EVENTS_SQL = f"""WITH {_LANDING_FIELDS}
 SELECT ev_id AS id_event, ev_pull AS date_event_pull, event_name, event_type, event_date, event_status,
@@ -141,8 +147,7 @@ SELECT team1_name AS performer_description, team1_popularity AS performer_popula
 UNION
 SELECT team2_name, team2_popularity, team2_participation_history FROM landing WHERE team2_name IS NOT NULL"""
 
-_JOINED = f"""{_LANDING_FIELDS},
-t AS (SELECT ti_id AS id, ti_pull AS pull, min_price, max_price, price_currency, sale_start_date, ticket_limit
+_JOINED_BODY = """t AS (SELECT ti_id AS id, ti_pull AS pull, min_price, max_price, price_currency, sale_start_date, ticket_limit
       FROM landing),
 e AS (SELECT ev_id AS id, ev_pull AS pull, event_name, event_type, event_date, event_status, event_genre,
              event_subgenre FROM landing),
@@ -150,6 +155,8 @@ p AS (SELECT pe_id AS id, pe_pull AS pull, team1_name, team1_popularity, team1_p
              team2_name, team2_popularity, team2_participation_history FROM landing),
 v AS (SELECT ve_id AS id, ve_pull AS pull, venue_name, venue_capacity, event_schedule FROM landing),
 j AS (SELECT * FROM t JOIN e USING (id, pull) JOIN p USING (id, pull) JOIN v USING (id, pull))"""
+_JOINED = f"""{_LANDING_FIELDS},
+{_JOINED_BODY}"""
 
 SILVER_JOIN_SQL = f"""WITH {_JOINED}
 SELECT id AS id_event, pull AS date_event_pull, event_name, event_type, venue_name, venue_capacity,
@@ -448,13 +455,14 @@ chosen AS (SELECT * FROM (
            row_number() OVER (PARTITION BY r.root_id, f.start_param, f.page_no ORDER BY f.fetched_at, f.fetch_id) AS rn
     FROM feed_pages f JOIN roots r USING (crawl_id) WHERE f.http_status = 200) WHERE rn = 1),
 pages AS (
-  SELECT root_id AS crawl_id, start_param, CAST(CAST(start_param AS TIMESTAMP) AS DATE) AS pull_date, page_no,
+  SELECT root_id AS crawl_id, (SELECT provider_key FROM crawl_runs c WHERE c.crawl_id = chosen.crawl_id) AS provider_key,
+         start_param, CAST(CAST(start_param AS TIMESTAMP) AS DATE) AS pull_date, page_no,
          TRY_CAST(json_extract(body, '$.page.totalPages') AS BIGINT) AS total_pages,
          CAST(coalesce(json_array_length(body, '$._embedded.events'), 0) AS INTEGER) AS n_events, fetch_id, body
   FROM chosen),
 usable AS (SELECT * FROM pages WHERE page_no = 0 OR page_no < total_pages),
 events AS (
-  SELECT crawl_id, pull_date, page_no, start_param, CAST(pos AS INTEGER) AS pos,
+  SELECT crawl_id, pull_date, page_no, start_param, provider_key, CAST(pos AS INTEGER) AS pos,
          json_extract(body, '$._embedded.events[' || pos || ']') AS ev
   FROM (SELECT *, unnest(range(0, CAST(n_events AS BIGINT))) AS pos FROM usable))"""
 
@@ -532,3 +540,192 @@ SELECT r.crawl_id, r.resumed_from, coalesce(p.n_overlap_pages, 0) AS n_overlap_p
        coalesce(p.n_same_events, 0) AS n_same_events, f.first_start_param
 FROM crawl_runs r LEFT JOIN pairs p USING (crawl_id) LEFT JOIN first_fetch f USING (crawl_id)
 WHERE r.resumed_from IS NOT NULL"""
+
+# ---------------------------------------------------------------- both landing layouts and the jobs
+
+_ALL_RECORDS = """all_records AS (
+  SELECT source_file, loaded_at, raw_record AS r FROM landing_lines
+  UNION ALL
+  SELECT filename, loaded_at, CAST(json_extract(raw_data, '$[' || i || ']') AS VARCHAR)
+  FROM (SELECT *, unnest(range(0, CAST(json_array_length(raw_data) AS BIGINT))) AS i FROM landing_arrays))"""
+
+_BOTH_LAYOUTS = f"""{_ALL_RECORDS},
+{_landing_fields("all_records", "r", "source_file, 0 AS line_no, loaded_at")}"""
+
+NIGHTLY_REFRESH_SQL = f"""WITH {_BOTH_LAYOUTS},
+{_JOINED_BODY}
+{_FACT_SELECT}"""
+
+REFRESH_SILVER_SQL = f"""WITH {_BOTH_LAYOUTS}
+SELECT 'event_information' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE ev_id IS NULL) AS n_null_id
+FROM landing
+UNION ALL SELECT 'venue_details', count(*), count(*) FILTER (WHERE ve_id IS NULL) FROM landing
+UNION ALL SELECT 'ticket_sales', count(*), count(*) FILTER (WHERE ti_id IS NULL) FROM landing
+UNION ALL SELECT 'artist_performer_details', count(*), count(*) FILTER (WHERE pe_id IS NULL) FROM landing"""
+
+REFRESH_GOLD_SQL = f"""WITH {_BOTH_LAYOUTS},
+{_CANDIDATE_BODY},
+{_JOINED_BODY}
+SELECT 'dim_currency' AS table_name, count(DISTINCT price_currency) AS n_rows FROM landing
+UNION ALL SELECT 'dim_event_type', count(*) FROM (SELECT DISTINCT event_type FROM landing)
+UNION ALL SELECT 'dim_event_status', count(*) FROM (SELECT DISTINCT event_status FROM landing)
+UNION ALL SELECT 'dim_event_genre', count(*) FROM (SELECT DISTINCT event_genre, event_subgenre FROM landing)
+UNION ALL SELECT 'dim_venue', count(*) FROM (SELECT DISTINCT venue_name, venue_latitude, venue_longitude,
+                                              venue_address, venue_capacity, event_schedule FROM landing)
+UNION ALL SELECT 'dim_performer', count(*) FROM cand
+UNION ALL SELECT 'dim_date', count(*) FROM range(DATE '1900-01-01', DATE '2100-12-31', INTERVAL 1 DAY)
+UNION ALL SELECT 'fact_event_details', count(*) FROM j"""
+
+LANDING_TO_BRONZE_SQL = """SELECT filename, min(loaded_at) AS loaded_at, count(*) AS n_values, CAST(sum(n) AS BIGINT) AS n_records
+FROM (SELECT source_file AS filename, loaded_at, 1 AS n FROM landing_lines
+      UNION ALL SELECT filename, loaded_at, json_array_length(raw_data) FROM landing_arrays)
+GROUP BY filename"""
+
+_ROSTER_ROWS = f"""SELECT {_PERFORMER_KEY.format(n='performer_description', p='performer_popularity',
+                                                 h='performer_participation_history')} AS performer_bk,
+       performer_description, performer_popularity, performer_participation_history, effective_date, end_date
+FROM performer_roster"""
+
+_DELTA_ROWS = f"""SELECT {_PERFORMER_ROW} FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM performer_roster r
+                  WHERE lower(r.performer_description) = lower(c.performer_description)
+                    AND coalesce(r.performer_popularity, 0) = coalesce(c.performer_popularity, 0)
+                    AND coalesce(r.performer_participation_history, 0) = coalesce(c.performer_participation_history, 0))"""
+
+DIM_PERFORMER_APPEND_SQL = f"""WITH {_CANDIDATES}
+{_ROSTER_ROWS}
+UNION ALL
+{_DELTA_ROWS}"""
+
+DIM_PERFORMER_RERUN_SQL = f"""WITH {_BOTH_LAYOUTS},
+{_CANDIDATE_BODY}
+{_ROSTER_ROWS}
+UNION ALL
+{_DELTA_ROWS}"""
+
+LANDING_VALIDATION_QUARANTINE_SQL = f"""WITH {_LANDING_FIELDS}
+SELECT source_file, line_no, ev_id AS id_event, ev_pull_text AS date_event_pull,
+       list_filter([CASE WHEN event_name IS NULL THEN 'event_name_null' END,
+                    CASE WHEN event_date IS NULL THEN 'event_date_null' END,
+                    CASE WHEN venue_name IS NULL THEN 'venue_name_null' END], lambda x: x IS NOT NULL) AS reasons
+FROM landing WHERE event_name IS NULL OR event_date IS NULL OR venue_name IS NULL"""
+
+FACT_STAR_VIEW_SQL = f"""WITH {_JOINED},
+{_CANDIDATE_BODY},
+fact AS ({_FACT_SELECT}),
+cur AS (SELECT DISTINCT price_currency AS currency, sha1(lower(price_currency)) AS bk FROM landing
+        WHERE price_currency IS NOT NULL),
+typ AS (SELECT DISTINCT event_type, sha1(lower(event_type)) AS bk FROM landing),
+sta AS (SELECT DISTINCT event_status, sha1(lower(event_status)) AS bk FROM landing),
+gen AS (SELECT DISTINCT event_genre, event_subgenre, sha1(lower(event_genre) || ';' || lower(event_subgenre)) AS bk
+        FROM landing),
+ven AS (SELECT DISTINCT venue_name, venue_latitude, venue_longitude, venue_address, venue_capacity, event_schedule,
+               sha1(lower(venue_name) || ';' || CAST(coalesce(venue_capacity, 0) AS VARCHAR) || ';'
+                    || CAST(event_schedule AS VARCHAR)) AS bk FROM landing),
+per AS (SELECT *, {_PERFORMER_KEY.format(n='performer_description', p='performer_popularity',
+                                         h='performer_participation_history')} AS bk FROM cand),
+r_cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY currency) AS rn FROM cur
+          WHERE bk IS NOT NULL) WHERE rn = 1),
+r_typ AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY event_type) AS rn FROM typ
+          WHERE bk IS NOT NULL) WHERE rn = 1),
+r_sta AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY event_status) AS rn FROM sta
+          WHERE bk IS NOT NULL) WHERE rn = 1),
+r_gen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY event_genre NULLS FIRST,
+                                                      event_subgenre NULLS FIRST) AS rn FROM gen
+          WHERE bk IS NOT NULL) WHERE rn = 1),
+r_ven AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY venue_name NULLS FIRST,
+            venue_latitude NULLS FIRST, venue_longitude NULLS FIRST, venue_address NULLS FIRST,
+            venue_capacity NULLS FIRST, event_schedule NULLS FIRST) AS rn FROM ven WHERE bk IS NOT NULL)
+          WHERE rn = 1),
+r_per AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bk ORDER BY performer_description NULLS FIRST,
+            performer_popularity NULLS FIRST, performer_participation_history NULLS FIRST) AS rn FROM per
+          WHERE bk IS NOT NULL) WHERE rn = 1)
+SELECT r_cur.currency, r_typ.event_type, r_sta.event_status, r_gen.event_genre, r_gen.event_subgenre,
+       r_ven.venue_name, r_ven.venue_address, p1.performer_description AS performer1,
+       p2.performer_description AS performer2, f.dim_event_date, f.dim_date_event_pull, f.min_price, f.max_price
+FROM fact f
+LEFT JOIN r_cur ON r_cur.bk = f.dim_currency LEFT JOIN r_typ ON r_typ.bk = f.dim_event_type
+LEFT JOIN r_sta ON r_sta.bk = f.dim_event_status LEFT JOIN r_gen ON r_gen.bk = f.dim_event_genre
+LEFT JOIN r_ven ON r_ven.bk = f.dim_venue LEFT JOIN r_per p1 ON p1.bk = f.dim_performer1
+LEFT JOIN r_per p2 ON p2.bk = f.dim_performer2"""
+
+VENUE_SCD2_HISTORY_SQL = f"""WITH {_SNAP_COLUMNS},
+n AS (SELECT {_NORM.format('venue_name')} AS venue, date_event_pull, venue_capacity, event_schedule, venue_address
+      FROM s WHERE venue_name IS NOT NULL),
+t AS (SELECT venue, date_event_pull, venue_capacity, event_schedule, venue_address, count(*) AS c FROM n
+      GROUP BY ALL),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue, date_event_pull
+                      ORDER BY c DESC, venue_capacity NULLS FIRST, event_schedule NULLS FIRST,
+                               venue_address NULLS FIRST) AS rn FROM t) WHERE rn = 1),
+lg AS (SELECT *, lag(date_event_pull) OVER w AS prev_pull, lag(venue_capacity) OVER w AS p_cap,
+              lag(event_schedule) OVER w AS p_sched, lag(venue_address) OVER w AS p_addr
+       FROM st WINDOW w AS (PARTITION BY venue ORDER BY date_event_pull)),
+starts AS (SELECT * FROM lg WHERE prev_pull IS NULL OR venue_capacity IS DISTINCT FROM p_cap
+           OR event_schedule IS DISTINCT FROM p_sched OR venue_address IS DISTINCT FROM p_addr)
+SELECT venue, CAST(row_number() OVER w AS INTEGER) AS version, venue_capacity, event_schedule, venue_address,
+       date_event_pull AS valid_from, lead(date_event_pull) OVER w AS valid_to,
+       lead(date_event_pull) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY venue ORDER BY date_event_pull)"""
+
+_VENUE_PATH = "$._embedded.venues[0]"
+_HAS_VENUE = f"coalesce(len(json_keys(ev, '{_VENUE_PATH}')), 0) > 0"
+
+EXTRACT_VENUE_SQL = f"""WITH {_ROOTS}
+SELECT crawl_id, pull_date, page_no, pos, {_HAS_VENUE} AS has_venue,
+       CASE WHEN {_HAS_VENUE} THEN json_extract_string(ev, '{_VENUE_PATH}.name') END AS name,
+       CASE WHEN {_HAS_VENUE} THEN json_extract_string(ev, '{_VENUE_PATH}.location.latitude') END AS latitude,
+       CASE WHEN {_HAS_VENUE} THEN json_extract_string(ev, '{_VENUE_PATH}.location.longitude') END AS longitude,
+       CASE WHEN {_HAS_VENUE} THEN json_extract_string(ev, '{_VENUE_PATH}.address.line1') END AS address,
+       CASE WHEN {_HAS_VENUE} THEN TRY_CAST(json_extract_string(ev, '{_VENUE_PATH}.capacity') AS BIGINT) END
+         AS capacity,
+       CASE WHEN {_HAS_VENUE} THEN TRY_CAST(json_extract_string(ev, '{_VENUE_PATH}.upcomingEvents.' || provider_key)
+                                             AS BIGINT) END AS event_schedule
+FROM events"""
+
+_HAS_TICKETS = "json_exists(ev, '$.priceRanges')"
+
+EXTRACT_TICKETS_SQL = f"""WITH {_ROOTS}
+SELECT crawl_id, pull_date, page_no, pos, {_HAS_TICKETS} AS has_tickets,
+       CASE WHEN {_HAS_TICKETS} THEN TRY_CAST(json_extract_string(ev, '$.priceRanges[0].min') AS DOUBLE) END
+         AS min_price,
+       CASE WHEN {_HAS_TICKETS} THEN TRY_CAST(json_extract_string(ev, '$.priceRanges[0].max') AS DOUBLE) END
+         AS max_price,
+       CASE WHEN {_HAS_TICKETS} THEN json_extract_string(ev, '$.priceRanges[0].currency') END AS currency,
+       CASE WHEN {_HAS_TICKETS} THEN json_extract_string(ev, '$.sales.public.startDateTime') END AS sale_dates,
+       CASE WHEN {_HAS_TICKETS} THEN json_extract_string(ev, '$.ticketLimit.info') END AS available_quantities
+FROM events"""
+
+EXTRACT_PERFORMERS_SQL = f"""WITH {_ROOTS},
+a AS (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(ev, '$._embedded.attractions'), 0) AS BIGINT)))
+               AS slot FROM events)
+SELECT crawl_id, pull_date, page_no, pos, CAST(slot AS INTEGER) AS slot, json_extract_string(ev, '$.id') AS id_event,
+       json_extract_string(ev, '$._embedded.attractions[' || slot || '].name') AS name,
+       json_extract_string(ev, '$._embedded.attractions[' || slot || '].classifications[0].genre.name') AS genre,
+       TRY_CAST(json_extract_string(ev, '$._embedded.attractions[' || slot || '].upcomingEvents.' || provider_key)
+                AS BIGINT) AS popularity,
+       TRY_CAST(json_extract_string(ev, '$._embedded.attractions[' || slot || '].upcomingEvents.' || provider_key)
+                AS BIGINT) AS event_participation_history
+FROM a"""
+
+_LANDING_SUMMARY = f"""json_extract_string(ev, '$.id') AS id_event, start_param AS date_event_pull,
+       json_extract_string(ev, '$.name') AS event_name"""
+
+LANDING_ROUNDTRIP_SQL = f"""WITH {_ROOTS}
+SELECT {_LANDING_SUMMARY},
+       CASE WHEN {_HAS_VENUE} THEN json_extract_string(ev, '{_VENUE_PATH}.name') END AS venue_name,
+       CASE WHEN {_HAS_TICKETS} THEN TRY_CAST(json_extract_string(ev, '$.priceRanges[0].min') AS DOUBLE) END
+         AS min_price,
+       CASE WHEN {_HAS_TICKETS} THEN json_extract_string(ev, '$.priceRanges[0].currency') END AS currency,
+       CAST(coalesce(json_array_length(ev, '$._embedded.attractions'), 0) AS INTEGER) AS n_performers,
+       coalesce(json_extract_string(ev, '$._embedded.attractions[*].name'), []) AS performer_names
+FROM events"""
+
+CRAWL_TO_LANDING_SQL = f"""WITH {_LIMITED_EVENTS},
+per_date AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, pull_date ORDER BY page_no, pos)
+                                      AS rn FROM limited) WHERE rn <= per_date_limit),
+total AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id ORDER BY pull_date DESC, page_no, pos)
+                                   AS rt FROM per_date) WHERE rt <= max_records)
+SELECT crawl_id, json_extract_string(ev, '$.id') AS id_event, start_param AS date_event_pull, page_no, pos,
+       json_extract_string(ev, '$.name') AS event_name, {_HAS_VENUE} AS has_venue, {_HAS_TICKETS} AS has_tickets,
+       CAST(coalesce(json_array_length(ev, '$._embedded.attractions'), 0) AS INTEGER) AS n_performers
+FROM total"""

@@ -63,6 +63,21 @@ CASES = {
     "page_completeness_audit": (crawl.page_completeness_audit, oracle.PAGE_COMPLETENESS_SQL),
     "fetch_error_summary": (crawl.fetch_error_summary, oracle.FETCH_ERROR_SUMMARY_SQL),
     "crawl_resume_overlap": (crawl.crawl_resume_overlap, oracle.CRAWL_RESUME_OVERLAP_SQL),
+    "nightly_refresh": (loads.nightly_refresh, oracle.NIGHTLY_REFRESH_SQL),
+    "refresh_silver": (loads.refresh_silver, oracle.REFRESH_SILVER_SQL),
+    "refresh_gold": (loads.refresh_gold, oracle.REFRESH_GOLD_SQL),
+    "landing_to_bronze": (loads.landing_to_bronze, oracle.LANDING_TO_BRONZE_SQL),
+    "dim_performer_append": (loads.dim_performer_append, oracle.DIM_PERFORMER_APPEND_SQL),
+    "dim_performer_rerun": (loads.dim_performer_rerun, oracle.DIM_PERFORMER_RERUN_SQL),
+    "table_refresh": (loads.table_refresh, oracle.SILVER_EVENTS_SQL),
+    "landing_validation_quarantine": (loads.landing_validation_quarantine, oracle.LANDING_VALIDATION_QUARANTINE_SQL),
+    "fact_star_view": (warehouse.fact_star_view, oracle.FACT_STAR_VIEW_SQL),
+    "venue_scd2_history": (analytics.venue_scd2_history, oracle.VENUE_SCD2_HISTORY_SQL),
+    "extract_venue": (crawl.extract_venue, oracle.EXTRACT_VENUE_SQL),
+    "extract_tickets": (crawl.extract_tickets, oracle.EXTRACT_TICKETS_SQL),
+    "extract_performers": (crawl.extract_performers, oracle.EXTRACT_PERFORMERS_SQL),
+    "landing_roundtrip": (crawl.landing_roundtrip, oracle.LANDING_ROUNDTRIP_SQL),
+    "crawl_to_landing": (crawl.crawl_to_landing, oracle.CRAWL_TO_LANDING_SQL),
 }
 
 
