@@ -44,20 +44,29 @@ def price_changes(snaps: DataFrame) -> DataFrame:
                 "max_price", (F.col("min_price") - F.col("prev_min_price")).alias("min_change")))
 
 
-def daily_summary(snaps: DataFrame, raw_pull_dates: DataFrame) -> DataFrame:
-    """Per pull date counts; ``raw_pull_dates`` has one ``pull_date`` row per landing line."""
-    per_day = snaps.groupBy("pull_date").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("has_tickets")).alias("n_priced"),
-        F.count_if(F.col("venue_name").isNull()).alias("n_no_venue"),
-        F.count_if(F.lower("event_status") == "cancelled").alias("n_cancelled"),
-        F.avg("min_price").alias("avg_min_price"),
-    )
-    raw = (raw_pull_dates.where(F.col("pull_date").isNotNull())
-           .groupBy("pull_date").agg(F.count(F.lit(1)).alias("n_raw_rows")))
-    return (per_day.join(raw, "pull_date", "left")
-            .select("pull_date", "n_events", "n_priced", "n_no_venue", "n_cancelled", "avg_min_price",
-                    F.coalesce("n_raw_rows", F.lit(0)).alias("n_raw_rows")))
+DAILY_COLUMNS = ["pull_date", "has_tickets", "venue_name", "event_status", "min_price"]
+
+
+def daily_summary(groups: DataFrame) -> DataFrame:
+    """Per pull date counts from :func:`snapshot_groups` over ``DAILY_COLUMNS``.
+
+    Raw rows count every landing row whose pull date parses, whatever its id;
+    snapshot counts use the groups that have a snapshot. Both come from the same
+    group table, so the landing data is read and parsed once.
+    """
+    s = F.col("s")
+    per_group = groups.select(
+        F.to_date(F.col("key_pull").cast("timestamp_ntz")).alias("pull_date"), "n_rows", "s")
+    per_day = (per_group.where(F.col("pull_date").isNotNull()).groupBy("pull_date").agg(
+        F.count(s).alias("n_events"),
+        F.count_if(s["has_tickets"]).alias("n_priced"),
+        F.count_if(s.isNotNull() & s["venue_name"].isNull()).alias("n_no_venue"),
+        F.count_if(F.lower(s["event_status"]) == "cancelled").alias("n_cancelled"),
+        F.avg(s["min_price"]).alias("avg_min_price"),
+        F.sum("n_rows").alias("n_raw_rows")))
+    return per_day.where(F.col("n_events") > 0).select(
+        "pull_date", "n_events", "n_priced", "n_no_venue", "n_cancelled", "avg_min_price",
+        F.col("n_raw_rows").cast("bigint"))
 
 
 def price_stats_by_genre(snaps: DataFrame) -> DataFrame:

@@ -76,6 +76,23 @@ def snapshot_rows(records: DataFrame, columns: list[str] | None = None) -> DataF
     return best.select(*[F.col(c) if c in _KEY_TEXT else F.col(f"s.{c}").alias(c) for c in wanted])
 
 
+def snapshot_groups(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Every (id, pull date) text group, null keys included, with its row count and snapshot.
+
+    ``n_rows`` counts the group's landing rows (repeats included); ``s`` is the
+    winning row's payload, null for groups with a null id or pull date. Row
+    counts and snapshots come from one pass over the records.
+    """
+    carried = [c for c in columns if c not in _ORDER and c not in _KEY_TEXT]
+    keyed = records.select(
+        *R.event_key_text(),
+        F.struct(*[F.col(c) for c in _ORDER], *[_payload_expr(c).alias(c) for c in carried]).alias("s"),
+    )
+    valid = F.col("key_id").isNotNull() & F.col("key_pull").isNotNull()
+    return keyed.groupBy("key_id", "key_pull").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(F.when(valid, F.col("s"))).alias("s"))
+
+
 def event_snapshots(records: DataFrame) -> DataFrame:
     return snapshot_rows(records, SNAPSHOT_COLUMNS)
 

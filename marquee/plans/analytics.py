@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import json as J
 from marquee.functions.text import normalize_name
 from marquee.operators import calendar as C
 from marquee.operators import graph as G
@@ -35,10 +34,7 @@ def price_changes_between_pulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_pull_summary(spark: SparkSession, root: str) -> DataFrame:
-    recs = line_records(spark, root)
-    snaps = S.snapshot_rows(recs, ["pull_date", "has_tickets", "venue_name", "event_status", "min_price"])
-    raw = recs.select(F.to_date(J.get("rec", f"{R.EV}.date_event_pull", "timestamp_ntz")).alias("pull_date"))
-    return L.daily_summary(snaps, raw)
+    return L.daily_summary(S.snapshot_groups(line_records(spark, root), L.DAILY_COLUMNS))
 
 
 def price_stats_by_genre(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@ import math
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from marquee.operators import graph as G
 from marquee.operators import listings as L
