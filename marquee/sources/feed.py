@@ -89,3 +89,54 @@ def usable_pages(feed_pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 def crawl_limits(crawl_runs: DataFrame) -> DataFrame:
     """Per logical crawl, the caps of its root: ``(crawl_id, per_date_limit, max_records)``."""
     return crawl_runs.select("crawl_id", "per_date_limit", "max_records")
+
+
+FETCHED_SCHEMA = ("crawl_id long, start_param string, page_no int, attempt int, http_status int, "
+                  "fetched_at timestamp_ntz, body string")
+
+
+def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | None = None) -> DataFrame:
+    """Read every page of every requested pull date from the listing API.
+
+    ``dates`` holds ``(crawl_id, start_param)``; ``fetch(start_param, page_no)``
+    returns ``(http_status, body)`` and is supplied by the caller (an HTTP client
+    with its key and market parameters, or a replay of stored responses). Dates
+    are spread over tasks; within a date, pages are read in order until the
+    announced page count, and a failed fetch is retried up to ``retries`` times
+    before the task fails. Every attempt, failed ones included, is a row in the
+    same layout as ``feed_pages``, so the result feeds :func:`usable_pages`.
+
+    Remote reads are not repeatable: land the result (write it, or checkpoint
+    it) before transforming it, so a retried task does not fetch again.
+    """
+    import json as _json
+    from datetime import datetime as _dt
+    from datetime import timezone as _tz
+
+    import pandas as pd
+
+    def read_dates(batches):
+        for pdf in batches:
+            out = []
+            for crawl_id, start_param in zip(pdf["crawl_id"], pdf["start_param"]):
+                page, total = 0, 1
+                while page < total:
+                    for attempt in range(retries + 1):
+                        status, body = fetch(start_param, page)
+                        out.append((crawl_id, start_param, page, attempt, status, _dt.now(_tz.utc).replace(tzinfo=None), body))
+                        if status == 200:
+                            break
+                    else:
+                        raise RuntimeError(f"page {page} of {start_param} failed {retries + 1} times")
+                    meta = _json.loads(body).get("page") or {}
+                    total = int(meta.get("totalPages") or 0)
+                    page += 1
+            yield pd.DataFrame(out, columns=["crawl_id", "start_param", "page_no", "attempt", "http_status",
+                                             "fetched_at", "body"])
+
+    spread_dates = dates.select("crawl_id", "start_param").repartition(
+        partitions or dates.sparkSession.sparkContext.defaultParallelism)
+    fetched = spread_dates.mapInPandas(read_dates, FETCHED_SCHEMA)
+    return fetched.select(
+        F.xxhash64("crawl_id", "start_param", "page_no", "attempt").alias("fetch_id"),
+        "crawl_id", "start_param", "page_no", "http_status", "fetched_at", "body")

@@ -116,3 +116,29 @@ def test_landing_record_shape(spark):
     assert rec.venue_details.id_event == "Ü1" and rec.ticket_sales is None
     assert [p.name for p in rec.artist_performer_details] == ["A", "B"]
     assert json.loads(json.dumps(rec.asDict(recursive=True)))["venue_details"]["location"]["address"] is None
+
+
+def test_fetch_pages_reads_until_the_announced_count(spark):
+    # Made-up API responses keyed by (start parameter, page); the first try of one page is refused.
+    responses = {
+        ("2024-08-12T00:00:00Z", 0): page_body([api_event("A"), api_event("B")], total_pages=2),
+        ("2024-08-12T00:00:00Z", 1): page_body([api_event("C")], total_pages=2),
+        ("2024-08-11T00:00:00Z", 0): page_body([], total_pages=0, embedded=False),
+    }
+    refused = {("2024-08-12T00:00:00Z", 1)}
+
+    def fetch(start_param, page_no):
+        key = (start_param, page_no)
+        if key in refused:
+            refused.discard(key)
+            return 503, "<html>busy</html>"
+        return 200, responses[key]
+
+    runs = crawl_df(spark, [(1, None, 1000, 9000)])
+    dates = feed.pull_dates(runs, days=2).select("crawl_id", "start_param")
+    fetched = feed.fetch_pages(dates, fetch).checkpoint()
+    assert sorted((r.start_param[:10], r.page_no, r.http_status) for r in fetched.collect()) == [
+        ("2024-08-11", 0, 200), ("2024-08-12", 0, 200), ("2024-08-12", 1, 200), ("2024-08-12", 1, 503)]
+    events = X.page_events(feed.usable_pages(fetched, runs))
+    assert sorted(r.id for r in events.select(F.try_variant_get("event", "$.id", "string").alias("id")).collect()) \
+        == ["A", "B", "C"]
