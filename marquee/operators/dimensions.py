@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import keys as K
+from marquee.session import checkpoint_root
 
 
 def as_of_literal(as_of: datetime) -> Column:
@@ -154,13 +155,17 @@ def with_surrogate_key(dim: DataFrame, name: str, order_by: list[str]) -> DataFr
     each partition numbers its rows locally (``monotonically_increasing_id`` holds
     the partition index in its upper bits and the row index in the lower 33), and
     the sizes of earlier partitions are added as offsets. The offsets table has
-    one row per partition, so broadcasting it is bounded.
+    one row per partition, so broadcasting it is bounded. The numbered rows are
+    checkpointed so that the sizes and the final rows see the very same range
+    partitioning (range bounds come from sampling and could differ between two
+    evaluations).
     """
+    checkpoint_root(dim.sparkSession)
     order = [F.col(c).asc_nulls_first() for c in order_by]
     ordered = (dim.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
-                           - F.col("_pid").cast("bigint") * F.lit(1 << 33) + F.lit(1)))
+                           - F.col("_pid").cast("bigint") * F.lit(1 << 33) + F.lit(1))).checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
