@@ -31,15 +31,22 @@ def fetch_errors(feed_pages: DataFrame) -> DataFrame:
 
 
 def page_completeness(pages: DataFrame) -> DataFrame:
-    """Per logical crawl and start parameter: announced pages, pages present, pages missing."""
-    per_date = pages.groupBy("crawl_id", "start_param").agg(
+    """Per logical crawl and start parameter: announced pages, pages present, pages missing.
+
+    Present pages are only counted (a combinable aggregate); missing pages are
+    the announced page numbers left after an anti-join with the present ones,
+    so only the missing list -- the answer itself -- is ever gathered per date.
+    """
+    key = ["crawl_id", "start_param"]
+    per_date = pages.groupBy(*key).agg(
         F.coalesce(F.max("total_pages"), F.lit(0)).cast("bigint").alias("total_pages"),
-        F.count_distinct("page_no").alias("pages_present"),
-        F.collect_set("page_no").alias("_present"))
-    announced = F.when(F.col("total_pages") > 0,
-                       F.sequence(F.lit(0), (F.col("total_pages") - 1).cast("int"))
-                       ).otherwise(F.array().cast("array<int>"))
-    return (per_date.withColumn("missing_pages", F.array_sort(F.array_except(announced, F.col("_present"))))
+        F.count_distinct("page_no").alias("pages_present"))
+    announced = (per_date.where(F.col("total_pages") > 0)
+                 .select(*key, F.explode(F.sequence(F.lit(0), (F.col("total_pages") - 1).cast("int"))).alias("page_no")))
+    missing = (announced.join(pages.select(*key, "page_no"), [*key, "page_no"], "left_anti")
+               .groupBy(*key).agg(F.sort_array(F.collect_list("page_no")).alias("missing_pages")))
+    return (per_date.join(missing, key, "left")
+            .withColumn("missing_pages", F.coalesce("missing_pages", F.array().cast("array<int>")))
             .withColumn("complete", F.size("missing_pages") == 0)
             .select("crawl_id", "start_param", "total_pages", "pages_present", "missing_pages", "complete"))
 

@@ -94,14 +94,14 @@ def test_caps_match_brute_force(spark):
     df = spark.createDataFrame([(1, d, p, d.isoformat(), n, 25, 52) for d, p, n in pages],
                                "crawl_id long, pull_date date, page_no int, start_param string, n_events int, "
                                "per_date_limit int, max_records long")
-    for per_date, total in [(25, None), (None, 52), (25, 52)]:
+    for (per_date, total), block in [((p, t), b) for p, t in [(25, None), (None, 52), (25, 52)] for b in (1, 2, 1024)]:
         c = df
         keep = F.col("n_events")
         if per_date:
-            c = CP.per_date_keep(c)
+            c = CP.per_date_keep(c, block_size=block)
             keep = F.col("keep_date")
         if total:
-            c = CP.total_keep(c.withColumn("_e", keep), "_e")
+            c = CP.total_keep(c.withColumn("_e", keep), "_e", block_size=block)
             keep = F.col("keep_total")
         got = sorted((r.pull_date, r.page_no, pos) for r in c.select("pull_date", "page_no", keep.alias("k")).collect()
                      for pos in range(r.k))
