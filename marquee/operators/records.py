@@ -163,6 +163,19 @@ def silver_performers(records: DataFrame) -> DataFrame:
     return silver_table(records, "artist_performer_details")
 
 
+def wide_silver(records: DataFrame) -> DataFrame:
+    """All four silver tables side by side, one row per record (columns ``<section>__<name>``)."""
+    cols = []
+    for section, fields in SECTIONS.items():
+        cols += [c.alias(f"{section}__{n}") for c, (n, _, _) in zip(typed("rec", fields), fields)]
+    return records.select(*cols, *LINEAGE)
+
+
+def silver_from_wide(wide: DataFrame, section: str) -> DataFrame:
+    """One silver table projected from :func:`wide_silver`."""
+    return wide.select(*[F.col(f"{section}__{n}").alias(n) for n, _, _ in SECTIONS[section]], *LINEAGE)
+
+
 def event_key_text(rec: str = "rec") -> list[Column]:
     """The event section's id and pull date as text, the grouping key of snapshots."""
     return [

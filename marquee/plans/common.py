@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import records as R
 from marquee.operators import snapshots as S
+from marquee.session import checkpoint_root
 from marquee.sources.tables import read_input
 
 
@@ -35,5 +36,17 @@ def snapshots(spark: SparkSession, root: str, columns: list[str] | None = None)
     return S.snapshot_rows(line_records(spark, root), columns)
 
 
+def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four silver tables over landing lines, parsed once.
+
+    The typed records are checkpointed to the shared checkpoint folder, so
+    queries that join or combine several silver tables read typed columns
+    instead of parsing every landing line once per table.
+    """
+    checkpoint_root(spark)
+    wide = R.wide_silver(line_records(spark, root)).checkpoint()
+    return {section: R.silver_from_wide(wide, section) for section in R.SECTIONS}
+
+
 def silver(spark: SparkSession, root: str, section: str) -> DataFrame:
     return R.silver_table(line_records(spark, root), section)

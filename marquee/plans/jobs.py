@@ -76,19 +76,6 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
 
 # ------------------------------------------------------------------ silver
 
-def _silver_wide(bronze: DataFrame) -> DataFrame:
-    recs = R.flatten_bronze(bronze)
-    cols = []
-    for section, fields in R.SECTIONS.items():
-        cols += [c.alias(f"{section}__{n}") for c, (n, _, _) in zip(R.typed("rec", fields), fields)]
-    return recs.select(*cols, "loaded_at", "source_file")
-
-
-def silver_from_wide(wide: DataFrame, section: str) -> DataFrame:
-    return wide.select(*[F.col(f"{section}__{n}").alias(n) for n, _, _ in R.SECTIONS[section]],
-                       *R.LINEAGE)
-
-
 def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     """Flatten bronze once and fully refresh the four silver tables.
 
@@ -96,12 +83,12 @@ def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     and cast once. A value that does not convert fails the job before any
     silver table is replaced by partial data of this run.
     """
-    wide = _silver_wide(read_table(spark, warehouse, "bronze", BRONZE_TABLE))
+    wide = R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE)))
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wide.count()
         for section in SILVER_TABLES:
-            write_table(silver_from_wide(wide, section), warehouse, "silver", section)
+            write_table(R.silver_from_wide(wide, section), warehouse, "silver", section)
     finally:
         wide.unpersist()
     return silver_report(spark, warehouse)

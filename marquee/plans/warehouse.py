@@ -12,7 +12,7 @@ from marquee.operators import facts as FX
 from marquee.operators import records as R
 from marquee.operators import snapshots as S
 from marquee.plans import DEFAULT_AS_OF
-from marquee.plans.common import line_records, silver
+from marquee.plans.common import line_records, silver, silver_tables
 from marquee.sources.tables import read_input
 
 
@@ -36,10 +36,18 @@ def silver_performers(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root, "artist_performer_details")
 
 
-def _silver_four(spark: SparkSession, root: str):
-    recs = line_records(spark, root)
-    return (R.silver_tickets(recs), R.silver_events(recs),
-            R.silver_performers(recs), R.silver_venues(recs))
+def _silver_four(spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
+    """Tickets, events, performers and venues, in join order.
+
+    Without ``tables`` each side reads and parses the landing lines itself: the
+    four branches run in parallel and nothing is materialised. Queries that
+    also build dimensions pass the checkpointed ``silver_tables`` instead.
+    """
+    if tables is None:
+        recs = line_records(spark, root)
+        return (R.silver_tickets(recs), R.silver_events(recs), R.silver_performers(recs), R.silver_venues(recs))
+    return (tables["ticket_sales"], tables["event_information"], tables["artist_performer_details"],
+            tables["venue_details"])
 
 
 def silver_join(spark: SparkSession, root: str) -> DataFrame:
@@ -47,9 +55,9 @@ def silver_join(spark: SparkSession, root: str) -> DataFrame:
     return FX.join_silver(*_silver_four(spark, root)).select(*FX.SILVER_JOIN_COLUMNS)
 
 
-def fact_event_details(spark: SparkSession, root: str) -> DataFrame:
+def fact_event_details(spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """The event fact: seven recomputed keys, dates and measures per joined snapshot."""
-    return FX.event_fact(FX.join_silver(*_silver_four(spark, root)), DEFAULT_AS_OF)
+    return FX.event_fact(FX.join_silver(*_silver_four(spark, root, tables)), DEFAULT_AS_OF)
 
 
 def dim_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -118,16 +126,17 @@ def business_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _first_run_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    recs = line_records(spark, root)
-    events = R.silver_events(recs)
+def _first_run_dimensions(spark: SparkSession, root: str,
+                          tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    t = tables or silver_tables(spark, root)
+    events = t["event_information"]
     return {
-        "dim_currency": D.dim_currency(R.silver_tickets(recs), DEFAULT_AS_OF),
+        "dim_currency": D.dim_currency(t["ticket_sales"], DEFAULT_AS_OF),
         "dim_event_type": D.dim_event_type(events, DEFAULT_AS_OF),
         "dim_event_status": D.dim_event_status(events, DEFAULT_AS_OF),
         "dim_event_genre": D.dim_event_genre(events, DEFAULT_AS_OF),
-        "dim_venue": D.dim_venue(R.silver_venues(recs), DEFAULT_AS_OF),
-        "dim_performer": D.dim_performer(R.silver_performers(recs), DEFAULT_AS_OF),
+        "dim_venue": D.dim_venue(t["venue_details"], DEFAULT_AS_OF),
+        "dim_performer": D.dim_performer(t["artist_performer_details"], DEFAULT_AS_OF),
     }
 
 
@@ -170,8 +179,9 @@ def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     The fact's key columns are unpivoted and counted once, then anti-joined with
     the union of all dimension keys tagged by fact column.
     """
-    fact = fact_event_details(spark, root)
-    dims = _first_run_dimensions(spark, root)
+    tables = silver_tables(spark, root)
+    fact = fact_event_details(spark, root, tables)
+    dims = _first_run_dimensions(spark, root, tables)
     stacked = fact.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("fact_column"), F.col(c).alias("bk")) for c, _ in FACT_TO_DIMENSION
     ])).alias("k")).select("k.*").where(F.col("bk").isNotNull())
@@ -187,8 +197,9 @@ def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_star_view(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows resolved to readable attributes through one-row-per-key dimensions."""
-    fact = fact_event_details(spark, root)
-    dims = _first_run_dimensions(spark, root)
+    tables = silver_tables(spark, root)
+    fact = fact_event_details(spark, root, tables)
+    dims = _first_run_dimensions(spark, root, tables)
 
     def reduced(name: str, rename: dict[str, str] | None = None) -> DataFrame:
         key, attrs = DIMENSION_KEYS[name]
