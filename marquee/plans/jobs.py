@@ -8,6 +8,7 @@ the new members and a rerun of the same load appends nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -27,6 +28,20 @@ from marquee.sources.tables import (
 )
 
 BRONZE_TABLE = "landing"
+# Independent tables of one layer are written this many at a time; small
+# dimension jobs then overlap with the fact instead of waiting behind it.
+WRITE_CONCURRENCY = 4
+
+
+def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str) -> None:
+    """Full-refresh several independent tables of one layer, a few Spark jobs at a time.
+
+    The first failure is raised after the running writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        futures = [pool.submit(write_table, df, warehouse, layer, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
 SILVER_TABLES = ["event_information", "venue_details", "ticket_sales", "artist_performer_details"]
 GOLD_TABLES = ["dim_currency", "dim_event_type", "dim_event_status", "dim_event_genre", "dim_venue",
                "dim_performer", "dim_date", "fact_event_details"]
@@ -87,8 +102,7 @@ def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wide.count()
-        for section in SILVER_TABLES:
-            write_table(R.silver_from_wide(wide, section), warehouse, "silver", section)
+        write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver")
     finally:
         wide.unpersist()
     return silver_report(spark, warehouse)
@@ -145,8 +159,7 @@ def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
         "dim_date": C.dim_date(spark),
         "fact_event_details": FX.event_fact(FX.join_silver(tickets, events, performers, venues), as_of),
     }
-    for name, df in tables.items():
-        write_table(df, warehouse, "gold", name)
+    write_tables(tables, warehouse, "gold")
     load_performers(spark, warehouse, performers, as_of, performer_seed)
     return gold_report(spark, warehouse)
 
