@@ -17,6 +17,9 @@ from marquee.functions import json as J
 from marquee.session import checkpoint_root
 
 MAX_RESUME_DEPTH_ROUNDS = 64
+# Rounds between checkpoints of the crawl-chain table; each round adds one join
+# to its lineage, and chains resolve in about log2(depth) rounds.
+CHECKPOINT_EVERY = 4
 
 
 def pull_date_of(start_param) -> F.Column:
@@ -47,11 +50,13 @@ def logical_crawls(crawl_runs: DataFrame) -> DataFrame:
     runs = crawl_runs.select("crawl_id", "resumed_from").distinct()
     known = runs.select(F.col("crawl_id").alias("_pid"))
     parent = (runs.join(known, runs.resumed_from == known._pid, "left")
-              .select("crawl_id", F.coalesce("_pid", "crawl_id").alias("root_id"))).checkpoint()
-    for _ in range(MAX_RESUME_DEPTH_ROUNDS):
+              .select("crawl_id", F.coalesce("_pid", "crawl_id").alias("root_id")))
+    for round_no in range(1, MAX_RESUME_DEPTH_ROUNDS + 1):
         up = parent.select(F.col("crawl_id").alias("_p"), F.col("root_id").alias("_pp"))
         nxt = (parent.join(up, parent.root_id == up._p, "left")
-               .select("crawl_id", F.coalesce("_pp", "root_id").alias("root_id"))).checkpoint()
+               .select("crawl_id", F.coalesce("_pp", "root_id").alias("root_id")))
+        if round_no % CHECKPOINT_EVERY == 0:
+            nxt = nxt.checkpoint()
         changed = (nxt.join(parent.withColumnRenamed("root_id", "_old"), "crawl_id")
                    .where(F.col("root_id") != F.col("_old")).limit(1).count())
         parent = nxt
