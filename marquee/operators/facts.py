@@ -35,10 +35,6 @@ SILVER_JOIN_COLUMNS = [
     "min_price", "max_price", "price_currency", "team1_name", "team2_name",
 ]
 
-FACT_KEY_COLUMNS = ["dim_currency", "dim_event_genre", "dim_event_status", "dim_event_type",
-                    "dim_performer1", "dim_performer2", "dim_venue"]
-
-
 def event_fact(joined: DataFrame, as_of: datetime) -> DataFrame:
     """Project the joined silver rows to the fact: seven recomputed keys, dates and measures."""
     return joined.select(

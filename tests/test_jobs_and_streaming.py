@@ -8,7 +8,7 @@ from marquee.operators import snapshots as S
 from marquee.plans import jobs
 from marquee.sources import schemas
 from marquee.sources.landing_files import load_raw, read_landing, write_landing
-from marquee.sources.tables import read_table, write_table
+from marquee.sources.tables import read_or_empty, read_table, write_table
 from marquee.streaming.feed import start_feed_to_landing
 from marquee.streaming.landing import start_silver_events
 from tests.fixtures import EDGE_RECORDS, api_event, crawl_df, feed_df, lines_df, page_body, rows_df
@@ -53,6 +53,8 @@ def test_nightly_refresh_and_rerun(spark, scratch):
 
 
 def test_full_refresh_replaces(spark, scratch):
+    empty = read_or_empty(spark, scratch, "silver", "event_information", schemas.EVENT_INFORMATION)
+    assert empty.count() == 0 and empty.schema == schemas.EVENT_INFORMATION
     events = R.silver_events(R.line_records(lines_df(spark, EDGE_RECORDS)))
     write_table(events, scratch, "silver", "event_information")
     write_table(events, scratch, "silver", "event_information")
