@@ -24,24 +24,28 @@ _CHOSEN_SCHEMA = ("crawl_id long, start_param string, page_no int, fetch_id long
                   "fetched_at timestamp_ntz, body string")
 
 
-def _first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest fetch of a page the first time the page is seen, then nothing."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    best = rows.sort_values(["fetched_at", "fetch_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield best[["crawl_id", "start_param", "page_no", "fetch_id", "fetched_at", "body"]]
+def first_fetches(fetches: DataFrame, roots: DataFrame) -> DataFrame:
+    """The first successful fetch per logical page, as a streaming-safe stateful operator.
 
+    The state function is defined here, so it is shipped to executors with the
+    query and needs nothing from this package there.
+    """
+
+    def first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Emit the earliest fetch of a page the first time the page is seen, then nothing.
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        best = rows.sort_values(["fetched_at", "fetch_id"], kind="mergesort").head(1)
+        state.update((True,))
+        yield best[["crawl_id", "start_param", "page_no", "fetch_id", "fetched_at", "body"]]
 
-def first_fetches(fetches: DataFrame, roots: DataFrame) -> DataFrame:
-    """The first successful fetch per logical page, as a streaming-safe stateful operator."""
     ok = (fetches.where(F.col("http_status") == 200)
           .join(roots, "crawl_id")
           .select(F.col("root_id").alias("crawl_id"), "start_param", "page_no", "fetch_id",
                   "fetched_at", "body"))
     return ok.groupBy(*_PAGE_KEY).applyInPandasWithState(
-        _first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def event_rows(chosen: DataFrame) -> DataFrame:
