@@ -9,6 +9,6 @@ shared checkpoint folder and return what they stored, read back.
 
 from datetime import datetime
 
-# Reference time of a run: load dates and dimension effective dates use it, so
+# Time of a run: load dates and dimension effective dates use it, so
 # reruns of one load produce identical rows.
 DEFAULT_AS_OF = datetime(2025, 1, 15, 0, 0, 0)

@@ -729,3 +729,8 @@ SELECT crawl_id, json_extract_string(ev, '$.id') AS id_event, start_param AS dat
        json_extract_string(ev, '$.name') AS event_name, {_HAS_VENUE} AS has_venue, {_HAS_TICKETS} AS has_tickets,
        CAST(coalesce(json_array_length(ev, '$._embedded.attractions'), 0) AS INTEGER) AS n_performers
 FROM total"""
+
+SEGMENT_PRICE_TREND_SQL = f"""SELECT strftime(dim_date_event_pull, '%Y-%m') AS month, lower(trim(event_type)) AS segment,
+       count(*) AS n_fact_rows, count(min_price) AS n_priced, avg(min_price) AS avg_min_price,
+       avg(max_price) AS avg_max_price
+FROM ({FACT_STAR_VIEW_SQL}) GROUP BY 1, 2"""

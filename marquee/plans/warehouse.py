@@ -232,3 +232,22 @@ def fact_star_view(spark: SparkSession, root: str) -> DataFrame:
 def event_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """One clean snapshot per event and pull, redeliveries and repeats removed."""
     return S.event_snapshots(line_records(spark, root))
+
+
+def segment_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Price level per pull month and event segment, read through the star schema.
+
+    Fact rows are resolved to their event type through the one-row-per-key type
+    dimension (as in :func:`fact_star_view`); the segment is that type trimmed
+    and lower-cased, null for unknown keys. One row per (month, segment):
+    fact rows, rows with a minimum price, and the average minimum and maximum
+    price.
+    """
+    view = fact_star_view(spark, root)
+    return (view.select(F.date_format("dim_date_event_pull", "yyyy-MM").alias("month"),
+                        F.lower(F.trim("event_type")).alias("segment"), "min_price", "max_price")
+            .groupBy("month", "segment")
+            .agg(F.count(F.lit(1)).alias("n_fact_rows"),
+                 F.count("min_price").alias("n_priced"),
+                 F.avg("min_price").alias("avg_min_price"),
+                 F.avg("max_price").alias("avg_max_price")))

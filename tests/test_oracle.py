@@ -78,6 +78,7 @@ CASES = {
     "extract_performers": (crawl.extract_performers, oracle.EXTRACT_PERFORMERS_SQL),
     "landing_roundtrip": (crawl.landing_roundtrip, oracle.LANDING_ROUNDTRIP_SQL),
     "crawl_to_landing": (crawl.crawl_to_landing, oracle.CRAWL_TO_LANDING_SQL),
+    "segment_price_trend": (warehouse.segment_price_trend, oracle.SEGMENT_PRICE_TREND_SQL),
 }
 
 
@@ -110,3 +111,19 @@ def test_query_matches_sql(spark, tables, name):
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(query(spark, root).collect())
     assert got == expected
+
+
+def test_bronze_keeps_every_value_unchanged(spark, tables):
+    from pyspark.sql import functions as F
+
+    from marquee.sources.tables import read_input
+
+    root, _ = tables
+    stored = loads.bronze_load(spark, root).select(F.to_json("raw_data").alias("j"), "filename", "loaded_at")
+    lines = read_input(spark, root, "landing_lines").select(
+        F.to_json(F.parse_json("raw_record")).alias("j"), F.col("source_file").alias("filename"), "loaded_at")
+    arrays = read_input(spark, root, "landing_arrays").select(
+        F.to_json(F.parse_json("raw_data")).alias("j"), "filename", "loaded_at")
+    expected = lines.unionByName(arrays)
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

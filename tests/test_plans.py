@@ -19,7 +19,7 @@ BATCH_QUERIES = {
         "silver_events", "silver_venues", "silver_tickets", "silver_performers", "silver_join",
         "fact_event_details", "dim_currency", "dim_event_type", "dim_event_status", "dim_event_genre", "dim_venue",
         "performer_union", "dim_performer_delta", "dim_performer", "surrogate_keys", "business_keys",
-        "key_collision_audit", "orphan_fact_keys", "fact_star_view", "event_snapshots")},
+        "key_collision_audit", "orphan_fact_keys", "fact_star_view", "event_snapshots", "segment_price_trend")},
     **{n: getattr(analytics, n) for n in (
         "event_latest_snapshot", "event_status_changes", "price_changes_between_pulls", "daily_pull_summary",
         "price_stats_by_genre", "genre_rollup", "currency_mix_by_month", "top_venues_by_listings",
