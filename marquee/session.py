@@ -9,20 +9,34 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _local_cores(master: str) -> int:
+    """Worker threads of a ``local``, ``local[n]``, ``local[*]`` or ``local[n,retries]`` master."""
+    inside = master[len("local"):].strip("[]")
+    if inside == "":
+        return 1
+    if inside == "*":
+        return os.cpu_count() or 1
+    return int(inside.split(",")[0])
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "marquee") -> SparkSession:
     """Create or fetch a session with the settings the operators are tuned for.
 
     AQE stays on so joins against small dimensions become broadcasts only when
-    their measured size is under the threshold, and skewed shuffle partitions are
-    split at run time.
+    their measured size is under the threshold, skewed shuffle partitions are
+    split, and small shuffles are coalesced at run time. A local session uses one
+    shuffle partition per core; on a cluster the configured number is kept (set it
+    generously -- AQE merges partitions that turn out small).
     """
     builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
-    parts = str(shuffle_partitions or 8)
+    if shuffle_partitions or (master and master.startswith("local")):
+        parts = shuffle_partitions or _local_cores(master)
+        builder = builder.config("spark.sql.shuffle.partitions", str(parts))
     return (
-        builder.config("spark.sql.shuffle.partitions", parts)
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
