@@ -146,3 +146,34 @@ def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch):
         start_feed_to_landing(spark, source, runs, sink, ckpt).awaitTermination()
     got = sorted((r.crawl_id, r.page_no, r.pos, r.id_event) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 0, 0, "A"), (1, 0, 1, "B"), (1, 1, 0, "C")]
+
+
+def test_gzip_landing_files_and_missing_input(spark, scratch):
+    import gzip
+
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    folder = os.path.join(scratch, "gz")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "part-0.jsonl.gz"), "wt", encoding="utf-8") as f:
+        for r in EDGE_RECORDS:
+            f.write(json.dumps(r, ensure_ascii=False) + "\n")
+    raw = load_raw(spark, folder, "lines", AS_OF)
+    assert R.silver_events(R.flatten_bronze(raw)).count() == 7
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_raw(spark, os.path.join(scratch, "absent"), "lines", AS_OF).count()
+
+
+def test_failed_silver_stops_the_run_before_gold(spark, scratch):
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from tests.fixtures import record
+
+    bad = record("E9", "2024-11-05", "Bad date", "Music", "TBA", "onsale", "Rock", "Indie")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        jobs.nightly_refresh(spark, lines_df(spark, EDGE_RECORDS + [bad]), None, scratch, AS_OF)
+    assert not os.path.exists(os.path.join(scratch, "gold"))
