@@ -37,13 +37,15 @@ GOLD_TABLES = ["dim_currency", "dim_event_type", "dim_event_status", "dim_event_
 WRITE_CONCURRENCY = 4
 
 
-def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str) -> None:
+def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str, *also) -> None:
     """Full-refresh several independent tables of one layer, a few Spark jobs at a time.
 
+    ``also`` holds further independent steps (callables) run in the same pool.
     The first failure is raised after the running writes finish.
     """
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
         futures = [pool.submit(write_table, df, warehouse, layer, name) for name, df in tables.items()]
+        futures += [pool.submit(step) for step in also]
         for f in futures:
             f.result()
 
@@ -160,8 +162,8 @@ def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
         "dim_date": C.dim_date(spark),
         "fact_event_details": FX.event_fact(FX.join_silver(tickets, events, performers, venues), as_of),
     }
-    write_tables(tables, warehouse, "gold")
-    load_performers(spark, warehouse, performers, as_of, performer_seed)
+    write_tables(tables, warehouse, "gold",
+                 lambda: load_performers(spark, warehouse, performers, as_of, performer_seed))
     return gold_report(spark, warehouse)
 
 
