@@ -59,10 +59,14 @@ def event_rows(chosen: DataFrame) -> DataFrame:
 
 
 def start_feed_to_landing(spark: SparkSession, source: str, crawl_runs: DataFrame, sink: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from fetch files in ``source`` to event-section rows in ``sink``."""
     roots = feed.logical_crawls(crawl_runs)
-    fetches = spark.readStream.schema(schemas.FEED_PAGES).parquet(source)
+    reader = spark.readStream.schema(schemas.FEED_PAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fetches = reader.parquet(source)
     rows = event_rows(first_fetches(fetches, roots))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
