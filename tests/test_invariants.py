@@ -68,3 +68,13 @@ def test_silver_has_one_row_per_record_and_keys_ignore_case(spark):
     row = df.select(K.currency_key("a").alias("a"), K.currency_key("b").alias("b"),
                     K.currency_key("c").alias("c")).first()
     assert row.a == row.b != row.c
+
+
+def test_spread_only_touches_under_split_inputs(spark):
+    from marquee.plans.common import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == cores
+    big = spark.range(1000).repartition(cores * 2)
+    assert spread(big) is big
