@@ -24,28 +24,50 @@ _CHOSEN_SCHEMA = ("crawl_id long, start_param string, page_no int, fetch_id long
                   "fetched_at timestamp_ntz, body string")
 
 
-def first_fetches(fetches: DataFrame, roots: DataFrame) -> DataFrame:
+def first_fetches(fetches: DataFrame, roots: DataFrame, state_ttl_hours: int | None = None) -> DataFrame:
     """The first successful fetch per logical page, as a streaming-safe stateful operator.
 
+    The state holds one flag per page ever seen. With ``state_ttl_hours`` a
+    page is forgotten once the event-time watermark (on ``fetched_at``, read as
+    a session-time-zone timestamp) has passed its first fetch by that long,
+    which bounds the state on an endless stream; fetches older than the
+    watermark are dropped as late. Without it every page is remembered, which
+    is exact forever.
+
     The state function is defined here, so it is shipped to executors with the
     query and needs nothing from this package there.
     """
+    ttl_ms = state_ttl_hours * 3_600_000 if state_ttl_hours else None
 
     def first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Emit the earliest fetch of a page the first time the page is seen, then nothing.
-        rows = pd.concat(list(batches), ignore_index=True)
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(batches)
+        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
         if state.exists or rows.empty:
             return
         best = rows.sort_values(["fetched_at", "fetch_id"], kind="mergesort").head(1)
         state.update((True,))
+        if ttl_ms is not None:
+            # Forget the page once the watermark is ttl past its first fetch.
+            seen_ms = int(pd.Timestamp(best["_event_time"].iloc[0]).value // 1_000_000)
+            state.setTimeoutTimestamp(max(seen_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
         yield best[["crawl_id", "start_param", "page_no", "fetch_id", "fetched_at", "body"]]
 
+    if ttl_ms is not None:
+        # Watermarks run on TIMESTAMP; the fetch time is a zone-less wall clock.
+        fetches = (fetches.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
+                   .withWatermark("_event_time", f"{state_ttl_hours} hours"))
+    keep = ["_event_time"] if ttl_ms is not None else []
     ok = (fetches.where(F.col("http_status") == 200)
           .join(roots, "crawl_id")
           .select(F.col("root_id").alias("crawl_id"), "start_param", "page_no", "fetch_id",
-                  "fetched_at", "body"))
+                  "fetched_at", "body", *keep))
+    timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout
     return ok.groupBy(*_PAGE_KEY).applyInPandasWithState(
-        first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", timeout)
 
 
 def event_rows(chosen: DataFrame) -> DataFrame:
@@ -60,14 +82,18 @@ def event_rows(chosen: DataFrame) -> DataFrame:
 
 def start_feed_to_landing(spark: SparkSession, source: str, crawl_runs: DataFrame, sink: str,
                           checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream from fetch files in ``source`` to event-section rows in ``sink``."""
+                          max_files_per_trigger: int | None = None,
+                          state_ttl_hours: int | None = None) -> StreamingQuery:
+    """Start the stream from fetch files in ``source`` to event-section rows in ``sink``.
+
+    ``state_ttl_hours`` bounds the seen-page state (see :func:`first_fetches`).
+    """
     roots = feed.logical_crawls(crawl_runs)
     reader = spark.readStream.schema(schemas.FEED_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     fetches = reader.parquet(source)
-    rows = event_rows(first_fetches(fetches, roots))
+    rows = event_rows(first_fetches(fetches, roots, state_ttl_hours))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -128,7 +128,11 @@ def test_stream_landing_to_silver_survives_restarts(spark, scratch):
     assert _sorted(got) == _sorted(expected)
 
 
-def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch):
+import pytest
+
+
+@pytest.mark.parametrize("ttl", [None, 24])
+def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch, ttl):
     source, sink, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
     t0 = datetime(2024, 8, 12, 6)
     sp = "2024-08-12T00:00:00Z"
@@ -143,7 +147,7 @@ def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch):
     runs = crawl_df(spark, [(1, None, 1000, 9000), (2, 1, 1000, 9000)])
     for rows in batches:
         feed_df(spark, rows).write.mode("append").parquet(source)
-        start_feed_to_landing(spark, source, runs, sink, ckpt).awaitTermination()
+        start_feed_to_landing(spark, source, runs, sink, ckpt, state_ttl_hours=ttl).awaitTermination()
     got = sorted((r.crawl_id, r.page_no, r.pos, r.id_event) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 0, 0, "A"), (1, 0, 1, "B"), (1, 1, 0, "C")]
 
