@@ -42,15 +42,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     adj = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):
-        sent = adj.join(labels, adj.src == labels.node).select(F.col("dst").alias("node"), "label")
-        merged = (sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
+        sent = (adj.join(labels, adj.src == labels.node)
+                .select(F.col("dst").alias("node"), "label", F.lit(False).alias("own")))
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
+        # Each node's previous label rides along, so convergence needs no extra join.
+        merged = (sent.unionByName(mine).groupBy("node")
+                  .agg(F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
         hop = merged.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
         jumped = (merged.join(hop, merged.label == hop._l, "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"), "old")
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
