@@ -19,7 +19,13 @@ from marquee.session import checkpoint_root
 
 
 def as_of_literal(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The run time as a zone-less timestamp, whatever the session or process time zone."""
+    return ntz_literal(as_of)
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal built from text, so no time-zone conversion can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def _with_dates(df: DataFrame, as_of: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.dimensions import ntz_literal
 from marquee.sources import schemas
 
 LAYOUTS = ("lines", "array")
@@ -41,4 +42,4 @@ def load_raw(spark: SparkSession, path: str, layout: str, loaded_at: datetime) -
               .option("multiLine", "true" if layout == "array" else "false"))
     df = reader.json(path)
     return df.select("raw_data", F.col("_metadata.file_name").alias("filename"),
-                     F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+                     ntz_literal(loaded_at).alias("loaded_at"))

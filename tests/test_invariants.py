@@ -78,3 +78,16 @@ def test_spread_only_touches_under_split_inputs(spark):
     assert spread(small).rdd.getNumPartitions() == cores
     big = spark.range(1000).repartition(cores * 2)
     assert spread(big) is big
+
+
+def test_run_time_does_not_shift_with_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        recs = R.line_records(lines_df(spark, EDGE_RECORDS[:1]))
+        dim = D.dim_currency(R.silver_tickets(recs), AS_OF).first()
+        ev = R.silver_events(recs).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert dim.effective_date == AS_OF
+    assert str(ev.date_event_pull) == "2024-11-05 00:00:00"
