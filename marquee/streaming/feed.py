@@ -29,7 +29,7 @@ def first_fetches(fetches: DataFrame, roots: DataFrame, state_ttl_hours: int | N
 
     The state holds one flag per page ever seen. With ``state_ttl_hours`` a
     page is forgotten once the event-time watermark (on ``fetched_at``, read as
-    a session-time-zone timestamp) has passed its first fetch by that long,
+    UTC wall-clock time) has passed its first fetch by that long,
     which bounds the state on an endless stream; fetches older than the
     watermark are dropped as late. Without it every page is remembered, which
     is exact forever.
@@ -52,13 +52,16 @@ def first_fetches(fetches: DataFrame, roots: DataFrame, state_ttl_hours: int | N
         state.update((True,))
         if ttl_ms is not None:
             # Forget the page once the watermark is ttl past its first fetch.
-            seen_ms = int(pd.Timestamp(best["_event_time"].iloc[0]).value // 1_000_000)
+            seen_ms = int(pd.Timestamp(best["fetched_at"].iloc[0]).value // 1_000_000)
             state.setTimeoutTimestamp(max(seen_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
         yield best[["crawl_id", "start_param", "page_no", "fetch_id", "fetched_at", "body"]]
 
     if ttl_ms is not None:
-        # Watermarks run on TIMESTAMP; the fetch time is a zone-less wall clock.
-        fetches = (fetches.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
+        # Watermarks run on TIMESTAMP; the fetch time is a zone-less wall clock,
+        # read here as UTC so that no session time zone shifts it.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("fetched_at")))
+        fetches = (fetches.withColumn("_event_time", event_time)
                    .withWatermark("_event_time", f"{state_ttl_hours} hours"))
     keep = ["_event_time"] if ttl_ms is not None else []
     ok = (fetches.where(F.col("http_status") == 200)
