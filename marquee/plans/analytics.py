@@ -25,89 +25,108 @@ def event_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of an event's status between consecutive pulls (null counts as a status)."""
     return L.status_changes(snapshots(spark, root, ["id_event", "date_event_pull", "event_status"]))
 
 
 def price_changes_between_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Price movements of each event between its consecutive priced pulls."""
     cols = ["id_event", "date_event_pull", "has_tickets", "min_price", "max_price"]
     return L.price_changes(snapshots(spark, root, cols))
 
 
 def daily_pull_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull date: snapshots, priced, without venue, cancelled, average minimum price, raw rows."""
     return L.daily_summary(S.snapshot_groups(line_records(spark, root), L.DAILY_COLUMNS))
 
 
 def price_stats_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Price level per genre and normalised currency across priced snapshots."""
     cols = ["id_event", "event_genre", "price_currency", "min_price", "max_price"]
     return L.price_stats_by_genre(snapshots(spark, root, cols))
 
 
 def genre_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events and snapshots by segment, genre and subgenre, with every rollup level."""
     return L.genre_rollup(snapshots(spark, root, ["id_event", "event_type", "event_genre", "event_subgenre"]))
 
 
 def currency_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Priced snapshots per pull month, one count column per currency."""
     return L.currency_mix_by_month(snapshots(spark, root, ["pull_date", "has_tickets", "price_currency"]))
 
 
 def top_venues_by_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The five venues with most distinct events in each pull month."""
     return L.top_venues_by_month(snapshots(spark, root, ["id_event", "pull_date", "venue_name"]))
 
 
 def top_performers_by_events(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty performers billed on most distinct events, over all slots."""
     return L.top_performers(snapshots(spark, root, ["id_event", "date_event_pull", "performer_names"]))
 
 
 def lead_time_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot and event counts per segment and listing lead-time band."""
     return L.lead_time_distribution(
         snapshots(spark, root, ["id_event", "pull_date", "event_date", "event_type"]))
 
 
 def events_per_calendar_month(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming events per calendar month of the show, with weekend shows, via the calendar."""
     snaps = snapshots(spark, root, ["id_event", "date_event_pull", "event_date"])
     latest = S.latest_snapshots(snaps, ["id_event", "date_event_pull", "event_date"])
     return L.events_per_calendar_month(latest, C.dim_date(spark))
 
 
 def sale_window_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days between public sale start and show, per event, from its latest snapshot."""
     cols = ["id_event", "date_event_pull", "sale_start_date", "event_date"]
     latest = S.latest_snapshots(snapshots(spark, root, cols), cols)
     return L.sale_windows(latest)
 
 
 def venue_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Events, venues and snapshots per one-degree latitude/longitude cell."""
     cols = ["id_event", "venue_name", "venue_latitude", "venue_longitude"]
     return L.venue_grid_density(snapshots(spark, root, cols))
 
 
 def ticket_limit_values(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric limit read from each distinct ticket-limit text, with usage counts."""
     return L.ticket_limit_values(snapshots(spark, root, ["id_event", "ticket_limit"]))
 
 
 def past_event_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots of events still listed after their show date."""
     cols = ["id_event", "date_event_pull", "pull_date", "event_date", "event_status"]
     return L.past_listings(snapshots(spark, root, cols))
 
 
 def price_range_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Priced snapshots with a missing, inverted or non-positive price range."""
     cols = ["id_event", "date_event_pull", "has_tickets", "min_price", "max_price", "price_currency"]
     return L.price_anomalies(snapshots(spark, root, cols))
 
 
 def events_without_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull date, snapshots missing a venue, ticket or performer section."""
     cols = ["pull_date", "has_venue", "has_tickets", "has_performers"]
     return L.missing_sections(snapshots(spark, root, cols))
 
 
 def approx_distinct_performers_per_pull(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct performers per pull date, with exact snapshot counts."""
     return L.approx_performers_per_pull(snapshots(spark, root, ["pull_date", "performer_names"]))
 
 
 def approx_price_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile minimum price per genre."""
     return L.approx_price_quantiles(snapshots(spark, root, ["event_genre", "min_price"]))
 
 
 def venue_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of venue capacity, upcoming count and address across pulls."""
     cols = ["date_event_pull", "venue_name", "venue_capacity", "event_schedule", "venue_address"]
     return L.venue_versions(snapshots(spark, root, cols))
 

@@ -24,6 +24,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landing-lines input, spread over the cluster when it has few splits."""
     return spread(read_input(spark, root, "landing_lines"))
 
 
@@ -33,6 +34,7 @@ def line_records(spark: SparkSession, root: str, keep_raw: bool = False) -> Data
 
 
 def snapshots(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Event snapshots over landing lines, narrowed to ``columns``."""
     return S.snapshot_rows(line_records(spark, root), columns)
 
 
@@ -49,4 +51,5 @@ def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def silver(spark: SparkSession, root: str, section: str) -> DataFrame:
+    """One silver table over landing lines."""
     return R.silver_table(line_records(spark, root), section)

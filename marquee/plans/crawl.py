@@ -36,26 +36,31 @@ def paged_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event listed on a usable page, with page and position."""
     ev = X.page_events(_pages(spark, root))
     return ev.select(*X.EVENT_KEY, F.try_variant_get("event", "$.id", "string").alias("event_id"),
                      F.try_variant_get("event", "$.name", "string").alias("event_name"))
 
 
 def extract_event(spark: SparkSession, root: str) -> DataFrame:
+    """The event section of each page event's landing record."""
     return X.page_events(_pages(spark, root)).select(*X.EVENT_KEY, *X.event_section())
 
 
 def extract_venue(spark: SparkSession, root: str) -> DataFrame:
+    """The venue section of each page event's landing record, or its absence."""
     ev = X.page_events(_pages(spark, root))
     return ev.select(*X.EVENT_KEY, X.has_venue().alias("has_venue"), *X.venue_section())
 
 
 def extract_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket section of each page event's landing record, or its absence."""
     ev = X.page_events(_pages(spark, root))
     return ev.select(*X.EVENT_KEY, X.has_tickets().alias("has_tickets"), *X.ticket_section())
 
 
 def extract_performers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per attraction of each page event, in billing order."""
     return X.performer_rows(X.page_events(_pages(spark, root)))
 
 
@@ -135,12 +140,15 @@ def crawl_to_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_completeness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical crawl and pull date: announced, present and missing pages."""
     return CA.page_completeness(_pages(spark, root))
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches, pages and recovered or repeated pages per stored crawl and status."""
     return CA.fetch_errors(read_input(spark, root, "feed_pages"))
 
 
 def crawl_resume_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pages a resumed crawl fetched again from the crawl it resumes, and whether they agree."""
     return CA.resume_overlap(*_feed(spark, root))

@@ -112,6 +112,7 @@ def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def silver_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows and rows without an id in each stored silver table."""
     parts = []
     for name in SILVER_TABLES:
         t = read_table(spark, warehouse, "silver", name)
@@ -168,6 +169,7 @@ def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
 
 
 def gold_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows in each stored gold table."""
     parts = [read_table(spark, warehouse, "gold", n).agg(
         F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n in GOLD_TABLES]
     out = parts[0]

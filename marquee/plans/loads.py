@@ -112,20 +112,25 @@ def not_null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_record_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Event snapshots delivered more than once, with file counts and whether copies are identical."""
     return Q.duplicate_records(line_records(spark, root, keep_raw=True))
 
 
 def performer_slot_overflow(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines whose performers beyond the second slot are dropped by silver."""
     return Q.slot_overflow(line_records(spark, root))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull date: landing rows, rows loaded more than 48 hours late, largest lag."""
     return Q.late_arrivals(line_records(spark, root))
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of landing files holding the same set of records."""
     return Q.redelivered_files(landing_lines(spark, root))
 
 
 def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Venue and performer names that differ only in case or white space."""
     return Q.name_variants(line_records(spark, root))

@@ -61,22 +61,27 @@ def fact_event_details(spark: SparkSession, root: str, tables: dict[str, DataFra
 
 
 def dim_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Currency dimension: distinct non-null currency texts with their key."""
     return D.dim_currency(silver(spark, root, "ticket_sales"), DEFAULT_AS_OF)
 
 
 def dim_event_type(spark: SparkSession, root: str) -> DataFrame:
+    """Event type dimension: distinct type texts, null included, with their key."""
     return D.dim_event_type(silver(spark, root, "event_information"), DEFAULT_AS_OF)
 
 
 def dim_event_status(spark: SparkSession, root: str) -> DataFrame:
+    """Event status dimension: distinct status codes, null included, with their key."""
     return D.dim_event_status(silver(spark, root, "event_information"), DEFAULT_AS_OF)
 
 
 def dim_event_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Genre dimension: distinct (genre, subgenre) pairs with their key."""
     return D.dim_event_genre(silver(spark, root, "event_information"), DEFAULT_AS_OF)
 
 
 def dim_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Venue dimension: distinct venue tuples keyed on name, capacity and upcoming count."""
     return D.dim_venue(silver(spark, root, "venue_details"), DEFAULT_AS_OF)
 
 
