@@ -19,6 +19,7 @@ from marquee.sources.tables import read_input, try_read
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen step."""
     parser = argparse.ArgumentParser(prog="marquee")
     parser.add_argument("step", choices=["nightly", "bronze", "silver", "gold", "audit"])
     parser.add_argument("--input", help="folder with the landing tables (nightly, bronze)")

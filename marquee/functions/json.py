@@ -17,10 +17,12 @@ def _col(c) -> Column:
 
 
 def get(v, path: str, type_: str) -> Column:
+    """The value at ``path`` cast strictly to ``type_``; a value that does not convert raises."""
     return F.variant_get(_col(v), path, type_)
 
 
 def try_get(v, path: str, type_: str) -> Column:
+    """The value at ``path`` cast to ``type_``, or null when it does not convert."""
     return F.try_variant_get(_col(v), path, type_)
 
 

@@ -29,18 +29,22 @@ def business_key(*parts) -> Column:
 
 
 def currency_key(currency) -> Column:
+    """Key of a currency text."""
     return business_key(F.lower(_col(currency)))
 
 
 def event_type_key(event_type) -> Column:
+    """Key of an event type text."""
     return business_key(F.lower(_col(event_type)))
 
 
 def event_status_key(status) -> Column:
+    """Key of a status code."""
     return business_key(F.lower(_col(status)))
 
 
 def genre_key(genre, subgenre) -> Column:
+    """Key of a (genre, subgenre) pair; null when either is null."""
     return business_key(F.lower(_col(genre)), F.lower(_col(subgenre)))
 
 

@@ -41,16 +41,19 @@ def dim_currency(tickets: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def dim_event_type(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Distinct event types (case and spaces matter, null included) with their key."""
     d = events.select("event_type").distinct()
     return _with_dates(d.select("event_type", K.event_type_key("event_type").alias("event_bk")), as_of)
 
 
 def dim_event_status(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Distinct status codes, null included, with their key."""
     d = events.select("event_status").distinct()
     return _with_dates(d.select("event_status", K.event_status_key("event_status").alias("event_bk")), as_of)
 
 
 def dim_event_genre(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Distinct (genre, subgenre) pairs, nulls included, with their key."""
     d = events.select("event_genre", "event_subgenre").distinct()
     return _with_dates(
         d.select("event_genre", "event_subgenre",
@@ -119,6 +122,7 @@ def new_performers(candidates: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def with_performer_key(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Performer rows with their business key first; ``as_of`` adds fresh load dates."""
     out = df.select(
         K.performer_key("performer_description", "performer_popularity",
                         "performer_participation_history").alias("performer_bk"),

@@ -19,6 +19,7 @@ def _differs(a: Column, b: Column) -> Column:
 
 
 def status_changes(snaps: DataFrame) -> DataFrame:
+    """Snapshots whose status differs from the event's previous snapshot."""
     w = Window.partitionBy("id_event").orderBy("date_event_pull")
     return (snaps.select(
         "id_event", "date_event_pull", "event_status",
@@ -30,6 +31,7 @@ def status_changes(snaps: DataFrame) -> DataFrame:
 
 
 def price_changes(snaps: DataFrame) -> DataFrame:
+    """Priced snapshots whose prices differ from the event's previous priced snapshot."""
     w = Window.partitionBy("id_event").orderBy("date_event_pull")
     priced = snaps.where(F.col("has_tickets"))
     return (priced.select(
@@ -70,6 +72,7 @@ def daily_summary(groups: DataFrame) -> DataFrame:
 
 
 def price_stats_by_genre(snaps: DataFrame) -> DataFrame:
+    """Price level per genre and normalised currency."""
     return (snaps.where(F.col("min_price").isNotNull())
             .withColumn("currency", normalize_code("price_currency"))
             .groupBy("event_genre", "currency").agg(
@@ -114,6 +117,7 @@ def currency_mix_by_month(snaps: DataFrame) -> DataFrame:
 
 
 def top_venues_by_month(snaps: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` venues with most distinct events per pull month (a per-month top-k)."""
     counts = (snaps.where(F.col("venue_name").isNotNull())
               .select(F.date_format("pull_date", "yyyy-MM").alias("month"),
                       normalize_name("venue_name").alias("venue"), "id_event")
@@ -145,11 +149,13 @@ def top_performers(snaps: DataFrame, k: int = 20) -> DataFrame:
 
 
 def lead_time_band(lead_days: Column) -> Column:
+    """Lead-time band of a day count."""
     return (F.when(lead_days < 0, "past").when(lead_days <= 6, "0-6").when(lead_days <= 29, "7-29")
             .when(lead_days <= 89, "30-89").when(lead_days <= 179, "90-179").otherwise("180+"))
 
 
 def lead_time_distribution(snaps: DataFrame) -> DataFrame:
+    """Snapshots and events per segment and lead-time band."""
     return (snaps.where(F.col("event_date").isNotNull())
             .select(normalize_segment("event_type").alias("segment"),
                     lead_time_band(F.datediff("event_date", "pull_date")).alias("band"), "id_event")
@@ -172,12 +178,14 @@ def events_per_calendar_month(latest: DataFrame, calendar: DataFrame) -> DataFra
 
 
 def sale_windows(latest: DataFrame) -> DataFrame:
+    """Days between public sale start and show, from each event's latest snapshot."""
     return (latest.where(F.col("sale_start_date").isNotNull() & F.col("event_date").isNotNull())
             .select("id_event", F.to_date("sale_start_date").alias("sale_start"), "event_date")
             .withColumn("window_days", F.datediff("event_date", "sale_start").cast("int")))
 
 
 def venue_grid_density(snaps: DataFrame) -> DataFrame:
+    """Events, venues and snapshots per one-degree cell."""
     return (snaps.where(F.col("venue_latitude").isNotNull() & F.col("venue_longitude").isNotNull())
             .select(F.floor("venue_latitude").cast("int").alias("cell_lat"),
                     F.floor("venue_longitude").cast("int").alias("cell_lon"),
@@ -189,6 +197,7 @@ def venue_grid_density(snaps: DataFrame) -> DataFrame:
 
 
 def ticket_limit_values(snaps: DataFrame) -> DataFrame:
+    """Numeric limit and usage per distinct ticket-limit text."""
     digits = F.regexp_extract("ticket_limit", "[0-9]+", 0)
     return (snaps.where(F.col("ticket_limit").isNotNull())
             .groupBy("ticket_limit")
@@ -199,6 +208,7 @@ def ticket_limit_values(snaps: DataFrame) -> DataFrame:
 
 
 def past_listings(snaps: DataFrame) -> DataFrame:
+    """Snapshots listed after their show date."""
     return (snaps.where(F.col("event_date") < F.col("pull_date"))
             .select("id_event", "date_event_pull", "event_date",
                     F.datediff("pull_date", "event_date").cast("int").alias("days_after"),
@@ -206,6 +216,7 @@ def past_listings(snaps: DataFrame) -> DataFrame:
 
 
 def price_anomalies(snaps: DataFrame) -> DataFrame:
+    """Priced snapshots with the first price-range problem that applies."""
     mn, mx = F.col("min_price"), F.col("max_price")
     issue = (F.when(mn.isNull(), "missing_min").when(mx.isNull(), "missing_max")
              .when(mn > mx, "min_above_max").when(mn <= 0, "non_positive_min"))
@@ -216,6 +227,7 @@ def price_anomalies(snaps: DataFrame) -> DataFrame:
 
 
 def missing_sections(snaps: DataFrame) -> DataFrame:
+    """Per pull date, snapshots missing each section and complete ones."""
     return snaps.groupBy("pull_date").agg(
         F.count(F.lit(1)).alias("n_snapshots"),
         F.count_if(~F.col("has_venue")).alias("n_no_venue"),

@@ -19,6 +19,7 @@ _RULE_TYPES = {"event_name": "string", "event_date": "date", "venue_name": "stri
 
 
 def rule_columns(rec: str = "rec") -> list[Column]:
+    """The columns the not-null rules check, read from the record variant."""
     return [J.get(rec, path, _RULE_TYPES[col]).alias(col) for _, col, path in NOT_NULL_RULES]
 
 
@@ -76,6 +77,7 @@ def slot_overflow(lines_rec: DataFrame) -> DataFrame:
 
 
 def late_arrivals(lines_rec: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Per pull date: rows, rows loaded later than ``late_hours`` after the pull, largest lag."""
     pull = J.get("rec", f"{R.EV}.date_event_pull", "timestamp_ntz")
     lag = F.timestamp_diff("MICROSECOND", pull, F.col("loaded_at")) / F.lit(3_600_000_000.0)
     return (lines_rec.select(pull.alias("pull"), lag.alias("lag_hours"))
@@ -116,6 +118,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 
 def name_variants(lines_rec: DataFrame) -> DataFrame:
+    """Venue and performer names whose spellings differ only in case or white space."""
     venue = lines_rec.select(F.lit("venue").alias("kind"), J.get("rec", f"{R.VE}.name", "string").alias("name"))
     perf = lines_rec.select(F.lit("performer").alias("kind"), F.explode(R.performer_names()).alias("name"))
     names = venue.unionByName(perf).where(F.col("name").isNotNull()).distinct()

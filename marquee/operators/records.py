@@ -105,6 +105,7 @@ def bronze_from_arrays(arrays: DataFrame) -> DataFrame:
 
 
 def bronze(lines: DataFrame | None, arrays: DataFrame | None) -> DataFrame:
+    """Bronze values of both landing layouts together."""
     parts = [p for p in (
         bronze_from_lines(lines) if lines is not None else None,
         bronze_from_arrays(arrays) if arrays is not None else None,
@@ -148,18 +149,22 @@ def silver_table(records: DataFrame, section: str) -> DataFrame:
 
 
 def silver_events(records: DataFrame) -> DataFrame:
+    """The silver ``event_information`` table."""
     return silver_table(records, "event_information")
 
 
 def silver_venues(records: DataFrame) -> DataFrame:
+    """The silver ``venue_details`` table."""
     return silver_table(records, "venue_details")
 
 
 def silver_tickets(records: DataFrame) -> DataFrame:
+    """The silver ``ticket_sales`` table."""
     return silver_table(records, "ticket_sales")
 
 
 def silver_performers(records: DataFrame) -> DataFrame:
+    """The silver ``artist_performer_details`` table."""
     return silver_table(records, "artist_performer_details")
 
 
@@ -197,4 +202,5 @@ def has_section(section: str, rec: str = "rec") -> Column:
 
 
 def n_performers(rec: str = "rec") -> Column:
+    """Length of the performer list, 0 when empty or missing."""
     return F.coalesce(F.size(J.array_at(rec, PE)), F.lit(0))

@@ -94,6 +94,7 @@ def snapshot_groups(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def event_snapshots(records: DataFrame) -> DataFrame:
+    """All published snapshot columns, one row per event and pull."""
     return snapshot_rows(records, SNAPSHOT_COLUMNS)
 
 

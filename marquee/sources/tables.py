@@ -25,6 +25,7 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_path(warehouse: str, layer: str, name: str) -> str:
+    """Path of table ``name`` in ``layer`` of the warehouse."""
     return f"{warehouse.rstrip('/')}/{layer}/{name}"
 
 
@@ -77,6 +78,7 @@ def append_table(df: DataFrame, warehouse: str, layer: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame:
+    """Read a stored layer table."""
     return spark.read.parquet(table_path(warehouse, layer, name))
 
 
