@@ -23,8 +23,9 @@ SYMBOL = re.compile(r"[#*$%&|<>]")
 
 #: UTF-8 length, and the lowest and highest zstandard ratio of prose that long; between
 #: the lengths the limits run straight over the logarithm of the length.
-BANDS = ((100, 0.48, 1.70), (200, 0.48, 1.10), (400, 0.50, 0.90), (800, 0.485, 0.80), (1600, 0.458, 0.70),
-         (3200, 0.438, 0.65), (6400, 0.418, 0.60), (12800, 0.404, 0.60), (51200, 0.385, 0.60))
+BANDS = ((100, 0.490, 1.70), (200, 0.500, 1.10), (400, 0.508, 0.90), (600, 0.508, 0.80), (860, 0.487, 0.75),
+         (1200, 0.475, 0.70), (1700, 0.462, 0.65), (2400, 0.451, 0.65), (3400, 0.442, 0.60), (4900, 0.431, 0.60),
+         (6900, 0.422, 0.60), (9700, 0.414, 0.60), (13_800, 0.407, 0.60), (27_600, 0.396, 0.60), (55_000, 0.386, 0.60))
 CHUNK = 2048
 #: The band of a whole chunk, and the largest share of chunks outside it.
 CHUNK_BAND = (0.455, 0.70)

@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +26,60 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 
 #: The model is fitted on at most this many labelled documents of each class ...
-FIT_DOCUMENTS = 3000
+FIT_DOCUMENTS = 2000
 #: ... of at most this many UTF-8 bytes each.
 FIT_BYTES = 32_768
-#: Words that the model may weigh, and how far a word's share must differ between the classes, in standard errors.
-MODEL_WORDS = 2000
-MIN_Z = 4.0
+#: Letters of the stems that the model weighs beside whole words, so that it knows a word in all its endings.
+STEMS = (4, 5, 6)
+#: Words and stems that the model may weigh, and by how many standard errors toxic documents must have one more often.
+MODEL_TERMS = 2000
+MIN_Z = 5.0
+#: Log-odds of a sentence without any such term. It stays fixed: a long clean text has thousands of sentences.
+BACKGROUND = -9.0
+PENALTY = 1e-6
+#: Words whose terms a worker remembers before it starts anew.
+CACHE_WORDS = 300_000
 
 SCHEMA = "doc_id long, score double, worst_start int, worst_length int, worst_score double"
 
 
+def terms(word: str) -> list[str]:
+    """A word, marked as whole, and its stems."""
+    return ["=" + word, *(word[:n] for n in STEMS if len(word) >= n)]
+
+
+class Hits(dict):
+    """The known terms of each word, filled as words come up."""
+
+    def __init__(self, known: Container[str]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        found = self[word] = tuple(t for t in terms(word) if t in self.known)
+        return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of a sentence: ``bias`` and the weights of its distinct words."""
+    """Log-odds of a sentence: ``bias`` and the weights of its distinct terms."""
 
     bias: float
     weights: dict[str, float]
 
+    @cached_property
+    def hits(self) -> Hits:
+        return Hits(self.weights)
+
     def score(self, text: str) -> tuple[float, int, int, float]:
         """The document's score; start, length and score of its worst sentence (-1, 0 and 0 without a sentence)."""
-        get, clean, worst = self.weights.get, 0.0, (-1, 0, -math.inf)
+        hits, clean, worst = self.hits, 0.0, (-1, 0, -math.inf)
         for m in SENTENCE.finditer(text):
-            found = {w for w in WORD.findall(m[0].lower()) if w in self.weights}
-            z = self.bias + sum(map(get, sorted(found))) if found else self.bias
+            z = self.bias
+            if found := {t for w in WORD.findall(m[0].lower()) for t in hits[w]}:
+                z += sum(self.weights[t] for t in sorted(found))
             clean += math.log1p(math.exp(min(z, 30.0)))  # minus the log of the chance that the sentence is clean
             if z > worst[2]:
                 worst = (m.start(), len(m[0]), z)
@@ -67,21 +99,26 @@ def fitting_sample(docs: DataFrame, labels: DataFrame, per_class: int = FIT_DOCU
     return [(r.text, r.toxic) for r in found.collect() if r.text]
 
 
-def choose_words(examples: list[tuple[str, int]]) -> list[str]:
-    """The words whose share of documents differs most between the classes."""
-    seen = (Counter(), Counter())
-    total = [0, 0]
-    for text, toxic in examples:
-        seen[toxic].update(set(WORD.findall(text.lower())))
-        total[toxic] += 1
+def choose_terms(examples: list[tuple[str, int]]) -> list[str]:
+    """The terms that toxic documents have most clearly more often than clean ones."""
+    def counted(toxic: int, among: Container[str] | None = None) -> Counter:
+        seen: Counter = Counter()
+        for text, y in examples:
+            if y == toxic:
+                seen.update({t for w in set(WORD.findall(text.lower())) for t in terms(w) if among is None or t in among})
+        return seen
+
+    n = sum(y for _, y in examples)
+    m = len(examples) - n
+    bad = {t: a for t, a in counted(1).items() if a > 1}
+    good = counted(0, bad)
     far = {}
-    for w in seen[1].keys() | seen[0].keys():
-        a, b = seen[1][w], seen[0][w]
-        share = (a + b) / sum(total)
-        z = (a / total[1] - b / total[0]) / math.sqrt(share * (1 - share + 1e-9) * (1 / total[1] + 1 / total[0]))
-        if abs(z) >= MIN_Z or a >= 2 and b == 0 and abs(z) >= MIN_Z / 2:
-            far[w] = abs(z)
-    return sorted(far, key=lambda w: (-far[w], w))[:MODEL_WORDS]
+    for t, a in bad.items():
+        share = (a + good[t]) / (n + m)
+        z = (a / n - good[t] / m) / math.sqrt(share * (1 - share + 1e-9) * (1 / n + 1 / m))
+        if z >= MIN_Z:
+            far[t] = z
+    return sorted(far, key=lambda t: (-far[t], t))[:MODEL_TERMS]
 
 
 def fit(examples: list[tuple[str, int]], rounds: int = 400) -> ToxicityModel:
@@ -89,37 +126,35 @@ def fit(examples: list[tuple[str, int]], rounds: int = 400) -> ToxicityModel:
     total = sum(y for _, y in examples)
     if total in (0, len(examples)):  # one class only: nothing tells toxic from clean
         return ToxicityModel(30.0 if total else -30.0, {})
-    vocabulary = {w: k for k, w in enumerate(choose_words(examples))}
-    plain = np.zeros(len(examples))  # sentences without a known word, per document
-    doc_of, at, word = [], [], []
+    vocabulary = {w: k for k, w in enumerate(choose_terms(examples))}
+    hits = Hits(vocabulary)
+    plain = np.zeros(len(examples))  # sentences without a known term, per document
+    doc_of, at, term = [], [], []
     for d, (text, _) in enumerate(examples):
         for m in SENTENCE.finditer(text):
-            found = {vocabulary[w] for w in WORD.findall(m[0].lower()) if w in vocabulary}
+            found = {vocabulary[t] for w in WORD.findall(m[0].lower()) for t in hits[w]}
             if found:
                 at += [len(doc_of)] * len(found)
-                word += found
+                term += found
                 doc_of.append(d)
             else:
                 plain[d] += 1
-    doc_of, at, word = (np.array(x, np.int64) for x in (doc_of, at, word))
+    doc_of, at, term = (np.array(x, np.int64) for x in (doc_of, at, term))
     y = np.array([t for _, t in examples], float)
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    theta = np.zeros(len(vocabulary) + 1)  # the last one is the bias
-    theta[-1] = -6.0
+    theta = np.full(len(vocabulary), 5.0)  # each term counts as toxic until clean documents have it
+    plain *= np.logaddexp(0, BACKGROUND)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        z = theta[-1] + np.bincount(at, theta[word], len(doc_of))
-        lone = theta[-1]
-        clean = np.bincount(doc_of, np.logaddexp(0, z), len(y)) + plain * np.logaddexp(0, lone)
+        z = BACKGROUND + np.bincount(at, theta[term], len(doc_of))
+        clean = np.bincount(doc_of, np.logaddexp(0, z), len(y)) + plain
         # Slope of the weighted log-loss in the summed -log(1 - p) of a document's sentences.
         slope = share * np.where(y == 1, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
         by_sentence = slope[doc_of] / (1 + np.exp(-z))
-        g = np.zeros_like(theta)
-        g[:-1] = np.bincount(word, by_sentence[at], len(vocabulary)) + 1e-4 * theta[:-1]
-        g[-1] = by_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-lone)) + 1e-4 * (theta[-1] + 9)
+        g = np.bincount(term, by_sentence[at], len(vocabulary)) + PENALTY * theta
         first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
         theta -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return ToxicityModel(float(theta[-1]), {w: float(theta[k]) for w, k in vocabulary.items() if abs(theta[k]) > 0.05})
+    return ToxicityModel(BACKGROUND, {t: float(theta[k]) for t, k in vocabulary.items() if abs(theta[k]) > 0.05})
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
