@@ -143,19 +143,15 @@ def dim_performer(performers: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def members_to_append(delta: DataFrame, stored: DataFrame) -> DataFrame:
-    """Delta rows not already stored, compared null-safely on every column.
+    """Delta rows whose name and counts no stored member has, nulls compared as equal.
 
-    The delta carries this load's ``effective_date``; a rerun of the same load
-    finds its rows already stored and appends nothing, which makes the
-    insert-only load safe to repeat after a stop.
+    The delta has dropped known named members already; this keeps a member without
+    a name from being added by every run. Load dates play no part, so a load can be
+    repeated at any later time.
     """
-    cols = ["performer_bk", *PERFORMER_ATTRIBUTES, "effective_date"]
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = delta[c].eqNullSafe(s[f"s_{c}"])
-        cond = term if cond is None else cond & term
-    return delta.join(s, cond, "left_anti")
+    known = stored.select(*[F.col(c).alias(f"s_{c}") for c in PERFORMER_ATTRIBUTES])
+    same = [delta[c].eqNullSafe(known[f"s_{c}"]) for c in PERFORMER_ATTRIBUTES]
+    return delta.join(known, same, "left_anti")
 
 
 def with_surrogate_key(dim: DataFrame, name: str, order_by: list[str]) -> DataFrame:

@@ -526,7 +526,7 @@ SELECT f.crawl_id, f.http_status, count(*) AS n_fetches,
 FROM feed_pages f LEFT JOIN ok o USING (crawl_id, start_param, page_no) GROUP BY 1, 2"""
 
 CRAWL_RESUME_OVERLAP_SQL = """WITH first_ok AS (
-  SELECT crawl_id, start_param, page_no, json_extract_string(body, '$._embedded.events[*].id') AS ids FROM (
+  SELECT crawl_id, start_param, page_no, coalesce(json_extract_string(body, '$._embedded.events[*].id'), []) AS ids FROM (
     SELECT *, row_number() OVER (PARTITION BY crawl_id, start_param, page_no ORDER BY fetched_at, fetch_id) AS rn
     FROM feed_pages WHERE http_status = 200) WHERE rn = 1),
 first_fetch AS (SELECT crawl_id, arg_min(start_param, (fetched_at, fetch_id)) AS first_start_param
@@ -592,16 +592,23 @@ WHERE NOT EXISTS (SELECT 1 FROM performer_roster r
                     AND coalesce(r.performer_popularity, 0) = coalesce(c.performer_popularity, 0)
                     AND coalesce(r.performer_participation_history, 0) = coalesce(c.performer_participation_history, 0))"""
 
+# A member without a name is always in the delta; the load adds it only if it isn't stored.
+_ADDED_ROWS = f"""{_DELTA_ROWS}
+  AND NOT EXISTS (SELECT 1 FROM performer_roster r
+                  WHERE r.performer_description IS NOT DISTINCT FROM c.performer_description
+                    AND r.performer_popularity IS NOT DISTINCT FROM c.performer_popularity
+                    AND r.performer_participation_history IS NOT DISTINCT FROM c.performer_participation_history)"""
+
 DIM_PERFORMER_APPEND_SQL = f"""WITH {_CANDIDATES}
 {_ROSTER_ROWS}
 UNION ALL
-{_DELTA_ROWS}"""
+{_ADDED_ROWS}"""
 
 DIM_PERFORMER_RERUN_SQL = f"""WITH {_BOTH_LAYOUTS},
 {_CANDIDATE_BODY}
 {_ROSTER_ROWS}
 UNION ALL
-{_DELTA_ROWS}"""
+{_ADDED_ROWS}"""
 
 LANDING_VALIDATION_QUARANTINE_SQL = f"""WITH {_LANDING_FIELDS}
 SELECT source_file, line_no, ev_id AS id_event, ev_pull_text AS date_event_pull,
