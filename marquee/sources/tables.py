@@ -1,11 +1,12 @@
 """Input tables and the layered warehouse (``<warehouse>/<layer>/<table>``).
 
-Every layer table is stored as Parquet and fully replaced on refresh, except the
-insert-only dimensions, which are appended to.
+Every layer table is stored as Parquet in folders ``version=<n>``. A refresh writes
+a new version; the insert-only tables are appended to.
 """
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -40,11 +41,24 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
         raise
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, or None."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    versions = [f.getPath().getParent().getName() for f in found or []]
+    return f"{path}/{max(versions)}" if versions else None
+
+
 def write_table(df: DataFrame, warehouse: str, layer: str, name: str,
                 partition_by: list[str] | None = None) -> str:
-    """Full refresh: replace table ``layer.name``; the layer folder is created if absent."""
-    path = table_path(warehouse, layer, name)
-    writer = df.write.mode("overwrite")
+    """Full refresh: replace table ``layer.name``; the layer folder is created if absent.
+
+    The rows go to a new version folder. Readers take the newest version that was
+    written completely, so a refresh that fails leaves the table as it was. Older
+    versions stay until they are removed from outside.
+    """
+    path = f"{table_path(warehouse, layer, name)}/version={time.time_ns()}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,20 +84,31 @@ def session_conf(spark: SparkSession, key: str, value: str):
 UNSHREDDED = ("spark.sql.variant.writeShredding.enabled", "false")
 
 
-def append_table(df: DataFrame, warehouse: str, layer: str, name: str) -> str:
-    """Insert-only load: add rows without rewriting the existing files."""
-    path = table_path(warehouse, layer, name)
-    df.write.mode("append").parquet(path)
-    return path
+def append_table(df: DataFrame, warehouse: str, layer: str, name: str) -> None:
+    """Insert-only load: add rows to the current version without rewriting its files."""
+    current = current_version(df.sparkSession, table_path(warehouse, layer, name))
+    if current is None:
+        write_table(df, warehouse, layer, name)
+    else:
+        df.write.mode("append").parquet(current)
+
+
+def try_read_table(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame | None:
+    """Read a stored layer table, or return None when it was never written."""
+    current = current_version(spark, table_path(warehouse, layer, name))
+    return None if current is None else spark.read.parquet(current)
 
 
 def read_table(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame:
-    """Read a stored layer table."""
-    return spark.read.parquet(table_path(warehouse, layer, name))
+    """Read a stored layer table; one that was never written is an error."""
+    df = try_read_table(spark, warehouse, layer, name)
+    if df is None:
+        raise FileNotFoundError(f"no complete table at {table_path(warehouse, layer, name)}")
+    return df
 
 
 def read_or_empty(spark: SparkSession, warehouse: str, layer: str, name: str,
                   schema: StructType) -> DataFrame:
     """Read a layer table, or an empty typed table when it does not exist yet."""
-    df = try_read(spark, table_path(warehouse, layer, name), schema)
+    df = try_read_table(spark, warehouse, layer, name)
     return df if df is not None else spark.createDataFrame([], schema)

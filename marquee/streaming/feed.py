@@ -18,59 +18,42 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.operators import extract as X
 from marquee.sources import feed, schemas
+from marquee.sources.tables import session_conf
 
 _PAGE_KEY = ["crawl_id", "start_param", "page_no"]
 _CHOSEN_SCHEMA = ("crawl_id long, start_param string, page_no int, fetch_id long, "
                   "fetched_at timestamp_ntz, body string")
 
+DISK_STATE = ("spark.sql.streaming.stateStore.providerClass",
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
-def first_fetches(fetches: DataFrame, roots: DataFrame, state_ttl_hours: int | None = None) -> DataFrame:
+
+def first_fetches(fetches: DataFrame, roots: DataFrame) -> DataFrame:
     """The first successful fetch per logical page, as a streaming-safe stateful operator.
 
-    The state holds one flag per page ever seen. With ``state_ttl_hours`` a
-    page is forgotten once the event-time watermark (on ``fetched_at``, read as
-    UTC wall-clock time) has passed its first fetch by that long,
-    which bounds the state on an endless stream; fetches older than the
-    watermark are dropped as late. Without it every page is remembered, which
-    is exact forever.
+    The state holds one flag per page ever seen. A fetch of a crawl that ``roots``
+    doesn't have fails the batch, so it isn't counted as read: start the stream
+    again once the crawl is registered.
 
     The state function is defined here, so it is shipped to executors with the
     query and needs nothing from this package there.
     """
-    ttl_ms = state_ttl_hours * 3_600_000 if state_ttl_hours else None
-
     def first_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Emit the earliest fetch of a page the first time the page is seen, then nothing.
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if state.exists or rows.empty:
+        if state.exists or not frames:
             return
-        best = rows.sort_values(["fetched_at", "fetch_id"], kind="mergesort").head(1)
         state.update((True,))
-        if ttl_ms is not None:
-            # Forget the page once the watermark is ttl past its first fetch.
-            seen_ms = int(pd.Timestamp(best["fetched_at"].iloc[0]).value // 1_000_000)
-            state.setTimeoutTimestamp(max(seen_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
+        best = pd.concat(frames, ignore_index=True).sort_values(["fetched_at", "fetch_id"], kind="mergesort").head(1)
         yield best[["crawl_id", "start_param", "page_no", "fetch_id", "fetched_at", "body"]]
 
-    if ttl_ms is not None:
-        # Watermarks run on TIMESTAMP; the fetch time is a zone-less wall clock,
-        # read here as UTC so that no session time zone shifts it.
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("fetched_at")))
-        fetches = (fetches.withColumn("_event_time", event_time)
-                   .withWatermark("_event_time", f"{state_ttl_hours} hours"))
-    keep = ["_event_time"] if ttl_ms is not None else []
+    unknown = F.raise_error(F.concat(F.lit("fetch of an unregistered crawl: "), "crawl_id")).cast("bigint")
     ok = (fetches.where(F.col("http_status") == 200)
-          .join(roots, "crawl_id")
-          .select(F.col("root_id").alias("crawl_id"), "start_param", "page_no", "fetch_id",
-                  "fetched_at", "body", *keep))
-    timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout
+          .join(roots, "crawl_id", "left")
+          .select(F.coalesce("root_id", unknown).alias("crawl_id"), "start_param", "page_no", "fetch_id",
+                  "fetched_at", "body"))
     return ok.groupBy(*_PAGE_KEY).applyInPandasWithState(
-        first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", timeout)
+        first_fetch, _CHOSEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def event_rows(chosen: DataFrame) -> DataFrame:
@@ -85,19 +68,20 @@ def event_rows(chosen: DataFrame) -> DataFrame:
 
 def start_feed_to_landing(spark: SparkSession, source: str, crawl_runs: DataFrame, sink: str,
                           checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None,
-                          state_ttl_hours: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from fetch files in ``source`` to event-section rows in ``sink``.
 
-    ``state_ttl_hours`` bounds the seen-page state (see :func:`first_fetches`).
+    Crawls are read from ``crawl_runs`` once, at the start. The pages seen are kept on
+    the executors' disks and in the checkpoint, not in memory.
     """
     roots = feed.logical_crawls(crawl_runs)
     reader = spark.readStream.schema(schemas.FEED_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     fetches = reader.parquet(source)
-    rows = event_rows(first_fetches(fetches, roots, state_ttl_hours))
+    rows = event_rows(first_fetches(fetches, roots))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(sink)
+    with session_conf(spark, *DISK_STATE):
+        return writer.start(sink)
