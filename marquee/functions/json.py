@@ -17,8 +17,16 @@ def _col(c) -> Column:
 
 
 def get(v, path: str, type_: str) -> Column:
-    """The value at ``path`` cast strictly to ``type_``; a value that does not convert raises."""
-    return F.variant_get(_col(v), path, type_)
+    """The value at ``path`` cast strictly to ``type_``; a value that does not convert raises.
+
+    A number with a fraction does not convert to an integer; Spark alone would cut it.
+    """
+    value = F.variant_get(_col(v), path, type_)
+    if type_ != "bigint":
+        return value
+    number = F.variant_get(_col(v), path, "double")
+    return F.when(number != F.floor(number), F.raise_error(F.concat(F.lit(f"not a whole number at {path}: "), number))
+                  ).otherwise(value)
 
 
 def try_get(v, path: str, type_: str) -> Column:

@@ -67,3 +67,20 @@ def total_keep(pages: DataFrame, count_col: str, limit_col: str = "max_records",
                            [F.col("page_no"), F.col("start_param")], count_col, "_before", block_size)
     return before.withColumn("keep_total", _clamp(F.col(limit_col) - F.col("_before"), F.col(count_col))) \
         .drop("_before")
+
+
+def request_log(pages: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The pages a crawl requests before a limit rules them out, with the events it keeps.
+
+    A page is requested while its date's earlier pages list fewer events than the
+    per-date limit and the crawl has kept fewer than its budget.
+    """
+    by_date = events_before(pages, ["crawl_id", "pull_date"], [F.col("_blk")],
+                            [F.col("page_no"), F.col("start_param")], "n_events", "_listed", block_size)
+    eligible = by_date.withColumn("_eligible", _clamp(F.col("per_date_limit") - F.col("_listed"), F.col("n_events")))
+    counted = events_before(eligible, ["crawl_id"], [F.desc("pull_date"), F.asc("_blk")],
+                            [F.col("page_no"), F.col("start_param")], "_eligible", "_kept", block_size)
+    kept = _clamp(F.col("max_records") - F.col("_kept"), F.col("_eligible"))
+    return (counted.where((F.col("_listed") < F.col("per_date_limit")) & (F.col("_kept") < F.col("max_records")))
+            .select("crawl_id", "pull_date", "page_no", "n_events", kept.cast("int").alias("n_kept"),
+                    (F.col("_kept") + kept).cast("bigint").alias("total_kept")))

@@ -58,7 +58,7 @@ def resume_overlap(feed_pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct("fetched_at", "fetch_id", "body")).alias("f")))
     ids = F.transform(J.array_at(F.parse_json("f.body"), "$._embedded.events"),
                       lambda e: F.try_variant_get(e, "$.id", "string"))
-    listed = first_ok.select(*page, ids.alias("ids"))
+    listed = first_ok.select(*page, F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
     resumed = crawl_runs.where(F.col("resumed_from").isNotNull()).select("crawl_id", "resumed_from")
     mine = listed.withColumnRenamed("ids", "ids_new")
     theirs = listed.select(F.col("crawl_id").alias("resumed_from"), "start_param", "page_no",

@@ -93,20 +93,19 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     Files are first bucketed by an order-independent fingerprint of their record
     set (size and XOR of two 64-bit hashes); only files sharing a fingerprint are
-    paired, and each candidate pair is then verified exactly by joining their
-    records, so a hash collision can never report a false pair.
+    paired, and each candidate pair is then verified by joining the SHA-256 digests
+    of their records. Record texts never leave the scan.
     """
-    recs = lines.select("source_file", "raw_record").distinct()
-    hashed = recs.select("source_file", "raw_record",
-                         F.xxhash64("raw_record").alias("h1"), F.hash("raw_record").alias("h2"))
+    recs = lines.select("source_file", F.unhex(F.sha2("raw_record", 256)).alias("digest")).distinct()
+    hashed = recs.select("source_file", F.xxhash64("digest").alias("h1"), F.hash("digest").alias("h2"))
     prints = hashed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_records"), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2"))
     first = lines.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
     a = prints.select(F.col("source_file").alias("file_a"), "n_records", "x1", "x2")
     b = prints.select(F.col("source_file").alias("file_b"), "n_records", "x1", "x2")
     cand = a.join(b, ["n_records", "x1", "x2"]).where(F.col("file_a") < F.col("file_b"))
-    ra = recs.select(F.col("source_file").alias("file_a"), F.col("raw_record").alias("r"))
-    rb = recs.select(F.col("source_file").alias("file_b"), F.col("raw_record").alias("r"))
+    ra = recs.select(F.col("source_file").alias("file_a"), F.col("digest").alias("r"))
+    rb = recs.select(F.col("source_file").alias("file_b"), F.col("digest").alias("r"))
     shared = (cand.select("file_a", "file_b").join(ra, "file_a").join(rb, ["file_b", "r"])
               .groupBy("file_a", "file_b").agg(F.count(F.lit(1)).alias("n_shared")))
     exact = (cand.join(shared, ["file_a", "file_b"])
@@ -130,6 +129,6 @@ def name_variants(lines_rec: DataFrame) -> DataFrame:
 
 def record_counts(bronze_df: DataFrame) -> DataFrame:
     """Landing records per file: array length for array files, one per other value."""
-    n = F.coalesce(F.size(J.array_at("raw_data", "$")), F.lit(1))
+    n = F.coalesce(F.array_size(J.array_at("raw_data", "$")), F.lit(1))
     return (bronze_df.groupBy(F.col("filename").alias("source_file"))
             .agg(F.sum(n).cast("bigint").alias("n_records")))

@@ -203,4 +203,4 @@ def has_section(section: str, rec: str = "rec") -> Column:
 
 def n_performers(rec: str = "rec") -> Column:
     """Length of the performer list, 0 when empty or missing."""
-    return F.coalesce(F.size(J.array_at(rec, PE)), F.lit(0))
+    return F.coalesce(F.array_size(J.array_at(rec, PE)), F.lit(0))

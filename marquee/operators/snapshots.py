@@ -101,7 +101,7 @@ def event_snapshots(records: DataFrame) -> DataFrame:
 def latest_snapshots(snapshots: DataFrame, columns: list[str]) -> DataFrame:
     """Per event: the snapshot with the greatest pull, with first pull and pull count.
 
-    ``snapshots`` must carry ``id_event`` and ``date_event_pull`` plus ``columns``.
+    ``snapshots`` must carry ``id_event`` and ``date_event_pull`` plus ``columns``, and hold one row per event and pull.
     Values come from the latest snapshot only; an earlier value never fills a null.
     """
     carried = [c for c in columns if c not in ("id_event", "date_event_pull")]
@@ -110,7 +110,7 @@ def latest_snapshots(snapshots: DataFrame, columns: list[str]) -> DataFrame:
         .agg(
             F.max(F.struct("date_event_pull", *carried)).alias("s"),
             F.min("date_event_pull").alias("first_pull"),
-            F.count_distinct("date_event_pull").alias("n_pulls"),
+            F.count("date_event_pull").alias("n_pulls"),
         )
         .select(
             "id_event",

@@ -10,22 +10,9 @@ from marquee.session import checkpoint_root
 from marquee.sources.tables import read_input
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores before heavy parsing.
-
-    Large inputs have far more splits than cores and are left as they are (no
-    shuffle); a small input held in one or two row groups would otherwise be
-    parsed by one or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The landing-lines input, spread over the cluster when it has few splits."""
-    return spread(read_input(spark, root, "landing_lines"))
+    """The landing-lines input."""
+    return read_input(spark, root, "landing_lines")
 
 
 def line_records(spark: SparkSession, root: str, keep_raw: bool = False) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marquee.operators import caps as CP
 from marquee.operators import crawl_audit as CA
 from marquee.operators import extract as X
+from marquee.plans import DEFAULT_AS_OF, jobs
 from marquee.session import checkpoint_root, run_folder
 from marquee.sources import feed
-from marquee.sources.landing_files import read_landing, write_landing
+from marquee.sources.landing_files import load_raw, read_landing, write_landing
 from marquee.sources.tables import read_input
 
 DEFAULT_DAYS = 30
@@ -84,7 +85,8 @@ def landing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def _limited_pages(spark: SparkSession, root: str, per_date: bool, total: bool) -> DataFrame:
     feed_pages, runs = _feed(spark, root)
-    pages = feed.usable_pages(feed_pages, runs)
+    checkpoint_root(spark)
+    pages = feed.usable_pages(feed_pages, runs).checkpoint()
     limits = feed.crawl_limits(runs)
     counts = pages.select("crawl_id", "pull_date", "page_no", "start_param", "n_events").join(limits, "crawl_id")
     keep = F.col("n_events")
@@ -115,18 +117,22 @@ def cap_total(spark: SparkSession, root: str) -> DataFrame:
     return ev.select(*X.EVENT_KEY, F.try_variant_get("event", "$.id", "string").alias("event_id"))
 
 
+def _land(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the capped landing records to ``path``; returns them with their place in the crawl."""
+    checkpoint_root(spark)
+    ev = _capped_events(spark, root, per_date=True, total=True)
+    kept = ev.select("crawl_id", "page_no", "pos", *X.landing_record()).checkpoint()
+    write_landing(kept.select("event_information", "venue_details", "ticket_sales", "artist_performer_details"), path)
+    return kept
+
+
 def crawl_to_landing(spark: SparkSession, root: str) -> DataFrame:
     """Extract job: capped landing records written as the landing dataset.
 
     The kept events are checkpointed once; the landing files and the returned
     summary both read that copy.
     """
-    checkpoint_root(spark)
-    ev = _capped_events(spark, root, per_date=True, total=True)
-    kept = ev.select(
-        "crawl_id", "page_no", "pos", *X.landing_record()).checkpoint()
-    write_landing(kept.select("event_information", "venue_details", "ticket_sales", "artist_performer_details"),
-                  f"{run_folder(spark, 'crawl-to-landing')}/landing")
+    kept = _land(spark, root, f"{run_folder(spark, 'crawl-to-landing')}/landing")
     return kept.select(
         "crawl_id",
         F.col("event_information.id_event").alias("id_event"),
@@ -139,6 +145,25 @@ def crawl_to_landing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def crawl_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Extract job with its log: every page the crawl asks for until a limit stops it, and what it keeps.
+
+    The API is replayed from the stored responses. The kept events are written as landing records.
+    """
+    _land(spark, root, f"{run_folder(spark, 'crawl-requests')}/landing")
+    runs = read_input(spark, root, "crawl_runs")
+    pages = _pages(spark, root).select("crawl_id", "pull_date", "page_no", "start_param", "n_events")
+    return CP.request_log(pages.join(feed.crawl_limits(runs), "crawl_id"))
+
+
+def crawl_to_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run: API pages to landing files, and those files through all layers to the event fact."""
+    folder = run_folder(spark, "crawl-to-fact")
+    _land(spark, root, f"{folder}/landing")
+    bronze = load_raw(spark, f"{folder}/landing", "lines", DEFAULT_AS_OF)
+    return jobs.refresh_all(bronze, f"{folder}/warehouse", DEFAULT_AS_OF)
+
+
 def page_completeness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per logical crawl and pull date: announced, present and missing pages."""
     return CA.page_completeness(_pages(spark, root))

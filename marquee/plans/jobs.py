@@ -11,7 +11,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from marquee.operators import records as R
 from marquee.session import checkpoint_root
 from marquee.sources import schemas
 from marquee.sources.tables import (
-    UNSHREDDED, append_table, read_table, session_conf, table_path, try_read, write_table,
+    UNSHREDDED, append_table, read_or_empty, read_table, session_conf, try_read, try_read_table, write_table,
 )
 
 BRONZE_TABLE = "landing"
@@ -55,10 +54,13 @@ def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str, *also
 def load_bronze(lines: DataFrame | None, arrays: DataFrame | None, warehouse: str) -> DataFrame:
     """Replace the bronze table with every landing value of both layouts.
 
-    Malformed JSON fails the write, so bronze never holds a partial load.
-    Returns the stored table.
+    Malformed JSON fails the write, and the table stays as it was. Returns the stored table.
     """
-    bronze = R.bronze(lines, arrays)
+    return store_bronze(R.bronze(lines, arrays), warehouse)
+
+
+def store_bronze(bronze: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the bronze table with ``(raw_data, filename, loaded_at)`` rows; returns the stored table."""
     with session_conf(bronze.sparkSession, *UNSHREDDED):
         write_table(bronze, warehouse, "bronze", BRONZE_TABLE)
     return read_table(bronze.sparkSession, warehouse, "bronze", BRONZE_TABLE)
@@ -66,7 +68,7 @@ def load_bronze(lines: DataFrame | None, arrays: DataFrame | None, warehouse: st
 
 def bronze_report(bronze: DataFrame) -> DataFrame:
     """Per file: first load time, bronze values and landing records it holds."""
-    n = F.coalesce(F.size(J.array_at("raw_data", "$")), F.lit(1))
+    n = F.coalesce(F.array_size(J.array_at("raw_data", "$")), F.lit(1))
     return bronze.groupBy("filename").agg(
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("n_values"),
@@ -83,7 +85,7 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
     """
     incoming = R.bronze(lines, arrays)
     spark = incoming.sparkSession
-    stored = try_read(spark, table_path(warehouse, "bronze", BRONZE_TABLE), schemas.BRONZE)
+    stored = try_read_table(spark, warehouse, "bronze", BRONZE_TABLE)
     if stored is not None:
         seen = stored.select("filename").distinct()
         incoming = incoming.join(seen, "filename", "left_anti")
@@ -97,17 +99,13 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
 def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     """Flatten bronze once and fully refresh the four silver tables.
 
-    The typed records are persisted for the four writes, so bronze is parsed
+    The typed records are checkpointed for the four writes, so bronze is parsed
     and cast once. A value that does not convert fails the job before any
-    silver table is replaced by partial data of this run.
+    silver table is replaced by data of this run.
     """
-    wide = R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE)))
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wide.count()
-        write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver")
-    finally:
-        wide.unpersist()
+    checkpoint_root(spark)
+    wide = R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE))).checkpoint()
+    write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver")
     return silver_report(spark, warehouse)
 
 
@@ -134,14 +132,12 @@ def load_performers(spark: SparkSession, warehouse: str, performers: DataFrame,
     ``seed`` -- a dimension carried over from an earlier system -- which is
     stored first). New candidates are appended; stored rows are never rewritten.
     """
-    path = table_path(warehouse, "gold", "dim_performer")
-    stored = try_read(spark, path, schemas.DIM_PERFORMER)
-    if stored is None:
-        base = D.with_performer_key(seed) if seed is not None else spark.createDataFrame([], schemas.DIM_PERFORMER)
-        write_table(base.select(*schemas.DIM_PERFORMER.fieldNames()), warehouse, "gold", "dim_performer")
-        stored = read_table(spark, warehouse, "gold", "dim_performer")
+    columns = schemas.DIM_PERFORMER.fieldNames()
+    if seed is not None and try_read_table(spark, warehouse, "gold", "dim_performer") is None:
+        write_table(D.with_performer_key(seed).select(*columns), warehouse, "gold", "dim_performer")
+    stored = read_or_empty(spark, warehouse, "gold", "dim_performer", schemas.DIM_PERFORMER)
     delta = D.dim_performer_delta(performers, stored, as_of)
-    new_rows = D.members_to_append(delta, stored).select(*schemas.DIM_PERFORMER.fieldNames())
+    new_rows = D.members_to_append(delta, stored).select(*columns)
     checkpoint_root(spark)
     new_rows = new_rows.checkpoint()
     append_table(new_rows, warehouse, "gold", "dim_performer")
@@ -189,12 +185,18 @@ def audit_silver(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, lines: DataFrame | None, arrays: DataFrame | None,
                     warehouse: str, as_of: datetime, performer_seed: DataFrame | None = None) -> DataFrame:
+    """The whole refresh from landing tables; see :func:`refresh_all`."""
+    return refresh_all(R.bronze(lines, arrays), warehouse, as_of, performer_seed)
+
+
+def refresh_all(bronze: DataFrame, warehouse: str, as_of: datetime, performer_seed: DataFrame | None = None) -> DataFrame:
     """Load bronze, refresh silver, refresh gold, audit; returns the stored fact.
 
     Layers run strictly in order; an exception in one stops the run before the
     next layer is written.
     """
-    load_bronze(lines, arrays, warehouse)
+    spark = bronze.sparkSession
+    store_bronze(bronze, warehouse)
     refresh_silver(spark, warehouse)
     refresh_gold(spark, warehouse, as_of, performer_seed)
     audit_silver(spark, warehouse)
@@ -211,22 +213,19 @@ def quarantine_landing(lines: DataFrame, warehouse: str) -> DataFrame:
     ``audit.quarantine_rules``. Valid plus quarantined lines are all lines.
     """
     spark = lines.sparkSession
-    recs = R.line_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, bad = Q.split_valid(recs)
-        quarantined = bad.select("source_file", "line_no", *R.event_key_text(), "reasons").select(
-            "source_file", "line_no", F.col("key_id").alias("id_event"),
-            F.col("key_pull").alias("date_event_pull"), "reasons")
-        write_table(quarantined, warehouse, "quarantine", "landing_lines")
-        for section in SILVER_TABLES:
-            write_table(R.silver_table(valid, section), warehouse, "silver", section)
-        stored = read_table(spark, warehouse, "quarantine", "landing_lines")
-        counts = (stored.select(F.explode("reasons").alias("rule")).groupBy("rule")
-                  .agg(F.count(F.lit(1)).alias("n_rows")))
-        write_table(counts, warehouse, "audit", "quarantine_rules")
-    finally:
-        recs.unpersist()
-    return read_table(spark, warehouse, "quarantine", "landing_lines")
+    checkpoint_root(spark)
+    valid, bad = Q.split_valid(R.line_records(lines).checkpoint())
+    quarantined = bad.select("source_file", "line_no", *R.event_key_text(), "reasons").select(
+        "source_file", "line_no", F.col("key_id").alias("id_event"),
+        F.col("key_pull").alias("date_event_pull"), "reasons")
+    write_table(quarantined, warehouse, "quarantine", "landing_lines")
+    write_tables({section: R.silver_table(valid, section) for section in SILVER_TABLES}, warehouse, "silver")
+    stored = read_table(spark, warehouse, "quarantine", "landing_lines")
+    rules = spark.createDataFrame([(name,) for name, *_ in Q.NOT_NULL_RULES], "rule string")
+    failed = stored.select(F.explode("reasons").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+    counts = rules.join(failed, "rule", "left").select("rule", F.coalesce("n", F.lit(0)).alias("n_rows"))
+    write_table(counts, warehouse, "audit", "quarantine_rules")
+    return stored
 
 
 # ------------------------------------------------------------------ current snapshots
@@ -253,7 +252,7 @@ def merge_current(lines: DataFrame, path: str) -> DataFrame:
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    batch = _current_rows(lines)
+    batch = _current_rows(lines).checkpoint()
     stored = try_read(spark, path)
     merged = batch
     if stored is not None:
@@ -265,6 +264,7 @@ def merge_current(lines: DataFrame, path: str) -> DataFrame:
             .agg(F.max(F.struct(*order, "pull_date", *payload)).alias("s"))
             .select("key_id", "key_pull", "s.*")
             .select("key_id", "key_pull", "pull_date", *CURRENT_COLUMNS)).checkpoint()
-    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one date come together first, so a date gets one file, or several even ones if it is large.
+    (best.hint("rebalance", F.col("pull_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pull_date").parquet(path))
     return spark.read.parquet(path)

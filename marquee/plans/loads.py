@@ -13,13 +13,13 @@ from marquee.operators import quality as Q
 from marquee.operators import records as R
 from marquee.plans import DEFAULT_AS_OF
 from marquee.plans import jobs
-from marquee.plans.common import landing_lines, line_records, spread
+from marquee.plans.common import landing_lines, line_records
 from marquee.session import run_folder
 from marquee.sources.tables import read_input, read_table, write_table
 
 
 def _inputs(spark: SparkSession, root: str):
-    return landing_lines(spark, root), spread(read_input(spark, root, "landing_arrays"))
+    return landing_lines(spark, root), read_input(spark, root, "landing_arrays")
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:

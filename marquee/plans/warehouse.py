@@ -11,8 +11,9 @@ from marquee.operators import dimensions as D
 from marquee.operators import facts as FX
 from marquee.operators import records as R
 from marquee.operators import snapshots as S
-from marquee.plans import DEFAULT_AS_OF
+from marquee.plans import DEFAULT_AS_OF, jobs
 from marquee.plans.common import line_records, silver, silver_tables
+from marquee.session import run_folder
 from marquee.sources.tables import read_input
 
 
@@ -37,17 +38,9 @@ def silver_performers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver_four(spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
-    """Tickets, events, performers and venues, in join order.
-
-    Without ``tables`` each side reads and parses the landing lines itself: the
-    four branches run in parallel and nothing is materialised. Queries that
-    also build dimensions pass the checkpointed ``silver_tables`` instead.
-    """
-    if tables is None:
-        recs = line_records(spark, root)
-        return (R.silver_tickets(recs), R.silver_events(recs), R.silver_performers(recs), R.silver_venues(recs))
-    return (tables["ticket_sales"], tables["event_information"], tables["artist_performer_details"],
-            tables["venue_details"])
+    """Tickets, events, performers and venues, in join order, from landing lines that are parsed once."""
+    t = tables or silver_tables(spark, root)
+    return t["ticket_sales"], t["event_information"], t["artist_performer_details"], t["venue_details"]
 
 
 def silver_join(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +84,9 @@ def performer_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_performer(spark: SparkSession, root: str) -> DataFrame:
-    """First-run performer dimension (no earlier dimension)."""
-    return D.dim_performer(silver(spark, root, "artist_performer_details"), DEFAULT_AS_OF)
+    """First-run performer dimension: no earlier one exists, and this one is stored in the gold layer."""
+    performers = silver(spark, root, "artist_performer_details")
+    return jobs.load_performers(spark, run_folder(spark, "dim-performer"), performers, DEFAULT_AS_OF)
 
 
 def dim_performer_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +240,8 @@ def segment_price_trend(spark: SparkSession, root: str) -> DataFrame:
     dimension (as in :func:`fact_star_view`); the segment is that type trimmed
     and lower-cased, null for unknown keys. One row per (month, segment):
     fact rows, rows with a minimum price, and the average minimum and maximum
-    price.
+    price. A record that was delivered k times has up to k^4 fact rows and weighs
+    as much in the averages.
     """
     view = fact_star_view(spark, root)
     return (view.select(F.date_format("dim_date_event_pull", "yyyy-MM").alias("month"),

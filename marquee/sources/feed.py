@@ -61,6 +61,10 @@ def logical_crawls(crawl_runs: DataFrame) -> DataFrame:
                    .where(F.col("root_id") != F.col("_old")).limit(1).count())
         parent = nxt
         if changed == 0:
+            parent = parent.checkpoint()
+            followed = runs.join(known, runs.resumed_from == known._pid).select(F.col("crawl_id").alias("root_id"))
+            if not parent.join(followed, "root_id", "left_semi").isEmpty():
+                break  # a crawl that resumes another can't be a root
             return parent
     raise RuntimeError("resumed_from chains do not end (a cycle?)")
 
@@ -83,10 +87,11 @@ def usable_pages(feed_pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     providers = crawl_runs.select(F.col("crawl_id").alias("fetch_crawl_id"), "provider_key")
     parsed = chosen.select(
         F.col("root").alias("crawl_id"), "start_param", pull_date_of("start_param").alias("pull_date"),
-        "page_no", "f.fetch_id", "f.fetched_at", "f.fetch_crawl_id", F.parse_json("f.body").alias("page"))
+        "page_no", "f.fetch_id", "f.fetched_at", "f.fetch_crawl_id",
+        F.explode(F.array(F.parse_json("f.body"))).alias("page"))  # behind a generator a body is parsed once
     events = J.array_at("page", "$._embedded.events")
     return (parsed.withColumn("total_pages", J.try_get("page", "$.page.totalPages", "bigint"))
-            .withColumn("n_events", F.coalesce(F.size(events), F.lit(0)).cast("int"))
+            .withColumn("n_events", F.coalesce(F.array_size(events), F.lit(0)).cast("int"))
             .where((F.col("page_no") == 0) | (F.col("page_no") < F.col("total_pages")))
             .join(providers, "fetch_crawl_id", "left"))
 
@@ -100,15 +105,17 @@ FETCHED_SCHEMA = ("crawl_id long, start_param string, page_no int, attempt int,
                   "fetched_at timestamp_ntz, body string")
 
 
-def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | None = None) -> DataFrame:
+def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | None = None,
+                per_date_limit: int | None = None) -> DataFrame:
     """Read every page of every requested pull date from the listing API.
 
     ``dates`` holds ``(crawl_id, start_param)``; ``fetch(start_param, page_no)``
     returns ``(http_status, body)`` and is supplied by the caller (an HTTP client
     with its key and market parameters, or a replay of stored responses). Dates
     are spread over tasks; within a date, pages are read in order until the
-    announced page count, and a failed fetch is retried up to ``retries`` times
-    before the task fails. Every attempt, failed ones included, is a row in the
+    announced page count, or until they list ``per_date_limit`` events, and a failed
+    fetch is retried up to ``retries`` times before the task fails. A task holds the
+    pages of one date at a time. Every attempt, failed ones included, is a row in the
     same layout as ``feed_pages``, so the result feeds :func:`usable_pages`.
 
     Remote reads are not repeatable: land the result (write it, or checkpoint
@@ -122,10 +129,9 @@ def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | Non
 
     def read_dates(batches):
         for pdf in batches:
-            out = []
             for crawl_id, start_param in zip(pdf["crawl_id"], pdf["start_param"]):
-                page, total = 0, 1
-                while page < total:
+                out, page, total, listed = [], 0, 1, 0
+                while page < total and (per_date_limit is None or listed < per_date_limit):
                     for attempt in range(retries + 1):
                         status, body = fetch(start_param, page)
                         out.append((crawl_id, start_param, page, attempt, status, _dt.now(_tz.utc).replace(tzinfo=None), body))
@@ -133,11 +139,12 @@ def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | Non
                             break
                     else:
                         raise RuntimeError(f"page {page} of {start_param} failed {retries + 1} times")
-                    meta = _json.loads(body).get("page") or {}
-                    total = int(meta.get("totalPages") or 0)
+                    found = _json.loads(body)
+                    total = int((found.get("page") or {}).get("totalPages") or 0)
+                    listed += len((found.get("_embedded") or {}).get("events") or [])
                     page += 1
-            yield pd.DataFrame(out, columns=["crawl_id", "start_param", "page_no", "attempt", "http_status",
-                                             "fetched_at", "body"])
+                yield pd.DataFrame(out, columns=["crawl_id", "start_param", "page_no", "attempt", "http_status",
+                                                 "fetched_at", "body"])
 
     spread_dates = dates.select("crawl_id", "start_param").repartition(
         partitions or dates.sparkSession.sparkContext.defaultParallelism)

@@ -70,16 +70,6 @@ def test_silver_has_one_row_per_record_and_keys_ignore_case(spark):
     assert row.a == row.b != row.c
 
 
-def test_spread_only_touches_under_split_inputs(spark):
-    from marquee.plans.common import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    big = spark.range(1000).repartition(cores * 2)
-    assert spread(big) is big
-
-
 def test_run_time_does_not_shift_with_the_session_time_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

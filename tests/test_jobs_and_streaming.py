@@ -42,10 +42,9 @@ def test_nightly_refresh_and_rerun(spark, scratch):
     report = {r.table_name: r.n_rows for r in jobs.gold_report(spark, scratch).collect()}
     assert report["dim_date"] == 73413 and report["fact_event_details"] == 4
     dim1 = _sorted(read_table(spark, scratch, "gold", "dim_performer"))
-    # The roster's "aurora" matches both case variants; the null-name candidate never matches by name,
-    # so this load adds it once beside the roster's own null-name member.
+    # The roster's "aurora" matches both case variants, and its own member without a name is the null-name candidate.
     names = sorted((r.performer_description or "", r.effective_date == AS_OF) for r in dim1)
-    assert names == [("", False), ("", True), ("Birch", True), ("Dune", True), ("Dune", True), ("aurora", False)]
+    assert names == [("", False), ("Birch", True), ("Dune", True), ("Dune", True), ("aurora", False)]
     jobs.nightly_refresh(spark, lines, arrays, scratch, AS_OF, _roster(spark))
     assert _sorted(read_table(spark, scratch, "gold", "dim_performer")) == dim1
     audit = {r.column_name: r.failures for r in read_table(spark, scratch, "audit", "not_null").collect()}
@@ -128,11 +127,7 @@ def test_stream_landing_to_silver_survives_restarts(spark, scratch):
     assert _sorted(got) == _sorted(expected)
 
 
-import pytest
-
-
-@pytest.mark.parametrize("ttl", [None, 24])
-def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch, ttl):
+def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch):
     source, sink, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
     t0 = datetime(2024, 8, 12, 6)
     sp = "2024-08-12T00:00:00Z"
@@ -147,7 +142,7 @@ def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch, ttl):
     runs = crawl_df(spark, [(1, None, 1000, 9000), (2, 1, 1000, 9000)])
     for rows in batches:
         feed_df(spark, rows).write.mode("append").parquet(source)
-        start_feed_to_landing(spark, source, runs, sink, ckpt, state_ttl_hours=ttl).awaitTermination()
+        start_feed_to_landing(spark, source, runs, sink, ckpt).awaitTermination()
     got = sorted((r.crawl_id, r.page_no, r.pos, r.id_event) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 0, 0, "A"), (1, 0, 1, "B"), (1, 1, 0, "C")]
 
