@@ -35,13 +35,15 @@ LENGTH = 200
 TRIGGER = 48
 #: Bytes that are parsed at a time.
 BLOCK = 1 << 20
-#: Triggers with more occurrences have their windows compared by fingerprint, across tasks.
-COMMON = 512
+#: Triggers with more distinct phrases have their windows compared by fingerprint, across tasks.
+COMMON = 20_000
+#: Windows whose order is found at a time.
+ORDERED = 100_000
 #: Phrases that are sorted at a time, besides those of one trigger.
 SORTED = 2000
 
 PARSE = "key long, spot long, trigger long, phrase long"
-PHRASES = "trigger long, phrase long, n long, common boolean, body binary"
+PHRASES = "trigger long, phrase long, n long, body binary"
 REPEATS = "trigger long, phrase long, first int, last int"
 CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -79,7 +81,8 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH,
 def repeated_windows(phrases: list[bytes], counts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Which windows of a dictionary's phrases occur twice or more, one phrase's windows after another.
 
-    Sorts the suffixes by their first ``length`` bytes; each weighs as much as its phrase occurs.
+    Sorts the suffixes by their first ``length`` bytes; each weighs as much as its
+    phrase occurs. Many suffixes are sorted in parts that depend on their first bytes.
     """
     data = np.frombuffer(b"".join(phrases), np.uint8)
     sizes = np.array([len(p) for p in phrases])
@@ -87,15 +90,17 @@ def repeated_windows(phrases: list[bytes], counts: np.ndarray, length: int = LEN
     begin = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(phrases)), windows)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows) + begin[owner]
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[start]
-    order = np.argsort(suffixes.view(f"S{length}").ravel())
-    ranked = suffixes[order].view(f"S{length}").ravel()
-    new = np.ones(len(order), bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    group = np.cumsum(new) - 1
-    total = np.bincount(group, counts[owner[order]])
-    out = np.empty(len(order), bool)
-    out[order] = total[group] > 1
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)
+    parts = -(-len(start) // ORDERED)
+    part = mix(Rolling(data).windows(8))[start] % np.uint64(parts)
+    out = np.zeros(len(start), bool)
+    for p in range(parts):
+        own = np.flatnonzero(part == p)
+        some = suffixes[start[own]].view(f"S{length}").ravel()
+        order = np.argsort(some)
+        some = some[order]
+        group = np.cumsum(np.append(True, some[1:] != some[:-1])[:len(some)]) - 1
+        out[own[order]] = np.bincount(group, counts[owner[own[order]]])[group] > 1
     return out
 
 
@@ -142,13 +147,13 @@ def _parsed(docs: DataFrame) -> DataFrame:
 def _bodies(wanted: DataFrame, packed: DataFrame) -> DataFrame:
     """Fetch the bytes of dictionary phrases, each from one document that has it."""
     by_text = (wanted.groupBy(F.col("place.key").alias("key"))
-               .agg(F.collect_list(F.struct("trigger", "phrase", "n", "common", "place.spot")).alias("phrases")))
+               .agg(F.collect_list(F.struct("trigger", "phrase", "n", "place.spot")).alias("phrases")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, phrases in zip(batch.column(0), batch.column(1)):
                 text, found = zstandard.decompress(data.as_py()), phrases.as_py()
-                yield rows(PHRASES, [(p["trigger"], p["phrase"], p["n"], p["common"],
+                yield rows(PHRASES, [(p["trigger"], p["phrase"], p["n"],
                                       text[p["spot"] >> 8:(p["spot"] >> 8) + (p["spot"] & 255) + LENGTH - 1])
                                      for p in found])
 
@@ -179,7 +184,7 @@ def _sorted_repeats(phrases: DataFrame) -> DataFrame:
         yield table(REPEATS, whole.column("trigger").to_numpy()[owner], whole.column("phrase").to_numpy()[owner],
                     first, last)
 
-    return (phrases.where("not common").repartition("trigger").sortWithinPartitions("trigger")
+    return (phrases.repartition("trigger").sortWithinPartitions("trigger")
             .mapInArrow(run, REPEATS))
 
 
@@ -187,13 +192,13 @@ def _counted_repeats(phrases: DataFrame) -> DataFrame:
     """Repeated windows of phrases with a common trigger, which may be too many for one task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t, p, n, body in zip(*(batch.column(c).to_pylist() for c in ("trigger", "phrase", "n", "body"))):
+            for t, p, n, body in zip(*(c.to_pylist() for c in batch.columns)):
                 w = mix(Rolling(np.frombuffer(body, np.uint8)).windows(LENGTH)).view(np.int64)
                 k = len(w)
                 yield table(windows, np.full(k, t), np.full(k, p), np.full(k, n), np.arange(k), w)
 
     windows = "trigger long, phrase long, n long, at int, window long"
-    each = phrases.where("common").mapInArrow(run, windows)
+    each = phrases.mapInArrow(run, windows)
     twice = each.groupBy("trigger", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     return (each.join(twice, ["trigger", "window"])
             .select("trigger", "phrase", F.col("at").alias("first"), F.col("at").alias("last")))
@@ -204,15 +209,17 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     spark = docs.sparkSession
     parsed = _parsed(docs)
     repeated = (parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("a"), F.max("phrase").alias("b"))
-                .where("n > 1").select("trigger", (F.col("a") == F.col("b")).alias("alike"), (F.col("n") > COMMON).alias("common")))
+                .where("n > 1").select("trigger", (F.col("a") == F.col("b")).alias("alike")))
     parsed.join(repeated, "trigger").write.parquet(f"{folder}/parse")
     parse_table = spark.read.parquet(f"{folder}/parse")
     mixed = parse_table.where("not alike")
     wanted = (mixed.groupBy("trigger", "phrase")
-              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "spot")).alias("place"), F.max("common").alias("common")))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "spot")).alias("place")))
     _bodies(wanted, _packed(docs)).write.parquet(f"{folder}/dictionary")
     phrases = spark.read.parquet(f"{folder}/dictionary")
-    repeats = _sorted_repeats(phrases).unionByName(_counted_repeats(phrases))
+    common = phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON).select("trigger")
+    repeats = (_sorted_repeats(phrases.join(common, "trigger", "left_anti"))
+               .unionByName(_counted_repeats(phrases.join(common, "trigger", "left_semi"))))
     start, windows = F.shiftright("spot", 8), F.col("spot").bitwiseAND(255)
     whole = parse_table.where("alike").select("key", start.alias("a"), (start + windows + F.lit(LENGTH - 1)).alias("b"))
     partly = (mixed.join(repeats, ["trigger", "phrase"])

@@ -42,6 +42,7 @@ def made_up_texts():
 
 def test_same_as_counting_all_windows(spark, monkeypatch):
     monkeypatch.setattr(rp, "COMMON", 20)  # so that both ways of comparing windows are used
+    monkeypatch.setattr(rp, "ORDERED", 3000)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     got = {r.doc_id: tuple(r)[1:] for r in rp.remove_repeats(docs.repartition(5)).collect()}
