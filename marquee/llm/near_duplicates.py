@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import rows, slices, table, utf8
@@ -187,6 +187,17 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Fewer links that connect the same documents: all that a document is linked to meets at the smallest of them.
+
+    A document has at most one link for each list that it is in, which bounds the windows.
+    """
+    least = F.min("dst").over(Window.partitionBy("src")).alias("least")
+    pair = F.explode(F.array(F.struct(F.col("src").alias("src"), F.col("least").alias("dst")),
+                             F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")))).alias("pair")
+    return edges.select("src", "dst", least).select(pair).select("pair.*").where("src <> dst").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` of every document.
 
@@ -203,7 +214,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     (sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
      .agg(F.min("doc_id").alias("first"), F.first("entries").alias("entries")).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
-    near = star_edges(classes.select("first", F.explode("entries").alias("entry")), "entry", "first").distinct().checkpoint()
+    lists = classes.select("first", F.explode("entries").alias("entry"))
+    near = _thinned(star_edges(lists, "entry", "first").distinct()).checkpoint()
     labels, _ = component_labels(_ends(near), near)
     grouped = labels.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
     sizes = grouped.groupBy("label").agg(
