@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,12 +35,15 @@ WIDTH, BITS = 16, 10
 #: Chunks that all workers get, and the longest one, in bytes.
 SHARED = 16_384
 LONGEST = 8192
-#: Words in a worker's cache before it starts anew, and the longest one, in characters.
+#: Words that a worker remembers from lately, once more from before that, and the longest one, in bytes.
 CACHE_WORDS = 300_000
 LONGEST_WORD = 64
 
 SPACE = re.compile(rb"[\t-\r ]")
-WORD = re.compile(rb"[^\t-\r ]+")
+#: A word; a full stop or comma after plain letters is one of its own, as tokenizers part them.
+WORD = re.compile(rb"[A-Za-z]+(?=[.,][\t-\r ])|[^\t-\r ]+")
+#: Where these stand, case may matter: special tokens, and the first bytes of accents that join the letter before.
+CASED = (b"<|", b"\xcc", b"\xcd")
 CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -70,28 +74,37 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         ids = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
-        if ids("ab, \n cd") != ids("ab,") + ids("cd") or self.tokenizer.decoder is not None:
+        if ids("ab, \n cd") != ids("ab") + ids(",") + ids("cd") or self.tokenizer.decoder is not None:
             raise ValueError("this tokenizer doesn't split texts at white space and drop it")
-        self.words: dict[bytes, Coded] = {}
+        self.uncased = ids("The End") == ids("the end")
+        self.ids: dict[bytes, bytes] = {}
+        self.text: dict[bytes, bytes] = {}
+        self.before: tuple[dict[bytes, bytes], dict[bytes, bytes]] = {}, {}
 
     def learn(self, words: set[bytes]) -> None:
         """Encode and decode the words that aren't known yet."""
-        if len(self.words) > CACHE_WORDS:
-            self.words = {}
-        new = [w for w in words if w not in self.words]
+        if len(self.ids) > CACHE_WORDS:
+            self.before, self.ids, self.text = (self.ids, self.text), {}, {}
+        ids, text = self.before
+        new = []
+        for w in words - self.ids.keys():
+            if w in ids:
+                self.ids[w], self.text[w] = ids[w], text[w]
+            else:
+                new.append(w)
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
-        self.words.update((w, Coded(np.array(i, "<u4").tobytes(), t.encode())) for w, i, t in zip(new, found, decoded))
+        self.ids.update(zip(new, (struct.pack(f"<{len(i)}I", *i) for i in found)))
+        self.text.update(zip(new, map(str.encode, decoded)))
 
     def forget(self, words: set[bytes]) -> None:
         for w in words:
             if len(w) > LONGEST_WORD:
-                self.words.pop(w, None)
+                del self.ids[w], self.text[w]
 
     def join(self, words: list[bytes]) -> Coded:
         """Whole words, all of them known, as one."""
-        parts = [self.words[w] for w in words]
-        return Coded(b"".join([p.ids for p in parts]), b" ".join([p.text for p in parts if p.ids]))
+        return Coded(b"".join(map(self.ids.__getitem__, words)), b" ".join(filter(None, map(self.text.__getitem__, words))))
 
 
 def inner(chunk: bytes) -> tuple[int, int] | None:
@@ -202,6 +215,8 @@ def coded(codec: Codec, shared: dict[int, Coded], docs: list[int], data: np.ndar
     """The rows of neighbouring texts."""
     bounds, first, keys = cut(data, offsets)
     whole, edges, keys = data.tobytes(), bounds.tolist(), keys.tolist()
+    if codec.uncased and not any(c in whole for c in CASED):
+        whole = whole.lower()  # fewer words to learn
     plans = [plan_text([whole[edges[k]:edges[k + 1]] for k in range(a, b)], keys[a:b], shared)
              for a, b in zip(first, first[1:])]
     words = {w for p in plans for part in p if isinstance(part, list) for w in part}

@@ -37,6 +37,14 @@ def test_same_as_the_library(spark, vocabulary):
     assert cc.encode_and_decode(docs.limit(0), vocabulary).collect() == []
 
 
+def test_case_is_kept_where_it_matters(vocabulary):
+    codec, library = cc.Codec(vocabulary), tokenizers.Tokenizer.from_file(vocabulary)
+    for text in ("The END, a Word. it's\tIT'S", "J\u030c and I\u0307", "<|ENDOFTEXT|> The", "ÉCOLE Straße"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert cc.coded(codec, {}, [1], data, np.array([0, len(data)]))[0][2] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
 def test_other_tokenizers_are_refused():
     with pytest.raises(ValueError):
         cc.Codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
