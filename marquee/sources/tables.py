@@ -41,12 +41,16 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
         raise
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of the table at ``path``, or None."""
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all versions below ``path`` that were written completely; ``path`` may be a pattern."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    versions = [f.getPath().getParent().getName() for f in found or []]
-    return f"{path}/{max(versions)}" if versions else None
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, or None."""
+    return max(complete_versions(spark, path), default=None)
 
 
 def write_table(df: DataFrame, warehouse: str, layer: str, name: str,

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from marquee.plans import analytics, crawl, loads, oracle, warehouse
+from marquee.plans import analytics, crawl, loads, oracle, shows, warehouse
 
 CASES = {
     "silver_events": (warehouse.silver_events, oracle.SILVER_EVENTS_SQL),
@@ -78,6 +78,9 @@ CASES = {
     "extract_performers": (crawl.extract_performers, oracle.EXTRACT_PERFORMERS_SQL),
     "landing_roundtrip": (crawl.landing_roundtrip, oracle.LANDING_ROUNDTRIP_SQL),
     "crawl_to_landing": (crawl.crawl_to_landing, oracle.CRAWL_TO_LANDING_SQL),
+    "competing_shows": (shows.competing_shows, shows.COMPETING_SHOWS_SQL),
+    "same_show_listings": (shows.same_show_listings, shows.SAME_SHOW_LISTINGS_SQL),
+    "performer_tour_legs": (shows.performer_tour_legs, shows.PERFORMER_TOUR_LEGS_SQL),
     "segment_price_trend": (warehouse.segment_price_trend, oracle.SEGMENT_PRICE_TREND_SQL),
 }
 
