@@ -87,7 +87,7 @@ class Codec:
             self.before, self.ids, self.text = (self.ids, self.text), {}, {}
         ids, text = self.before
         new = []
-        for w in words - self.ids.keys():
+        for w in words.difference(self.ids):  # looks up these words, not the whole cache
             if w in ids:
                 self.ids[w], self.text[w] = ids[w], text[w]
             else:
