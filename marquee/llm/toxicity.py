@@ -4,13 +4,16 @@ Labels exist for whole documents only. The model scores sentences and combines
 them by noisy-or: a document is toxic unless every one of its sentences is clean.
 Fitting that combination to the documents' labels teaches the sentence scores
 (multiple-instance learning), and these then point at the offending sentences.
+
+Length alone makes no text toxic: sentences without a known term add nothing, and
+faint signs add up only within a stretch as long as the documents that taught them.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,8 +37,10 @@ STEMS = (4, 5, 6)
 #: Words and stems that the model may weigh, and by how many standard errors toxic documents must have one more often.
 MODEL_TERMS = 2000
 MIN_Z = 5.0
-#: Log-odds of a sentence without any such term. It stays fixed: a long clean text has thousands of sentences.
+#: Log-odds of a sentence before its terms are weighed.
 BACKGROUND = -9.0
+#: Characters over which the signs of several sentences add up. A longer text is as toxic as its worst stretch.
+STRETCH = FIT_BYTES
 PENALTY = 1e-6
 #: Words whose terms a worker remembers before it starts anew.
 CACHE_WORDS = 300_000
@@ -62,6 +67,11 @@ class Hits(dict):
         return found
 
 
+def unclean(z: float) -> float:
+    """Minus the log of the chance that a sentence with these log-odds is clean."""
+    return math.log1p(math.exp(min(z, 30.0)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of a sentence: ``bias`` and the weights of its distinct terms."""
@@ -75,17 +85,23 @@ class ToxicityModel:
 
     def score(self, text: str) -> tuple[float, int, int, float]:
         """The document's score; start, length and score of its worst sentence (-1, 0 and 0 without a sentence)."""
-        hits, clean, worst = self.hits, 0.0, (-1, 0, -math.inf)
+        hits, worst = self.hits, (-1, 0, -math.inf)
+        near: deque[tuple[int, float]] = deque()  # the last stretch's sentences with a known term
+        here = most = 0.0
         for m in SENTENCE.finditer(text):
             z = self.bias
             if found := {t for w in WORD.findall(m[0].lower()) for t in hits[w]}:
                 z += sum(self.weights[t] for t in sorted(found))
-            clean += math.log1p(math.exp(min(z, 30.0)))  # minus the log of the chance that the sentence is clean
+                near.append((m.start(), unclean(z)))
+                here += near[-1][1]
+                while near[0][0] <= m.start() - STRETCH:
+                    here -= near.popleft()[1]
+                most = max(most, here)
             if z > worst[2]:
                 worst = (m.start(), len(m[0]), z)
         if worst[0] < 0:
             return 0.0, -1, 0, 0.0
-        return -math.expm1(-clean), worst[0], worst[1], 1 / (1 + math.exp(-max(worst[2], -700.0)))
+        return -math.expm1(-max(most, unclean(worst[2]))), worst[0], worst[1], 1 / (1 + math.exp(-max(worst[2], -700.0)))
 
 
 def fitting_sample(docs: DataFrame, labels: DataFrame, per_class: int = FIT_DOCUMENTS) -> list[tuple[str, int]]:
@@ -128,7 +144,6 @@ def fit(examples: list[tuple[str, int]], rounds: int = 400) -> ToxicityModel:
         return ToxicityModel(30.0 if total else -30.0, {})
     vocabulary = {w: k for k, w in enumerate(choose_terms(examples))}
     hits = Hits(vocabulary)
-    plain = np.zeros(len(examples))  # sentences without a known term, per document
     doc_of, at, term = [], [], []
     for d, (text, _) in enumerate(examples):
         for m in SENTENCE.finditer(text):
@@ -137,17 +152,14 @@ def fit(examples: list[tuple[str, int]], rounds: int = 400) -> ToxicityModel:
                 at += [len(doc_of)] * len(found)
                 term += found
                 doc_of.append(d)
-            else:
-                plain[d] += 1
     doc_of, at, term = (np.array(x, np.int64) for x in (doc_of, at, term))
     y = np.array([t for _, t in examples], float)
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     theta = np.full(len(vocabulary), 5.0)  # each term counts as toxic until clean documents have it
-    plain *= np.logaddexp(0, BACKGROUND)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
         z = BACKGROUND + np.bincount(at, theta[term], len(doc_of))
-        clean = np.bincount(doc_of, np.logaddexp(0, z), len(y)) + plain
+        clean = np.bincount(doc_of, np.logaddexp(0, z), len(y))
         # Slope of the weighted log-loss in the summed -log(1 - p) of a document's sentences.
         slope = share * np.where(y == 1, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
         by_sentence = slope[doc_of] / (1 + np.exp(-z))

@@ -29,6 +29,25 @@ def test_finds_the_offending_sentence(spark):
     assert sorted(x.doc_id for x in tx.keep_clean(made, model).collect()) == [2, 3, 4, 5]
 
 
+def test_length_alone_is_not_toxic():
+    # Made-up words: "blarg" stands for an insult, "blah" for a word that toxic texts have only a little more often.
+    model = tx.ToxicityModel(tx.BACKGROUND, {"=blarg": 12.0, "=blah": 4.0})
+    plain = "Fine words here. " * 100_000
+    faint = ("Fine words here. " * 99 + "Fine blah here. ") * 1000
+    assert model.score(plain)[0] < 0.01 and model.score(faint)[0] < 0.2
+    for text in (plain, faint):
+        score, start, length, _ = model.score(text + "You blarg!" + text)
+        assert score > 0.9 and (start, length) == (len(text) - 1, len(" You blarg"))
+    assert model.score("A blah day. " * 200)[0] > 0.5  # faint signs close together do add up
+
+
+def test_fitting_leaves_long_clean_texts_clean():
+    # Made-up documents: "blarg" stands for an insult.
+    examples = [("All is well, word%d. Bye." % k + (" You blarg!" if k % 2 else ""), k % 2) for k in range(60)]
+    model = tx.fit(examples + [("Fine words. " * 2500, 0)] * 5)
+    assert model.score("Fine words. " * 100_000)[0] < 0.01 and model.score("You blarg!")[0] > 0.5
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = tx.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
