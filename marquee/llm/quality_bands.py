@@ -22,10 +22,13 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
 
 #: UTF-8 length, and the lowest and highest zstandard ratio of prose that long; between
-#: the lengths the limits run straight over the logarithm of the length.
+#: the lengths the limits run straight over the logarithm of the length. The compressor works
+#: harder on texts over 256 KiB, and from about 1 MB on prose of any length compresses alike.
 BANDS = ((100, 0.490, 1.70), (200, 0.500, 1.10), (400, 0.508, 0.90), (600, 0.508, 0.80), (860, 0.487, 0.75),
          (1200, 0.475, 0.70), (1700, 0.462, 0.65), (2400, 0.451, 0.65), (3400, 0.442, 0.60), (4900, 0.431, 0.60),
-         (6900, 0.422, 0.60), (9700, 0.414, 0.60), (13_800, 0.407, 0.60), (27_600, 0.396, 0.60), (55_000, 0.386, 0.60))
+         (6900, 0.422, 0.60), (9700, 0.414, 0.60), (13_800, 0.407, 0.60), (27_600, 0.396, 0.60), (55_000, 0.386, 0.60),
+         (80_000, 0.381, 0.60), (110_000, 0.376, 0.60), (262_144, 0.374, 0.60), (262_145, 0.358, 0.60), (440_000, 0.355, 0.60),
+         (880_000, 0.352, 0.60))
 CHUNK = 2048
 #: The band of a whole chunk, and the largest share of chunks outside it.
 CHUNK_BAND = (0.455, 0.70)

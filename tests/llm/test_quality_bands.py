@@ -2,6 +2,9 @@ import os
 import random
 import re
 
+import pytest
+import zstandard
+
 from marquee.llm import quality_bands as qb
 
 
@@ -38,3 +41,23 @@ def test_noise_and_repetition_are_rejected(spark, data_dir):
     noise = " ".join("".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(8)) for _ in range(200))  # random characters
     extra = spark.createDataFrame([(1, noise, 1), (2, "the same again " * 99, 1)], "doc_id long, text string, kept int")
     assert qb.keep_good(extra).collect() == []
+
+
+@pytest.mark.parametrize("size", [110_000, 262_000, 330_000, 700_000])
+def test_long_prose_is_kept_and_long_junk_is_not(spark, data_dir, size):
+    root = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where("quality is not null")
+    docs = (spark.read.parquet(f"{root}/documents.parquet").where("length(text) > 2000").join(labels, "doc_id")
+            .dropDuplicates(["text"]).orderBy("doc_id").select("text", "lang", "quality").collect())
+    squeeze = zstandard.ZstdCompressor(level=qb.LEVEL)
+    good: dict[str, list[str]] = {}
+    bad = []
+    for text, lang, quality in docs:
+        kept = qb.judge(text, squeeze)[6]
+        if quality and kept:
+            good.setdefault(lang, []).append(text)
+        elif not quality and not kept:
+            bad.append(text)
+    long = [x for x in ("\n".join(g).encode()[:size] for g in good.values()) if len(x) == size]
+    assert long and all(qb.in_band(x, squeeze)[0] for x in long)
+    assert not qb.in_band("\n".join(bad).encode()[:size], squeeze)[0]
