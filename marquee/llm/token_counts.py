@@ -4,30 +4,30 @@ A text's pre-tokens are its words with the spaces before them. A sentencepiece
 BPE model whose pieces never hold a space after another character encodes each
 of them on its own, so a text's count is the sum of theirs. The lengths of
 frequent pre-tokens travel to the workers as one compact table; the rest are
-encoded once per worker, into a cache of bounded size. No pre-token of the corpus
-is shuffled.
+encoded once per worker, into a cache of bounded size. The table comes from all
+documents: each task sums up its own in a bounded list of words and counts, and
+only these lists are shuffled.
 """
 
 from __future__ import annotations
 
+import collections
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import table, texts
+from marquee.llm.batches import rows, table, texts
 
 SPACE = "▁"
 #: Pre-tokens in the table that all workers get.
 TABLE_WORDS = 65_536
 #: Longest pre-token that the table or a cache may hold, in characters.
 LONGEST = 64
-#: The table comes from about this many documents; it affects speed alone.
-SAMPLE_DOCUMENTS = 20_000
 #: Pre-tokens in a worker's cache before it starts anew.
 CACHE_WORDS = 300_000
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -88,13 +88,30 @@ def worker_counter(path: str, key: str, frequent: dict[str, int]) -> Counter:
     return _counters[path, key]
 
 
-def frequent_lengths(docs: DataFrame, path: str, words: int = TABLE_WORDS,
-                     sample: int = SAMPLE_DOCUMENTS) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens of a sample of the documents."""
-    share = min(1.0, sample / max(docs.count(), 1))
-    word = F.explode(F.split("text", " ")).alias("w")
-    top = (docs.sample(share, seed=7).select(word).where(F.length("w").between(1, LONGEST) & ~F.contains("w", F.lit(SPACE)))
-           .groupBy("w").count().where("count > 1").orderBy(F.desc("count"), "w").limit(words))
+def most_frequent(found: Iterable[str], keep: int) -> list[tuple[str, int]]:
+    """At most ``keep`` pre-tokens of the texts with their counts, in memory for twice as many and those of one text.
+
+    One that makes up more than a share of 1 / ``keep`` is always among them; its count may be
+    too low by that share.
+    """
+    seen: collections.Counter = collections.Counter()
+    for text in found:
+        seen.update(w for w in pre_tokens(text) if 0 < len(w) <= LONGEST)
+        if len(seen) > 2 * keep:
+            least = sorted(seen.values(), reverse=True)[keep]
+            seen = collections.Counter({w: n - least for w, n in seen.items() if n > least})
+    return seen.most_common(keep)
+
+
+def frequent_lengths(docs: DataFrame, path: str, words: int = TABLE_WORDS) -> dict[str, int]:
+    """Token counts of the most frequent pre-tokens of all documents."""
+    schema = "w string, n long"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield rows(schema, most_frequent((t for batch in batches for t in texts(batch.column(0))), max(words, TABLE_WORDS)))
+
+    top = (docs.select("text").mapInArrow(run, schema).groupBy("w").agg(F.sum("n").alias("n"))
+           .where("n > 1").orderBy(F.desc("n"), "w").limit(words))
     found = [r.w for r in top.collect()]
     return dict(zip(found, Counter(path, {}).lengths(found)))
 

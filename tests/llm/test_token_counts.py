@@ -29,3 +29,16 @@ def test_the_table_and_the_cache_limit_change_nothing(model, monkeypatch):
     plain = tc.Counter(model, {}).count(texts)
     counter = tc.Counter(model, {"a": 1, "the": 1})
     assert [counter.count([t])[0] for t in texts] == plain
+
+
+def test_the_table_knows_the_frequent_words_of_all_documents(spark, model):
+    # Twenty of 60,000 documents hold a word of their own, a thousand times each.
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", "if(id % 3000 = 0, trim(repeat(concat('w', id, ' '), 1000)), 'a b') AS text")
+    assert set(tc.frequent_lengths(docs, model, 22)) == {"a", "b"} | {f"w{k}" for k in range(0, 60_000, 3000)}
+
+
+def test_frequent_words_outlast_a_flood_of_rare_ones():
+    found = [f"often x{k} y{k} often" for k in range(1000)]
+    kept = tc.most_frequent(found, 10)
+    assert len(kept) <= 10 and kept[0][0] == "often" and 2000 - 4000 / 10 <= kept[0][1] <= 2000
