@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (chunk_codec, near_duplicates, quality_bands, repeated_passages, sequence_packing, token_counts,
-                         toxicity, vector_search, virtual_shards, web_archive)
+from marquee.llm import (chunk_codec, exact_duplicates, near_duplicates, phrases, quality_bands, repeated_passages,
+                         sequence_packing, token_counts, toxicity, vector_search, virtual_shards, web_archive, whitening)
 from marquee.session import run_folder
 
 SHARDS = 24
@@ -93,3 +93,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """The training sequence of every piece of every document, and its place there."""
     return sequence_packing.pack(_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers))
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are equal apart from white space, and which one of each group stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 main axes of all, scaled to unit variance."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
