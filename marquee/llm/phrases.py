@@ -31,8 +31,10 @@ NO_LANG = "und"
 FREQUENT = 30
 TOP = 2000
 #: Phrases in a container before it bursts, and in a task's trie before subtrees leave it.
-BURST = 16_384
+BURST = 32_768
 ROOM = 1_000_000
+#: Bits of a word's id by which a container's phrases are dealt out when it bursts.
+DIGIT = 6
 #: Bits of the table that tells frequent phrases; Spark builds it in blocks of 32,768 bits.
 BITS = 1 << 27
 #: First step of the final ranking, so that no task ranks all phrases of a language.
@@ -49,73 +51,71 @@ COUNTED = "lang string, phrase string, prefix long, n long"
 
 
 class Node:
-    """A hash container of phrases by their remaining words; once it has burst, a branch for each next word."""
-
-    __slots__ = ("table", "branches")
-
-    def __init__(self):
-        self.table: Counter[bytes] = Counter()
-        self.branches: dict[int, Node] | None = None
-
-    def add(self, phrases: np.ndarray, burst: int) -> None:
-        """Count phrases of one length, a row of big-endian 32-bit word ids each."""
-        if not phrases.shape[1]:
-            self.table[b""] += len(phrases)
-        elif self.branches is None:
-            self.table.update(np.ascontiguousarray(phrases).view(f"V{4 * phrases.shape[1]}").ravel().tolist())
-            if len(self.table) > burst:
-                self._burst()
+    """A hash container of phrases of one length; once it has burst, branches by the digits of the first word's id."""
+
+    __slots__ = ("depth", "table", "branches")
+
+    def __init__(self, depth: int = 0):
+        self.depth, self.table = depth, Counter()
+        self.branches: list[Node] = []
+
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases, a row of 32-bit word ids each."""
+        if not self.branches:
+            self.table.update(phrases.view(f"V{4 * phrases.shape[1]}").ravel().tolist())
+            # Beyond all digits one first word holds the whole container, and only the trie's room bounds it.
+            if len(self.table) > BURST and DIGIT * self.depth < 32:
+                seen, width, self.table = self.table, phrases.shape[1], Counter()
+                self.branches = [Node(self.depth + 1) for _ in range(1 << DIGIT)]
+                counts = np.fromiter(seen.values(), np.int64, len(seen))
+                for branch, part in self._dealt(np.frombuffer(b"".join(seen), np.uint32).reshape(-1, width), counts):
+                    branch.table.update(dict(zip(part[0].view(f"V{4 * width}").ravel().tolist(), part[1].tolist())))
         else:
-            phrases = phrases[np.argsort(phrases[:, 0], kind="stable")]
-            first = np.flatnonzero(np.diff(phrases[:, 0].astype(np.int64), prepend=-1))
-            for word, a, b in zip(phrases[first, 0].tolist(), first.tolist(), [*first[1:].tolist(), len(phrases)]):
-                self.branches.setdefault(word, Node()).add(phrases[a:b, 1:], burst)
-
-    def _burst(self) -> None:
-        table, self.table, self.branches = self.table, Counter(), {}
-        for phrase, n in table.items():
-            if phrase:
-                self.branches.setdefault(int.from_bytes(phrase[:4]), Node()).table[phrase[4:]] = n
-            else:
-                self.table[phrase] = n
+            for branch, (part,) in self._dealt(phrases):
+                branch.add(part)
+
+    def _dealt(self, phrases: np.ndarray, *more: np.ndarray) -> Iterator[tuple[Node, list[np.ndarray]]]:
+        digit = (phrases[:, 0] >> np.uint32(DIGIT * self.depth) & np.uint32((1 << DIGIT) - 1)).astype(np.uint8)
+        order = np.argsort(digit, kind="stable")
+        bounds = np.searchsorted(digit[order], np.arange((1 << DIGIT) + 1))
+        for branch, a, b in zip(self.branches, bounds.tolist(), bounds[1:].tolist()):
+            if a < b:
+                yield branch, [x[order[a:b]] for x in (phrases, *more)]
 
     def size(self) -> int:
-        return len(self.table) + sum(b.size() for b in (self.branches or {}).values())
+        return len(self.table) + sum(b.size() for b in self.branches)
 
-    def run(self, before: bytes = b"") -> Iterator[tuple[bytes, int]]:
-        """All phrases with their counts, sorted by word ids."""
-        for phrase in sorted(self.table):
-            yield before + phrase, self.table[phrase]
-        for word in sorted(self.branches or ()):
-            yield from self.branches[word].run(before + word.to_bytes(4))
+    def tables(self) -> Iterator[Counter[bytes]]:
+        yield self.table
+        for branch in self.branches:
+            yield from branch.tables()
 
 
 class Words:
     """Ids of the words of each language, and their hashes, which are the same in every task."""
 
     def __init__(self):
-        self.ids: dict[tuple[str, str], int] = {}
+        self.ids: dict[str, dict[str, int]] = {}
+        self.langs: list[str] = []
+        self.texts: list[str] = []
         self.hashes = np.empty(0, np.uint64)
 
-    def number(self, langs: list[str], lang: np.ndarray, words: pa.Array) -> np.ndarray:
-        """The id of each word, given its language's place in ``langs``."""
-        coded = words.dictionary_encode()
-        distinct, place = np.unique(lang << 32 | coded.indices.to_numpy(), return_inverse=True)
-        of, word = distinct >> 32, distinct & 0xFFFFFFFF
-        texts, known = coded.dictionary.to_pylist(), len(self.ids)
-        ids = np.array([self.ids.setdefault((langs[k], texts[w]), len(self.ids)) for k, w in zip(of.tolist(), word.tolist())], np.int64)
-        data, offsets = utf8(coded.dictionary)
-        own = Rolling(data).spans(offsets[:-1], offsets[1:])
-        seeds = np.array([zlib.crc32(x.encode()) for x in langs], np.uint64)
-        hashes = np.zeros(len(self.ids), np.uint64)
-        hashes[:known] = self.hashes
-        hashes[ids] = mix(own[word] ^ mix(seeds[of] + np.uint64(1)))
-        self.hashes = hashes
-        return ids[place]
-
-
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of neighbouring texts, each one's text, and whether the next word follows it in the same piece."""
+    def number(self, lang: str, words: pa.Array) -> np.ndarray:
+        """The id of each word."""
+        coded, known = words.dictionary_encode(), self.ids.setdefault(lang, {})
+        texts = coded.dictionary.to_pylist()
+        new = [k for k, w in enumerate(texts) if w not in known]
+        known.update(zip([texts[k] for k in new], range(len(self.texts), len(self.texts) + len(new))))
+        self.texts += [texts[k] for k in new]
+        self.langs += [lang] * len(new)
+        data, offsets = utf8(coded.dictionary.take(pa.array(new, pa.int64())))
+        seed = np.array([zlib.crc32(lang.encode()) + 1], np.uint64)
+        self.hashes = np.concatenate([self.hashes, mix(Rolling(data).spans(offsets[:-1], offsets[1:]) ^ mix(seed))])
+        return np.array([known[w] for w in texts], np.uint32)[coded.indices.to_numpy()]
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of neighbouring texts, and whether the next word follows each in the same piece."""
     kinds = KINDS[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = kinds == 0
@@ -125,15 +125,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.nda
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (first | ~before))
     ends = np.flatnonzero(before & (first | ~inside))
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    breaks = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(kinds == 2, out=breaks[1:])
+    first[:-1] |= kinds == 2
+    breaks = np.flatnonzero(first)  # starts of texts and ends of pieces
     follows = np.zeros(len(starts), bool)
-    follows[:-1] = (breaks[starts[1:]] == breaks[starts[:-1]]) & (text[1:] == text[:-1])
+    piece = np.searchsorted(breaks, starts, side="right")
+    follows[:-1] = piece[1:] == piece[:-1]
     spans = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(ends - starts, out=spans[1:])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(spans), pa.py_buffer(LOWER[data[inside[:-1]]]))
-    return words, text, follows
+    return words, follows
 
 
 def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -146,59 +146,60 @@ class PhraseCounter:
     """Counts a task's phrases of some lengths; ``bits`` knows the frequent phrases of ``known`` words."""
 
     def __init__(self, lengths: tuple[int, ...], known: int = 0, bits: np.ndarray | None = None):
-        self.lengths, self.known, self.bits = lengths, known, bits
-        self.words, self.trie = Words(), Node()
+        self.known, self.bits, self.words = known, bits, Words()
+        self.tries = {length: Node() for length in lengths}
 
-    def add(self, langs: list[str], lang: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
-        """Count neighbouring texts."""
-        words, text, follows = split_words(data, offsets)
+    def add(self, lang: str, data: np.ndarray, offsets: np.ndarray) -> None:
+        """Count neighbouring texts of one language."""
+        words, follows = split_words(data, offsets)
         if not len(words):
             return
-        ids = self.words.number(langs, lang[text], words)
-        hashes = self.words.hashes[ids]
+        ids = self.words.number(lang, words)
         # Whether a phrase of so many words may start at each word.
         if self.known == 2:
+            hashes = self.words.hashes[ids]
             good = follows & has_bit(self.bits, pair_hash(hashes, np.roll(hashes, -1)))
         else:
-            good = has_bit(self.bits, hashes) if self.known else np.ones(len(ids), bool)
-        for length in range(max(1, self.known), max(self.lengths) + 1):
+            good = has_bit(self.bits, self.words.hashes)[ids] if self.known else np.ones(len(ids), bool)
+        for length in range(max(1, self.known), max(self.tries) + 1):
             if length > max(1, self.known):
                 good = good[:-1] & good[1:] & follows[:len(good) - 1]
-            if length in self.lengths:
+            if length in self.tries:
                 at = np.flatnonzero(good)
-                self.trie.add(ids[at[:, None] + np.arange(length)].astype(">u4"), BURST)
+                self.tries[length].add(np.stack([ids[at + k] for k in range(length)], axis=1))
 
     def leave(self, room: int = 0) -> Iterator[pa.RecordBatch]:
         """Whole subtrees as sorted runs, largest first, until at most ``room`` phrases stay."""
-        branches = self.trie.branches
-        if not room or branches is None or len(self.words.ids) > ROOM:
-            yield from self._rows(list(self.trie.run()))
-            self.words, self.trie = Words(), Node()
-            return
-        sizes = {w: b.size() for w, b in branches.items()}
-        left = sum(sizes.values())
-        for word in sorted(sizes, key=lambda w: (-sizes[w], w)):
+        if len(self.words.texts) > ROOM:
+            room = 0
+        trees = [(tree.size(), length, k) for length, trie in self.tries.items() for k, tree in enumerate(trie.branches or [trie])]
+        left = sum(size for size, *_ in trees)
+        for size, length, k in sorted(trees, reverse=True):
             if left <= room:
                 break
-            left -= sizes[word]
-            yield from self._rows(list(branches.pop(word).run(word.to_bytes(4))))
-
-    def _rows(self, run: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
-        """A sorted run as rows of ``COUNTED``."""
-        if not run:
-            return
-        langs, texts = (pa.array(c, pa.large_string()) for c in zip(*self.words.ids))
-        for length in self.lengths:
-            part = [(p, n) for p, n in run if len(p) == 4 * length]
-            for k in range(0, len(part), 100_000):
-                phrases, counts = zip(*part[k:k + 100_000])
-                ids = np.frombuffer(b"".join(phrases), ">u4").reshape(-1, length).astype(np.int64)
-                words = [texts.take(pa.array(c)) for c in ids.T]
-                prefix = self.words.hashes[ids[:, 0]]
-                if length > 1:
-                    prefix = pair_hash(prefix, self.words.hashes[ids[:, 1]])
-                yield table(COUNTED, langs.take(pa.array(ids[:, 0])), pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())),
-                            prefix.view(np.int64), counts)
+            left -= size
+            trie = self.tries[length]
+            yield from self._run(length, trie.branches[k] if trie.branches else trie)
+            if trie.branches:
+                trie.branches[k] = Node(1)
+            else:
+                self.tries[length] = Node()
+        if not room:
+            self.words = Words()
+
+    def _run(self, length: int, tree: Node) -> Iterator[pa.RecordBatch]:
+        """A subtree as rows of ``COUNTED``, sorted by prefix."""
+        ids = np.frombuffer(b"".join([p for t in tree.tables() for p in t]), np.uint32).reshape(-1, length)
+        counts = np.array([n for t in tree.tables() for n in t.values()], np.int64)
+        prefix = self.words.hashes[ids[:, 0]]
+        if length > 1:
+            prefix = pair_hash(prefix, self.words.hashes[ids[:, 1]])
+        order = np.argsort(prefix.view(np.int64))
+        for k in range(0, len(order), 100_000):
+            at = order[k:k + 100_000]
+            own = ids[at]
+            texts = [" ".join([self.words.texts[w] for w in p]) for p in own.tolist()]
+            yield table(COUNTED, [self.words.langs[w] for w in own[:, 0].tolist()], texts, prefix[at].view(np.int64), counts[at])
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -216,13 +217,13 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, fre
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(lengths, known, bits.value)
         for batch in batches:
-            coded = batch.column(0).fill_null(NO_LANG).dictionary_encode()
-            langs, lang = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-            data, offsets = utf8(batch.column(1))
-            for a, b in slices(offsets, 4 << 20):
-                counter.add(langs, lang[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                if counter.trie.size() > ROOM or len(counter.words.ids) > ROOM:
-                    yield from counter.leave(ROOM // 2)
+            langs = batch.column(0).fill_null(NO_LANG)
+            for lang in langs.unique().to_pylist():
+                data, offsets = utf8(batch.column(1).filter(pc.equal(langs, lang)))
+                for a, b in slices(offsets, 4 << 20):
+                    counter.add(lang, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                    if max(sum(t.size() for t in counter.tries.values()), len(counter.words.texts)) > ROOM:
+                        yield from counter.leave(ROOM // 2)
         yield from counter.leave()
 
     return (docs.select("lang", "text").mapInArrow(run, COUNTED).repartition("prefix")

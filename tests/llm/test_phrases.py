@@ -68,10 +68,9 @@ def test_small_containers_burst_and_leave_as_sorted_runs(monkeypatch):
             want.update((lang or "und", " ".join(words[i:i + k])) for k in (1, 2, 3) for i in range(len(words) - k + 1))
     got = Counter()
     counter = ph.PhraseCounter((1, 2, 3))
-    langs = sorted({lang or "und" for lang, _ in rows})
     for k, (lang, text) in enumerate(rows):
         data = np.frombuffer((text or "").encode(), np.uint8)
-        counter.add(langs, np.array([langs.index(lang or "und")]), data, np.array([0, len(data)]))
+        counter.add(lang or "und", data, np.array([0, len(data)]))
         for run in counter.leave(40) if k % 50 == 49 else ():
             for r in run.to_pylist():
                 got[r["lang"], r["phrase"]] += r["n"]
