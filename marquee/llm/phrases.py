@@ -47,7 +47,7 @@ KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-COUNTED = "lang string, phrase string, prefix long, n long"
+COUNTED = "lang string, phrase string, prefix int, n long"
 
 
 class Node:
@@ -188,18 +188,20 @@ class PhraseCounter:
             self.words = Words()
 
     def _run(self, length: int, tree: Node) -> Iterator[pa.RecordBatch]:
-        """A subtree as rows of ``COUNTED``, sorted by prefix."""
+        """A subtree as rows of ``COUNTED``, sorted by phrase."""
         ids = np.frombuffer(b"".join([p for t in tree.tables() for p in t]), np.uint32).reshape(-1, length)
         counts = np.array([n for t in tree.tables() for n in t.values()], np.int64)
-        prefix = self.words.hashes[ids[:, 0]]
+        hashes = self.words.hashes[ids[:, 0]]
         if length > 1:
-            prefix = pair_hash(prefix, self.words.hashes[ids[:, 1]])
-        order = np.argsort(prefix.view(np.int64))
+            hashes = pair_hash(hashes, self.words.hashes[ids[:, 1]])
+        prefix = (hashes & np.uint64(BITS - 1)).astype(np.int32)
+        words = self.words.texts
+        texts = pa.array([" ".join([words[w] for w in p]) for p in ids.tolist()], pa.large_string())
+        order = pc.sort_indices(texts)
         for k in range(0, len(order), 100_000):
-            at = order[k:k + 100_000]
-            own = ids[at]
-            texts = [" ".join([self.words.texts[w] for w in p]) for p in own.tolist()]
-            yield table(COUNTED, [self.words.langs[w] for w in own[:, 0].tolist()], texts, prefix[at].view(np.int64), counts[at])
+            at = order.slice(k, 100_000)
+            own = at.to_numpy()
+            yield table(COUNTED, [self.words.langs[w] for w in ids[own, 0].tolist()], texts.take(at), prefix[own], counts[own])
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -210,7 +212,8 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, frequent: DataFrame | None = None) -> DataFrame:
     """``(prefix, lang, phrase, n)`` of all phrases of some lengths whose parts of ``known`` words are in ``frequent``.
 
-    ``prefix`` is a hash of the first two words at most, by which the tasks' runs are dealt out and merged.
+    ``prefix`` is a hash of the first two words at most, by which the tasks' runs are dealt out and merged. It is
+    also the phrase's place in the table of bits.
     """
     bits = docs.sparkSession.sparkContext.broadcast(None if frequent is None else bit_table(frequent))
 
@@ -232,7 +235,7 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, fre
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
     """A table of ``BITS`` bits that are set at the phrases' prefixes; its size doesn't depend on their number."""
-    place = F.col("prefix").bitwiseAND(F.lit(BITS - 1)) + 1
+    place = F.col("prefix").cast("long") + 1
     blocks = (phrases.groupBy(F.bitmap_bucket_number(place).alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     bits = np.zeros((BITS >> 15, 4096), np.uint8)
