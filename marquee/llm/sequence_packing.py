@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 Plan = list[tuple[tuple[int, ...], int]]
 _encodings: dict[str, tiktoken.Encoding] = {}
+_plain: dict[str, tokenizers.Tokenizer] = {}
 
 
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
@@ -56,6 +58,17 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def encode(path: str, text: str) -> np.ndarray:
+    """The ids of a text."""
+    try:
+        return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern can't match white space over some 600,000 characters; the slower library can
+        if path not in _plain:
+            _plain[path] = tokenizers.Tokenizer.from_file(path)
+            _plain[path].no_truncation()
+        return np.array(_plain[path].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut_pieces(n: int, capacity: int) -> list[tuple[int, int]]:
     """``(start, end)`` of a document's pieces: all are full but the first."""
     head = n % capacity or capacity
@@ -65,11 +78,11 @@ def cut_pieces(n: int, capacity: int) -> list[tuple[int, int]]:
 def pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Encode whole texts, each followed by ``end_id``, and cut those over ``capacity``; columns as in ``PIECES``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, seen = byte_level_encoding(path), TaskContext.get().partitionId(), Counter()
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             out = []
             for doc, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(path, text), end_id).astype("<u4")
                 for k, (a, b) in enumerate(cut_pieces(len(ids), capacity)):
                     out.append((doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a]))
                     seen[b - a] += 1

@@ -41,6 +41,18 @@ def test_pieces_cover_all_ids_without_gaps(spark, vocabulary):
     assert sp.pack(docs.limit(0), vocabulary).collect() == []
 
 
+def test_very_long_white_space(spark, vocabulary):
+    texts = [" " * 2_000_000, "\n" * 2_000_000, "a" + " \n\t" * 700_000 + "b"]
+    library = tokenizers.Tokenizer.from_file(vocabulary)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(tuple(r)[:5] for r in sp.pieces(docs, vocabulary).drop("task", "place").collect())
+    want = []
+    for i, text in enumerate(texts):
+        ids = np.array(library.encode(text, add_special_tokens=False).ids + [0], "<u4")
+        want += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(sp.cut_pieces(len(ids), sp.CAPACITY))]
+    assert got == want
+
+
 def test_plan_places_every_length_in_few_sequences():
     rng = random.Random(1)
     counts = np.zeros(2049, np.int64)
