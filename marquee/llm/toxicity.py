@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import rows, texts
 
-SENTENCE = re.compile(r"[^.!?\n]+")
+SENTENCE = re.compile(r"[^.!?\n。！？।؟]+")
 WORD = re.compile(r"[^\W\d_]+")
+#: Words after which a sentence is cut, so that a text without any marks isn't one sentence.
+SENTENCE_WORDS = 40
 
 #: The model is fitted on at most this many labelled documents of each class ...
 FIT_DOCUMENTS = 2000
@@ -53,6 +55,19 @@ def terms(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in STEMS if len(word) >= n)]
 
 
+def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and lower-case words of each sentence."""
+    for m in SENTENCE.finditer(text):
+        words = WORD.findall(m[0].lower())
+        if len(words) <= SENTENCE_WORDS:
+            yield m.start(), m.end(), words
+            continue
+        found = list(WORD.finditer(text, m.start(), m.end()))
+        for k in range(0, len(found), SENTENCE_WORDS):
+            part = found[k:k + SENTENCE_WORDS]
+            yield part[0].start(), part[-1].end(), [w[0].lower() for w in part]
+
+
 class Hits(dict):
     """The known terms of each word, filled as words come up."""
 
@@ -88,17 +103,17 @@ class ToxicityModel:
         hits, worst = self.hits, (-1, 0, -math.inf)
         near: deque[tuple[int, float]] = deque()  # the last stretch's sentences with a known term
         here = most = 0.0
-        for m in SENTENCE.finditer(text):
+        for start, end, words in sentences(text):
             z = self.bias
-            if found := {t for w in WORD.findall(m[0].lower()) for t in hits[w]}:
+            if found := {t for w in words for t in hits[w]}:
                 z += sum(self.weights[t] for t in sorted(found))
-                near.append((m.start(), unclean(z)))
+                near.append((start, unclean(z)))
                 here += near[-1][1]
-                while near[0][0] <= m.start() - STRETCH:
+                while near[0][0] <= start - STRETCH:
                     here -= near.popleft()[1]
                 most = max(most, here)
             if z > worst[2]:
-                worst = (m.start(), len(m[0]), z)
+                worst = (start, end - start, z)
         if worst[0] < 0:
             return 0.0, -1, 0, 0.0
         return -math.expm1(-max(most, unclean(worst[2]))), worst[0], worst[1], 1 / (1 + math.exp(-max(worst[2], -700.0)))
@@ -146,8 +161,8 @@ def fit(examples: list[tuple[str, int]], rounds: int = 400) -> ToxicityModel:
     hits = Hits(vocabulary)
     doc_of, at, term = [], [], []
     for d, (text, _) in enumerate(examples):
-        for m in SENTENCE.finditer(text):
-            found = {vocabulary[t] for w in WORD.findall(m[0].lower()) for t in hits[w]}
+        for _, _, words in sentences(text):
+            found = {vocabulary[t] for w in words for t in hits[w]}
             if found:
                 at += [len(doc_of)] * len(found)
                 term += found
@@ -189,7 +204,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The documents that score below ``limit``, with all their columns."""
+    """The documents that score below ``limit``, with all their columns. Null and empty texts are clean."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

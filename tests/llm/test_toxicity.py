@@ -29,6 +29,26 @@ def test_finds_the_offending_sentence(spark):
     assert sorted(x.doc_id for x in tx.keep_clean(made, model).collect()) == [2, 3, 4, 5]
 
 
+def test_long_texts_without_marks(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    model = tx.learn(docs, labels)
+    by_label = {0: [], 1: []}
+    for r in docs.join(labels, "doc_id").where("toxic is not null and quality = 1 or toxic = 1").orderBy("doc_id").select("text", "toxic").collect():
+        if r.text and (model.score(r.text)[0] >= 0.5) == bool(r.toxic):
+            by_label[r.toxic].append(r.text)
+    plain = lambda text: " ".join(tx.SENTENCE.findall(text))
+    for k in range(0, 1000, 200):
+        clean = [plain(t) for t in by_label[0][k:k + 200]]
+        text = " ".join(clean)
+        assert len(text) > 100_000 and model.score(text)[0] < 0.5
+        toxic = by_label[1][k // 200]
+        _, start, length, _ = model.score(toxic)
+        bad = toxic[start:start + length]
+        score, start, length, _ = model.score(" ".join([*clean[:100], plain(bad), *clean[100:]]))
+        assert score > 0.5
+
+
 def test_length_alone_is_not_toxic():
     # Made-up words: "blarg" stands for an insult, "blah" for a word that toxic texts have only a little more often.
     model = tx.ToxicityModel(tx.BACKGROUND, {"=blarg": 12.0, "=blah": 4.0})
