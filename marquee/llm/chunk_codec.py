@@ -15,7 +15,6 @@ word by word through a cache of bounded size.
 from __future__ import annotations
 
 import hashlib
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -39,9 +38,11 @@ LONGEST = 8192
 CACHE_WORDS = 300_000
 LONGEST_WORD = 64
 
-SPACE = re.compile(rb"[\t-\r ]")
-#: A word; a full stop or comma after plain letters is one of its own, as tokenizers part them.
-WORD = re.compile(rb"[A-Za-z]+(?=[.,][\t-\r ])|[^\t-\r ]+")
+#: White space, letters, and the full stop and comma, by byte.
+SPACE, LETTER, MARK = (np.isin(np.arange(256), list(c)) for c in (
+    b"\t\n\v\f\r ", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b".,"))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 #: Where these stand, case may matter: special tokens, and the first bytes of accents that join the letter before.
 CASED = (b"<|", b"\xcc", b"\xcd")
 CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -49,7 +50,7 @@ CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 @dataclass(frozen=True)
 class Coded:
-    """The ids of some text, as little-endian unsigned 32-bit integers, and their tokens' text in UTF-8."""
+    """The ids of some text, as little-endian unsigned 32-bit integers, and their tokens in UTF-8, a space after each word."""
 
     ids: bytes
     text: bytes
@@ -95,42 +96,68 @@ class Codec:
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
         self.ids.update(zip(new, (struct.pack(f"<{len(i)}I", *i) for i in found)))
-        self.text.update(zip(new, map(str.encode, decoded)))
+        self.text.update(zip(new, (t.encode() + b" " if t else b"" for t in decoded)))
 
-    def forget(self, words: set[bytes]) -> None:
+    def forget(self, words: list[bytes]) -> None:
         for w in words:
             if len(w) > LONGEST_WORD:
                 del self.ids[w], self.text[w]
 
-    def join(self, words: list[bytes]) -> Coded:
-        """Whole words, all of them known, as one."""
-        return Coded(b"".join(map(self.ids.__getitem__, words)), b" ".join(filter(None, map(self.text.__getitem__, words))))
-
-
-def inner(chunk: bytes) -> tuple[int, int] | None:
-    """Where a chunk's first and last white space stand; its words between them are whole. None without white space."""
-    first = SPACE.search(chunk)
-    if first is None:
-        return None
-    last = len(chunk) - 1
-    while chunk[last] not in b"\t\n\v\f\r ":
-        last -= 1
-    return first.start(), last + 1
-
-
-def plan_text(chunks: list[bytes], keys: list[int], shared: dict[int, Coded]) -> list[int | list[bytes]]:
-    """A text as shared chunks' keys and lists of words to encode, with the joins between chunks repaired."""
-    out: list[int | list[bytes]] = []
-    seam = b""
-    for chunk, key in zip(chunks, keys):
-        bounds = inner(chunk) if key in shared else None
-        if bounds:
-            out += [WORD.findall(seam + chunk[:bounds[0]]), key]
-            seam = chunk[bounds[1]:]
-        else:
-            seam += chunk
-    out.append(WORD.findall(seam))
-    return out
+
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of neighbouring texts.
+
+    A full stop or comma between a letter and white space is a word of its own, as tokenizers part them.
+    """
+    inside = np.append(~SPACE[data], False)
+    before = np.append(False, inside[:-1])
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    if len(data) > 2:
+        first[1:-2] |= MARK[data[1:-1]] & LETTER[data[:-2]] & SPACE[data[2:]]
+    return np.flatnonzero(inside & (first | ~before)), np.flatnonzero(before & (first | ~inside))
+
+
+def encode_texts(codec: Codec, shared: dict[int, Coded], data: np.ndarray, offsets: np.ndarray) -> list[Coded]:
+    """Neighbouring texts, put together from shared chunks and from words around the chunks' joins."""
+    bounds, _, keys = cut(data, offsets)
+    whole = data.tobytes()
+    if codec.uncased and not any(c in whole for c in CASED):
+        data = LOWER[data]  # fewer words to learn
+    starts, ends = find_words(data, offsets)
+    # A shared chunk stands for its words between its first and last white space; these are whole.
+    code = np.full(len(starts), -1)
+    alone = np.ones(len(starts), bool)
+    spaces = np.flatnonzero(SPACE[data])
+    chunks = []
+    for k in [k for k, key in enumerate(keys.tolist()) if key in shared]:
+        a, b = np.searchsorted(spaces, bounds[k:k + 2])
+        if a < b:
+            i, j = np.searchsorted(starts, (spaces[a], spaces[b - 1]))
+            if i < j:
+                alone[i:j] = False
+                code[i] = len(chunks)
+                chunks.append(shared[int(keys[k])])
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts[alone]] += 1
+    edges[ends[alone]] -= 1
+    sizes = np.append(0, np.cumsum((ends - starts)[alone]))
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes) - 1, [
+        None, pa.py_buffer(sizes), pa.py_buffer(data[np.cumsum(edges[:-1], dtype=np.int8) > 0])]).dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    codec.learn(set(distinct))
+    code[alone] = words.indices.to_numpy() + len(chunks)
+    used = code >= 0
+    place = np.searchsorted(starts[used], offsets)
+    parts = []
+    for known, coded_chunks in ((codec.ids, [c.ids for c in chunks]), (codec.text, [c.text for c in chunks])):
+        units = pa.array(coded_chunks + [known[w] for w in distinct], pa.large_binary()).take(pa.array(code[used]))
+        _, at, joined = units.buffers()
+        at = np.frombuffer(at, np.int64)[place].tolist()
+        joined = memoryview(joined or b"")
+        parts.append([joined[a:b] for a, b in zip(at, at[1:])])
+    codec.forget(distinct)
+    return [Coded(bytes(ids), bytes(text)) for ids, text in zip(*parts)]
 
 
 _codecs: dict[tuple[str, str], Codec] = {}
@@ -144,7 +171,7 @@ def worker_codec(path: str, run: str) -> Codec:
     return _codecs[path, run]
 
 
-def shared_chunks(docs: DataFrame, path: str, most: int = SHARED) -> dict[int, Coded]:
+def shared_chunks(docs: DataFrame, path: str, run_id: str, most: int = SHARED) -> dict[int, Coded]:
     """Encode once the ``most`` chunks whose repeats hold the most bytes over all documents."""
     seen = "chunk long, size int"
 
@@ -175,16 +202,17 @@ def shared_chunks(docs: DataFrame, path: str, most: int = SHARED) -> dict[int, C
                 yield rows("chunk long, body binary", found)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(path)
+        codec = worker_codec(path, run_id)
         for batch in batches:
-            out = []
+            found = []
             for key, body in zip(*(c.to_pylist() for c in batch.columns)):
-                if bounds := inner(body):
-                    words = WORD.findall(body[bounds[0]:bounds[1]])
-                    codec.learn(set(words))
-                    coded = codec.join(words)
-                    out.append((key, coded.ids, coded.text))
-            yield rows("chunk long, ids binary, text binary", out)
+                spaces = np.flatnonzero(SPACE[np.frombuffer(body, np.uint8)])
+                if len(spaces):
+                    found.append((key, body[spaces[0]:spaces[-1]]))
+            data = np.frombuffer(b"".join([b for _, b in found]), np.uint8)
+            offsets = np.cumsum([0] + [len(b) for _, b in found])
+            coded = encode_texts(codec, {}, data, offsets)
+            yield rows("chunk long, ids binary, text binary", [(k, c.ids, c.text) for (k, _), c in zip(found, coded)])
 
     once = docs.select("text").mapInArrow(fetch, "chunk long, body binary").dropDuplicates(["chunk"])
     return {r.chunk: Coded(bytes(r.ids), bytes(r.text))
@@ -198,14 +226,14 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     tokens. Repeated rows are coded each.
     """
     context, run_id = docs.sparkSession.sparkContext, uuid.uuid4().hex
-    chunks = context.broadcast(shared_chunks(docs, path))
+    chunks = context.broadcast(shared_chunks(docs, path, run_id))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, shared = worker_codec(path, run_id), chunks.value
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_pylist()
-            for a, b in slices(offsets, 1 << 20):
+            for a, b in slices(offsets, 2 << 20):
                 yield rows(CODED, coded(codec, shared, ids[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
 
     return docs.select("doc_id", "text").mapInArrow(run, CODED)
@@ -213,19 +241,5 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
 
 def coded(codec: Codec, shared: dict[int, Coded], docs: list[int], data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
     """The rows of neighbouring texts."""
-    bounds, first, keys = cut(data, offsets)
-    whole, edges, keys = data.tobytes(), bounds.tolist(), keys.tolist()
-    if codec.uncased and not any(c in whole for c in CASED):
-        whole = whole.lower()  # fewer words to learn
-    plans = [plan_text([whole[edges[k]:edges[k + 1]] for k in range(a, b)], keys[a:b], shared)
-             for a, b in zip(first, first[1:])]
-    words = {w for p in plans for part in p if isinstance(part, list) for w in part}
-    codec.learn(words)
-    out = []
-    for doc, p in zip(docs, plans):
-        parts = [codec.join(part) if isinstance(part, list) else shared[part] for part in p]
-        ids = b"".join([x.ids for x in parts])
-        text = b" ".join([x.text for x in parts if x.ids])
-        out.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
-    codec.forget(words)
-    return out
+    return [(doc, len(c.ids) // 4, hashlib.sha256(c.ids).hexdigest(), hashlib.sha256(c.text[:-1]).hexdigest())
+            for doc, c in zip(docs, encode_texts(codec, shared, data, offsets))]

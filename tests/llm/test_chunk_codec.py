@@ -27,7 +27,7 @@ def test_same_as_the_library(spark, vocabulary):
     library = tokenizers.Tokenizer.from_file(vocabulary)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
-    assert cc.shared_chunks(docs, vocabulary)
+    assert cc.shared_chunks(docs, vocabulary, "test")
     got = {r.doc_id: tuple(r)[1:] for r in cc.encode_and_decode(docs.repartition(4), vocabulary).collect()}
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
