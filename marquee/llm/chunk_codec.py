@@ -35,7 +35,7 @@ WIDTH, BITS = 16, 10
 SHARED = 16_384
 LONGEST = 8192
 #: Words that a worker remembers from lately, once more from before that, and the longest one, in bytes.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 LONGEST_WORD = 64
 
 #: White space, letters, and the full stop and comma, by byte.
@@ -233,7 +233,7 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_pylist()
-            for a, b in slices(offsets, 2 << 20):
+            for a, b in slices(offsets, 1 << 20):
                 yield rows(CODED, coded(codec, shared, ids[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
 
     return docs.select("doc_id", "text").mapInArrow(run, CODED)

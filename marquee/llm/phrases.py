@@ -33,6 +33,8 @@ TOP = 2000
 #: Phrases in a container before it bursts, and in a task's trie before subtrees leave it.
 BURST = 32_768
 ROOM = 1_000_000
+#: Phrases that share a row on their way, and such rows in a batch, at most.
+ROW = 4096
 #: Bits of a word's id by which a container's phrases are dealt out when it bursts.
 DIGIT = 6
 #: Bits of the table that tells frequent phrases; Spark builds it in blocks of 32,768 bits.
@@ -47,7 +49,7 @@ KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-COUNTED = "lang string, phrase string, prefix int, n long"
+COUNTED = "lang string, prefix int, phrases string, counts string"
 
 
 class Node:
@@ -96,18 +98,22 @@ class Words:
 
     def __init__(self):
         self.ids: dict[str, dict[str, int]] = {}
-        self.langs: list[str] = []
+        self.names: list[str] = []
+        self.langs = np.empty(0, np.int64)
         self.texts: list[str] = []
         self.hashes = np.empty(0, np.uint64)
 
     def number(self, lang: str, words: pa.Array) -> np.ndarray:
         """The id of each word."""
-        coded, known = words.dictionary_encode(), self.ids.setdefault(lang, {})
+        if lang not in self.ids:
+            self.ids[lang] = {}
+            self.names.append(lang)
+        coded, known = words.dictionary_encode(), self.ids[lang]
         texts = coded.dictionary.to_pylist()
         new = [k for k, w in enumerate(texts) if w not in known]
         known.update(zip([texts[k] for k in new], range(len(self.texts), len(self.texts) + len(new))))
         self.texts += [texts[k] for k in new]
-        self.langs += [lang] * len(new)
+        self.langs = np.append(self.langs, np.full(len(new), self.names.index(lang)))
         data, offsets = utf8(coded.dictionary.take(pa.array(new, pa.int64())))
         seed = np.array([zlib.crc32(lang.encode()) + 1], np.uint64)
         self.hashes = np.concatenate([self.hashes, mix(Rolling(data).spans(offsets[:-1], offsets[1:]) ^ mix(seed))])
@@ -145,8 +151,8 @@ def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 class PhraseCounter:
     """Counts a task's phrases of some lengths; ``bits`` knows the frequent phrases of ``known`` words."""
 
-    def __init__(self, lengths: tuple[int, ...], known: int = 0, bits: np.ndarray | None = None):
-        self.known, self.bits, self.words = known, bits, Words()
+    def __init__(self, lengths: tuple[int, ...], known: int = 0, bits: np.ndarray | None = None, prefixes: int = 1024):
+        self.known, self.bits, self.prefixes, self.words = known, bits, prefixes, Words()
         self.tries = {length: Node() for length in lengths}
 
     def add(self, lang: str, data: np.ndarray, offsets: np.ndarray) -> None:
@@ -174,34 +180,42 @@ class PhraseCounter:
             room = 0
         trees = [(tree.size(), length, k) for length, trie in self.tries.items() for k, tree in enumerate(trie.branches or [trie])]
         left = sum(size for size, *_ in trees)
+        gone: dict[int, list[Node]] = {length: [] for length in self.tries}
         for size, length, k in sorted(trees, reverse=True):
             if left <= room:
                 break
             left -= size
             trie = self.tries[length]
-            yield from self._run(length, trie.branches[k] if trie.branches else trie)
+            gone[length].append(trie.branches[k] if trie.branches else trie)
             if trie.branches:
                 trie.branches[k] = Node(1)
             else:
                 self.tries[length] = Node()
+        for length, subtrees in gone.items():
+            yield from self._run(length, [t for tree in subtrees for t in tree.tables()])
         if not room:
             self.words = Words()
 
-    def _run(self, length: int, tree: Node) -> Iterator[pa.RecordBatch]:
-        """A subtree as rows of ``COUNTED``, sorted by phrase."""
-        ids = np.frombuffer(b"".join([p for t in tree.tables() for p in t]), np.uint32).reshape(-1, length)
-        counts = np.array([n for t in tree.tables() for n in t.values()], np.int64)
-        hashes = self.words.hashes[ids[:, 0]]
-        if length > 1:
-            hashes = pair_hash(hashes, self.words.hashes[ids[:, 1]])
-        prefix = (hashes & np.uint64(BITS - 1)).astype(np.int32)
-        words = self.words.texts
-        texts = pa.array([" ".join([words[w] for w in p]) for p in ids.tolist()], pa.large_string())
-        order = pc.sort_indices(texts)
-        for k in range(0, len(order), 100_000):
-            at = order.slice(k, 100_000)
-            own = at.to_numpy()
-            yield table(COUNTED, [self.words.langs[w] for w in ids[own, 0].tolist()], texts.take(at), prefix[own], counts[own])
+    def _run(self, length: int, tables: list[Counter[bytes]]) -> Iterator[pa.RecordBatch]:
+        """Phrases as rows of ``COUNTED``, sorted by language and prefix; those of one prefix share a row."""
+        ids = np.frombuffer(b"".join([p for t in tables for p in t]), np.uint32).reshape(-1, length)
+        counts = np.array([n for t in tables for n in t.values()], np.int64)
+        lang = self.words.langs[ids[:, 0]]
+        prefix = self.words.hashes[ids[:, 0]] if length == 1 else pair_hash(*self.words.hashes[ids[:, :2].T])
+        prefix = (prefix & np.uint64(self.prefixes - 1)).astype(np.int64)
+        order = np.argsort(lang * self.prefixes + prefix, kind="stable")
+        ids, counts, lang, prefix = ids[order], counts[order], lang[order], prefix[order]
+        new = np.append(True, (np.diff(prefix) != 0) | (np.diff(lang) != 0))
+        starts = np.union1d(np.flatnonzero(new), np.arange(0, len(ids), ROW)) if len(ids) else np.empty(0, np.int64)
+        for k in range(0, len(starts), ROW):
+            at = starts[k:k + ROW + 1]
+            at = at if len(at) > ROW else np.append(at, len(ids))
+            first, words = int(at[0]), self.words.texts
+            texts = [" ".join([words[w] for w in p]) for p in ids[first:at[-1]].tolist()]
+            times = [str(n) for n in counts[first:at[-1]].tolist()]
+            spans = list(zip((at[:-1] - first).tolist(), (at[1:] - first).tolist()))
+            yield table(COUNTED, [self.words.names[x] for x in lang[at[:-1]].tolist()], prefix[at[:-1]],
+                        ["\n".join(texts[a:b]) for a, b in spans], ["\n".join(times[a:b]) for a, b in spans])
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -210,15 +224,17 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, frequent: DataFrame | None = None) -> DataFrame:
-    """``(prefix, lang, phrase, n)`` of all phrases of some lengths whose parts of ``known`` words are in ``frequent``.
+    """``(lang, phrase, n)`` of all phrases of some lengths whose parts of ``known`` words are in ``frequent``.
 
-    ``prefix`` is a hash of the first two words at most, by which the tasks' runs are dealt out and merged. It is
-    also the phrase's place in the table of bits.
+    The tasks' runs are dealt out and merged by ``prefix``, a hash of a phrase's first two words. Its range
+    grows with the number of shuffle partitions.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(None if frequent is None else bit_table(frequent))
+    spark = docs.sparkSession
+    bits = spark.sparkContext.broadcast(None if frequent is None else bit_table(frequent))
+    prefixes = 1 << (16 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(lengths, known, bits.value)
+        counter = PhraseCounter(lengths, known, bits.value, prefixes)
         for batch in batches:
             langs = batch.column(0).fill_null(NO_LANG)
             for lang in langs.unique().to_pylist():
@@ -229,15 +245,28 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, fre
                         yield from counter.leave(ROOM // 2)
         yield from counter.leave()
 
-    return (docs.select("lang", "text").mapInArrow(run, COUNTED).repartition("prefix")
-            .groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")))
+    runs = docs.select("lang", "text").mapInArrow(run, COUNTED).repartition("prefix")
+    pairs = F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.split("counts", "\n").alias("n"))
+    return (runs.select("prefix", "lang", F.inline(pairs)).groupBy("prefix", "lang", "phrase")
+            .agg(F.sum(F.col("n").cast("long")).alias("n")).drop("prefix"))
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
-    """A table of ``BITS`` bits that are set at the phrases' prefixes; its size doesn't depend on their number."""
-    place = F.col("prefix").cast("long") + 1
-    blocks = (phrases.groupBy(F.bitmap_bucket_number(place).alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    """A table of ``BITS`` bits, one set by each phrase of one or two words; its size doesn't depend on their number."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column(0)
+            for lang in langs.unique().to_pylist():
+                split = pc.split_pattern(batch.column(1).filter(pc.equal(langs, lang)).cast(pa.large_string()), " ")
+                words = Words()
+                ids = words.number(lang, split.flatten())
+                hashes = words.hashes[ids]
+                length = len(hashes) // max(1, len(split))
+                own = hashes if length == 1 else pair_hash(hashes[::2], hashes[1::2])
+                yield table("place long", (own & np.uint64(BITS - 1)).astype(np.int64) + 1)
+
+    blocks = (phrases.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
     bits = np.zeros((BITS >> 15, 4096), np.uint8)
     for r in blocks.collect():
         bits[r.block - 1] = np.frombuffer(r.bits, np.uint8)

@@ -60,6 +60,7 @@ def test_same_as_counting_every_phrase(spark):
 
 def test_small_containers_burst_and_leave_as_sorted_runs(monkeypatch):
     monkeypatch.setattr(ph, "BURST", 8)
+    monkeypatch.setattr(ph, "ROW", 5)
     rows = made_rows(300)
     want = Counter()
     for lang, text in rows:
@@ -67,16 +68,21 @@ def test_small_containers_burst_and_leave_as_sorted_runs(monkeypatch):
             words = [w for w in re.split("[ \t]+", piece) if w]
             want.update((lang or "und", " ".join(words[i:i + k])) for k in (1, 2, 3) for i in range(len(words) - k + 1))
     got = Counter()
-    counter = ph.PhraseCounter((1, 2, 3))
+
+    def count(row):
+        for phrase, n in zip(row["phrases"].split("\n"), row["counts"].split("\n"), strict=True):
+            got[row["lang"], phrase] += int(n)
+
+    counter = ph.PhraseCounter((1, 2, 3), prefixes=16)
     for k, (lang, text) in enumerate(rows):
         data = np.frombuffer((text or "").encode(), np.uint8)
         counter.add(lang or "und", data, np.array([0, len(data)]))
         for run in counter.leave(40) if k % 50 == 49 else ():
             for r in run.to_pylist():
-                got[r["lang"], r["phrase"]] += r["n"]
+                count(r)
     for run in counter.leave():
         for r in run.to_pylist():
-            got[r["lang"], r["phrase"]] += r["n"]
+            count(r)
     assert got == want
 
 
