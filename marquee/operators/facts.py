@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions import keys as K
+from marquee.operators import records as R
 
 JOIN_KEYS = ["id_event", "date_event_pull"]
 
@@ -35,6 +37,7 @@ SILVER_JOIN_COLUMNS = [
     "min_price", "max_price", "price_currency", "team1_name", "team2_name",
 ]
 
+
 def event_fact(joined: DataFrame, as_of: datetime) -> DataFrame:
     """Project the joined silver rows to the fact: seven recomputed keys, dates and measures."""
     return joined.select(
@@ -57,3 +60,9 @@ def event_fact(joined: DataFrame, as_of: datetime) -> DataFrame:
         "ticket_limit",
     )
 
+
+def fact_schema(spark: SparkSession) -> StructType:
+    """Columns of the fact. A stored fact without a single row has no file that would tell them."""
+    wide = R.wide_silver(spark.createDataFrame([], "source_file string, loaded_at timestamp_ntz, rec variant"))
+    parts = [R.silver_from_wide(wide, s) for s in ("ticket_sales", "event_information", "artist_performer_details", "venue_details")]
+    return event_fact(join_silver(*parts), datetime(1970, 1, 1)).schema

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import records as R
 from marquee.operators import snapshots as S
-from marquee.session import checkpoint_root
+from marquee.session import stored_once
 from marquee.sources.tables import read_input
 
 
@@ -28,12 +28,11 @@ def snapshots(spark: SparkSession, root: str, columns: list[str] | None = None)
 def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four silver tables over landing lines, parsed once.
 
-    The typed records are checkpointed to the shared checkpoint folder, so
-    queries that join or combine several silver tables read typed columns
-    instead of parsing every landing line once per table.
+    The typed records are stored once in the shared work folder, so queries that join
+    or combine several silver tables read the columns they need instead of parsing
+    every landing line once per table.
     """
-    checkpoint_root(spark)
-    wide = R.wide_silver(line_records(spark, root)).checkpoint()
+    wide = stored_once(R.wide_silver(line_records(spark, root)), "silver-records")
     return {section: R.silver_from_wide(wide, section) for section in R.SECTIONS}
 
 

@@ -9,7 +9,7 @@ from marquee.operators import caps as CP
 from marquee.operators import crawl_audit as CA
 from marquee.operators import extract as X
 from marquee.plans import DEFAULT_AS_OF, jobs
-from marquee.session import checkpoint_root, run_folder
+from marquee.session import checkpoint_root, run_folder, stored_once
 from marquee.sources import feed
 from marquee.sources.landing_files import load_raw, read_landing, write_landing
 from marquee.sources.tables import read_input
@@ -150,10 +150,18 @@ def crawl_requests(spark: SparkSession, root: str) -> DataFrame:
 
     The API is replayed from the stored responses. The kept events are written as landing records.
     """
-    _land(spark, root, f"{run_folder(spark, 'crawl-requests')}/landing")
-    runs = read_input(spark, root, "crawl_runs")
-    pages = _pages(spark, root).select("crawl_id", "pull_date", "page_no", "start_param", "n_events")
-    return CP.request_log(pages.join(feed.crawl_limits(runs), "crawl_id"))
+    feed_pages, runs = _feed(spark, root)
+    pages = stored_once(feed.usable_pages(feed_pages, runs), "usable-pages")
+    limits = feed.crawl_limits(runs)
+    dates = pages.select("crawl_id", "pull_date", "start_param").distinct()
+    places = pages.select("crawl_id", "pull_date", "start_param", "page_no", "n_events")
+    requested = feed.crawl_pages(dates, limits, feed.stored_pages(places)).drop("wave")
+    log = CP.request_log(requested.join(limits, "crawl_id")).checkpoint()
+    kept = log.where("n_kept > 0").select("crawl_id", "pull_date", "page_no", F.col("n_kept").alias("keep"))
+    events = X.page_events(pages.join(kept, ["crawl_id", "pull_date", "page_no"]).drop("n_events"))
+    write_landing(events.where(F.col("pos") < F.col("keep")).select(*X.landing_record()),
+                  f"{run_folder(spark, 'crawl-requests')}/landing")
+    return log
 
 
 def crawl_to_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,7 @@ Layout below the warehouse folder, all Parquet:
 
 * ``silver_batches/<table>/batch=<name>/version=<n>/pull_date=<day>``: silver rows as
   they were loaded. Loading a batch again adds a version, and the newest one counts.
-* ``gold/fact_by_date/version=<n>/pull_date=<day>``: fact rows of the dates of one run.
-* ``gold/fact_dates/version=<n>``: the dates that the run built. It is written last and
-  makes the run visible: a date's rows are those of the newest run that lists it.
+* ``gold/fact_by_date``: the fact by pull date, where a run replaces the dates it built.
 
 Nothing is overwritten, so a run that stops halfway changes nothing for readers and
 can be started again.
@@ -23,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from marquee.operators import facts as FX
 from marquee.operators import records as R
-from marquee.session import checkpoint_root
-from marquee.sources.tables import complete_versions, table_path, write_table
+from marquee.session import checkpoint_root, stored_once
+from marquee.sources.tables import complete_versions, read_dates, replace_dates, table_path, write_table
 
-FACT, DATES = "fact_by_date", "fact_dates"
+FACT = "fact_by_date"
 
 
 def _batches(spark: SparkSession, warehouse: str, section: str, schema: StructType) -> DataFrame:
@@ -44,7 +42,7 @@ def add_to_fact(lines: DataFrame, warehouse: str, batch: str, as_of: datetime) -
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    wide = R.wide_silver(R.line_records(lines)).checkpoint()
+    wide = stored_once(R.wide_silver(R.line_records(lines)), "silver-records")
     new = {s: R.silver_from_wide(wide, s).withColumn("pull_date", F.to_date("date_event_pull")) for s in R.SECTIONS}
     for section, rows in new.items():
         write_table(rows.hint("rebalance", F.col("pull_date")), warehouse, "silver_batches", f"{section}/batch={batch}", ["pull_date"])
@@ -55,27 +53,13 @@ def add_to_fact(lines: DataFrame, warehouse: str, batch: str, as_of: datetime) -
               for s, rows in new.items()}
     fact = FX.event_fact(FX.join_silver(silver["ticket_sales"], silver["event_information"],
                                         silver["artist_performer_details"], silver["venue_details"]), as_of)
-    dated = fact.withColumn("pull_date", F.to_date("dim_date_event_pull")).hint("rebalance", F.col("pull_date"))
-    version = write_table(dated, warehouse, "gold", FACT, ["pull_date"]).rpartition("=")[2]
-    write_table(touched.withColumn("fact_version", F.lit(int(version))), warehouse, "gold", DATES)
+    replace_dates(fact.withColumn("pull_date", F.to_date("dim_date_event_pull")), touched, table_path(warehouse, "gold", FACT))
     return touched
 
 
 def stored_fact(spark: SparkSession, warehouse: str) -> DataFrame:
     """The fact as all runs so far left it, with its ``pull_date``."""
-    runs = complete_versions(spark, table_path(warehouse, "gold", DATES))
-    if not runs:
+    fact = read_dates(spark, table_path(warehouse, "gold", FACT), FX.fact_schema(spark))
+    if fact is None:
         raise FileNotFoundError(f"no fact in {warehouse}")
-    newest = (spark.read.schema("pull_date date, fact_version long").parquet(*runs)
-              .groupBy("pull_date").agg(F.max("fact_version").alias("version")))
-    path = table_path(warehouse, "gold", FACT)
-    rows = spark.read.option("basePath", path).schema(_fact_schema(spark)).parquet(*complete_versions(spark, path))
-    return rows.join(F.broadcast(newest), ["pull_date", "version"], "left_semi").drop("version")
-
-
-def _fact_schema(spark: SparkSession) -> StructType:
-    """Columns of the stored fact; runs without a single row leave no file that would tell them."""
-    wide = R.wide_silver(spark.createDataFrame([], "source_file string, loaded_at timestamp_ntz, rec variant"))
-    parts = [R.silver_from_wide(wide, s) for s in ("ticket_sales", "event_information", "artist_performer_details", "venue_details")]
-    fact = FX.event_fact(FX.join_silver(*parts), datetime(1970, 1, 1))
-    return StructType(fact.schema.fields).add("version", "long").add("pull_date", "date")
+    return fact

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marquee.functions import json as J
 from marquee.operators import calendar as C
@@ -20,13 +21,15 @@ from marquee.operators import dimensions as D
 from marquee.operators import facts as FX
 from marquee.operators import quality as Q
 from marquee.operators import records as R
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, stored_once
 from marquee.sources import schemas
 from marquee.sources.tables import (
-    UNSHREDDED, append_table, read_or_empty, read_table, session_conf, try_read, try_read_table, write_table,
+    UNSHREDDED, append_table, read_bucketed, read_dates, read_or_empty, read_table, replace_dates, session_conf,
+    table_path, try_read_table, write_table, write_version,
 )
 
 BRONZE_TABLE = "landing"
+FACT = "fact_event_details"
 SILVER_TABLES = ["event_information", "venue_details", "ticket_sales", "artist_performer_details"]
 GOLD_TABLES = ["dim_currency", "dim_event_type", "dim_event_status", "dim_event_genre", "dim_venue",
                "dim_performer", "dim_date", "fact_event_details"]
@@ -36,14 +39,14 @@ GOLD_TABLES = ["dim_currency", "dim_event_type", "dim_event_status", "dim_event_
 WRITE_CONCURRENCY = 4
 
 
-def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str, *also) -> None:
+def write_tables(tables: dict[str, DataFrame], warehouse: str, layer: str, *also, write=write_table) -> None:
     """Full-refresh several independent tables of one layer, a few Spark jobs at a time.
 
     ``also`` holds further independent steps (callables) run in the same pool.
     The first failure is raised after the running writes finish.
     """
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
-        futures = [pool.submit(write_table, df, warehouse, layer, name) for name, df in tables.items()]
+        futures = [pool.submit(write, df, warehouse, layer, name) for name, df in tables.items()]
         futures += [pool.submit(step) for step in also]
         for f in futures:
             f.result()
@@ -80,8 +83,8 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
     """Append the bronze values of files not yet in bronze; files already loaded are skipped.
 
     The stored table is its own record of loaded files (its ``filename``
-    column), so a crash between steps cannot make a file look loaded when it is
-    not. Rerunning with no new files appends nothing.
+    column), and a load becomes visible as a whole, so one that stops halfway cannot
+    make a file look loaded when it is not. Rerunning with no new files adds no rows.
     """
     incoming = R.bronze(lines, arrays)
     spark = incoming.sparkSession
@@ -96,16 +99,21 @@ def load_new_files(lines: DataFrame | None, arrays: DataFrame | None, warehouse:
 
 # ------------------------------------------------------------------ silver
 
+def write_silver(df: DataFrame, warehouse: str, layer: str, name: str) -> None:
+    """Store a silver table in buckets of the keys it is joined on."""
+    write_version(df, table_path(warehouse, layer, name), bucket_by=FX.JOIN_KEYS,
+                  buckets=int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     """Flatten bronze once and fully refresh the four silver tables.
 
-    The typed records are checkpointed for the four writes, so bronze is parsed
+    The typed records are stored once for the four writes, so bronze is parsed
     and cast once. A value that does not convert fails the job before any
     silver table is replaced by data of this run.
     """
-    checkpoint_root(spark)
-    wide = R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE))).checkpoint()
-    write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver")
+    wide = stored_once(R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE))), "silver")
+    write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver", write=write_silver)
     return silver_report(spark, warehouse)
 
 
@@ -147,7 +155,7 @@ def load_performers(spark: SparkSession, warehouse: str, performers: DataFrame,
 def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
                  performer_seed: DataFrame | None = None) -> DataFrame:
     """Build the dimensions, the calendar and the fact from stored silver."""
-    silver = {n: read_table(spark, warehouse, "silver", n) for n in SILVER_TABLES}
+    silver = {n: read_bucketed(spark, warehouse, "silver", n, FX.JOIN_KEYS) for n in SILVER_TABLES}
     events, venues = silver["event_information"], silver["venue_details"]
     tickets, performers = silver["ticket_sales"], silver["artist_performer_details"]
     tables = {
@@ -157,16 +165,28 @@ def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
         "dim_event_genre": D.dim_event_genre(events, as_of),
         "dim_venue": D.dim_venue(venues, as_of),
         "dim_date": C.dim_date(spark),
-        "fact_event_details": FX.event_fact(FX.join_silver(tickets, events, performers, venues), as_of),
     }
-    write_tables(tables, warehouse, "gold",
+    fact = FX.event_fact(FX.join_silver(tickets, events, performers, venues), as_of)
+    write_tables(tables, warehouse, "gold", lambda: write_fact(fact, warehouse),
                  lambda: load_performers(spark, warehouse, performers, as_of, performer_seed))
     return gold_report(spark, warehouse)
 
 
+def write_fact(fact: DataFrame, warehouse: str) -> None:
+    """Store the fact by pull date, so that reading some days reads their folders only."""
+    dated = fact.withColumn("pull_date", F.to_date("dim_date_event_pull")).hint("rebalance", F.col("pull_date"))
+    write_table(dated, warehouse, "gold", FACT, ["pull_date"])
+
+
+def stored_fact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The fact as the last refresh stored it; filters on its ``pull_date`` choose the folders that are read."""
+    schema = StructType([*FX.fact_schema(spark), StructField("pull_date", DateType())])
+    return read_table(spark, warehouse, "gold", FACT, schema)
+
+
 def gold_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows in each stored gold table."""
-    parts = [read_table(spark, warehouse, "gold", n).agg(
+    parts = [(stored_fact(spark, warehouse) if n == FACT else read_table(spark, warehouse, "gold", n)).agg(
         F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n in GOLD_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -200,7 +220,7 @@ def refresh_all(bronze: DataFrame, warehouse: str, as_of: datetime, performer_se
     refresh_silver(spark, warehouse)
     refresh_gold(spark, warehouse, as_of, performer_seed)
     audit_silver(spark, warehouse)
-    return read_table(spark, warehouse, "gold", "fact_event_details")
+    return stored_fact(spark, warehouse).drop("pull_date")
 
 
 # ------------------------------------------------------------------ quarantine
@@ -242,29 +262,26 @@ def _current_rows(lines: DataFrame) -> DataFrame:
 
 
 def merge_current(lines: DataFrame, path: str) -> DataFrame:
-    """Upsert a batch of landing lines into the current-snapshot table at ``path``.
+    """Upsert a batch of landing lines into the current-snapshot table at ``path``; returns the stored table.
 
-    The table is partitioned by pull date. Only partitions the batch touches are
-    read, merged (the row with the greater ``(loaded_at, source_file, line_no)``
-    wins per key) and rewritten with dynamic partition overwrite; the merged rows
-    are checkpointed first, so the write never reads the files it replaces.
+    Only the pull dates that the batch touches are read, merged (the row with the greater
+    ``(loaded_at, source_file, line_no)`` wins per key) and replaced. The merged dates become
+    visible together when all are written, so a merge that stops halfway loses nothing.
     Merging the same batch twice changes nothing.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
     batch = _current_rows(lines).checkpoint()
-    stored = try_read(spark, path)
+    stored = read_dates(spark, path, batch.schema)
+    touched = batch.select("pull_date").distinct()
     merged = batch
     if stored is not None:
-        touched = batch.select("pull_date").distinct()
         merged = stored.select(*batch.columns).join(touched, "pull_date", "left_semi").unionByName(batch)
     order = ["loaded_at", "source_file", "line_no"]
     payload = [c for c in CURRENT_COLUMNS if c not in order]
     best = (merged.groupBy("key_id", "key_pull")
             .agg(F.max(F.struct(*order, "pull_date", *payload)).alias("s"))
             .select("key_id", "key_pull", "s.*")
-            .select("key_id", "key_pull", "pull_date", *CURRENT_COLUMNS)).checkpoint()
-    # Rows of one date come together first, so a date gets one file, or several even ones if it is large.
-    (best.hint("rebalance", F.col("pull_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pull_date").parquet(path))
-    return spark.read.parquet(path)
+            .select("key_id", "key_pull", "pull_date", *CURRENT_COLUMNS))
+    replace_dates(best, touched, path)
+    return read_dates(spark, path, batch.schema)

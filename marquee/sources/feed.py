@@ -10,11 +10,15 @@ dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import json as J
-from marquee.session import checkpoint_root
+from marquee.operators.caps import events_before
+from marquee.session import checkpoint_root, run_folder
 
 MAX_RESUME_DEPTH_ROUNDS = 64
 # Rounds between checkpoints of the crawl-chain table; each round adds one join
@@ -109,11 +113,12 @@ def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | Non
                 per_date_limit: int | None = None) -> DataFrame:
     """Read every page of every requested pull date from the listing API.
 
-    ``dates`` holds ``(crawl_id, start_param)``; ``fetch(start_param, page_no)``
+    ``dates`` holds ``(crawl_id, start_param)`` and, if dates have limits of their own,
+    ``most``; ``fetch(start_param, page_no)``
     returns ``(http_status, body)`` and is supplied by the caller (an HTTP client
     with its key and market parameters, or a replay of stored responses). Dates
     are spread over tasks; within a date, pages are read in order until the
-    announced page count, or until they list ``per_date_limit`` events, and a failed
+    announced page count, or until they list ``most`` or ``per_date_limit`` events, and a failed
     fetch is retried up to ``retries`` times before the task fails. A task holds the
     pages of one date at a time. Every attempt, failed ones included, is a row in the
     same layout as ``feed_pages``, so the result feeds :func:`usable_pages`.
@@ -129,9 +134,9 @@ def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | Non
 
     def read_dates(batches):
         for pdf in batches:
-            for crawl_id, start_param in zip(pdf["crawl_id"], pdf["start_param"]):
+            for crawl_id, start_param, most in zip(pdf["crawl_id"], pdf["start_param"], pdf["most"]):
                 out, page, total, listed = [], 0, 1, 0
-                while page < total and (per_date_limit is None or listed < per_date_limit):
+                while page < total and listed < most:
                     for attempt in range(retries + 1):
                         status, body = fetch(start_param, page)
                         out.append((crawl_id, start_param, page, attempt, status, _dt.now(_tz.utc).replace(tzinfo=None), body))
@@ -146,9 +151,68 @@ def fetch_pages(dates: DataFrame, fetch, retries: int = 3, partitions: int | Non
                 yield pd.DataFrame(out, columns=["crawl_id", "start_param", "page_no", "attempt", "http_status",
                                                  "fetched_at", "body"])
 
-    spread_dates = dates.select("crawl_id", "start_param").repartition(
+    most = F.col("most") if "most" in dates.columns else F.lit(per_date_limit)
+    spread_dates = dates.select("crawl_id", "start_param", F.coalesce(most.cast("long"), F.lit(2 ** 62)).alias("most")).repartition(
         partitions or dates.sparkSession.sparkContext.defaultParallelism)
     fetched = spread_dates.mapInPandas(read_dates, FETCHED_SCHEMA)
     return fetched.select(
         F.xxhash64("crawl_id", "start_param", "page_no", "attempt").alias("fetch_id"),
         "crawl_id", "start_param", "page_no", "http_status", "fetched_at", "body")
+
+
+def crawl_pages(dates: DataFrame, limits: DataFrame, source: Callable[[DataFrame], DataFrame], in_flight: int = 0) -> DataFrame:
+    """Request the pages of each crawl's pull dates, newest first, until its limits are reached.
+
+    ``dates`` holds ``(crawl_id, pull_date, start_param)`` and ``limits``
+    ``(crawl_id, per_date_limit, max_records)``. ``source(requests)`` answers requests
+    ``(crawl_id, pull_date, start_param, most)``: it asks for a date's pages in order until they
+    list ``most`` events, and returns them with ``crawl_id``, ``start_param``, ``page_no`` and
+    ``n_events``. :func:`live_pages` makes one of an API client.
+
+    A crawl goes on in waves, each a Spark job over many dates. A wave takes as many dates as the
+    rest of the budget can hold if each lists its limit in full, so no page is requested that the
+    budget rules out. ``in_flight`` more dates a wave save time where dates list few events; their
+    pages may be requested in vain.
+    """
+    spark = dates.sparkSession
+    folder = run_folder(spark, "crawl")
+    newest_first = Window.partitionBy("crawl_id").orderBy(F.desc("pull_date"), "start_param")
+    queue = dates.select("crawl_id", "pull_date", "start_param", (F.row_number().over(newest_first) - 1).alias("place"))
+    queue = queue.join(limits, "crawl_id").checkpoint()
+    state = limits.select("crawl_id", F.lit(0).alias("next"), F.lit(0).cast("long").alias("kept"))
+    left = F.col("max_records") - F.col("kept")
+    for wave in count():
+        take = F.greatest(F.floor(left / F.col("per_date_limit")), F.lit(1)) + in_flight
+        requests = (queue.join(state, "crawl_id")
+                    .where((left > 0) & (F.col("per_date_limit") > 0) & F.col("place").between(F.col("next"), F.col("next") + take - 1))
+                    .select("crawl_id", "pull_date", "start_param", F.least("per_date_limit", left).alias("most"), "place").checkpoint())
+        if requests.isEmpty():
+            break
+        source(requests.drop("place")).write.parquet(f"{folder}/wave={wave}")
+        listed = (spark.read.parquet(f"{folder}/wave={wave}").groupBy("crawl_id", "start_param").agg(F.sum("n_events").alias("n")))
+        done = (requests.join(listed, ["crawl_id", "start_param"], "left").groupBy("crawl_id")
+                .agg((F.max("place") + 1).alias("reached"), F.sum(F.least(F.coalesce("n", F.lit(0)), "most")).alias("more")))
+        state = state.join(done, "crawl_id", "left").select(
+            "crawl_id", F.coalesce("reached", "next").alias("next"), (F.col("kept") + F.coalesce("more", F.lit(0))).alias("kept")).checkpoint()
+    return spark.read.parquet(folder) if wave else source(requests.drop("place")).withColumn("wave", F.lit(0))
+
+
+def live_pages(fetch, retries: int = 3) -> Callable[[DataFrame], DataFrame]:
+    """A source for :func:`crawl_pages` that reads the listing API through ``fetch``; see :func:`fetch_pages`."""
+    def source(requests: DataFrame) -> DataFrame:
+        fetched = fetch_pages(requests, fetch, retries)
+        events = F.coalesce(F.array_size(J.array_at(F.try_parse_json("body"), "$._embedded.events")), F.lit(0))
+        return fetched.withColumn("n_events", F.when(F.col("http_status") == 200, events).otherwise(0))
+
+    return source
+
+
+def stored_pages(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A source for :func:`crawl_pages` that replays usable pages: each date's in order until they list enough."""
+    def source(requests: DataFrame) -> DataFrame:
+        asked = pages.join(requests.select("crawl_id", "start_param", "most"), ["crawl_id", "start_param"])
+        before = events_before(asked, ["crawl_id", "pull_date"], [F.col("_blk")], [F.col("page_no"), F.col("start_param")],
+                               "n_events", "listed")
+        return before.where(F.col("listed") < F.col("most")).drop("listed", "most")
+
+    return source

@@ -33,13 +33,13 @@ def load_raw(spark: SparkSession, path: str, layout: str, loaded_at: datetime) -
     """Raw landing files as bronze rows ``(raw_data variant, filename, loaded_at)``.
 
     ``layout`` is ``lines`` (one value per line; splittable) or ``array`` (one
-    value per file; parsed by one task per file). Gzip files are read
-    transparently. A missing path or malformed JSON fails the read.
+    value per file; parsed by one task per file). ``filename`` is the whole path, so
+    files of one name in several folders stay apart. Gzip files are read transparently. A missing path or malformed JSON fails the read.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
     reader = (spark.read.option("singleVariantColumn", "raw_data").option("mode", "FAILFAST")
               .option("multiLine", "true" if layout == "array" else "false"))
     df = reader.json(path)
-    return df.select("raw_data", F.col("_metadata.file_name").alias("filename"),
+    return df.select("raw_data", F.col("_metadata.file_path").alias("filename"),
                      ntz_literal(loaded_at).alias("loaded_at"))

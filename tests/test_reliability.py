@@ -72,7 +72,7 @@ def test_merge_writes_one_file_per_date(spark, scratch):
     path = os.path.join(scratch, "current")
     rows = [record(f"E{i}", f"2024-11-{1 + i % 4:02d}", "Show", "Music", "2024-12-01", "onsale", "Rock", "Indie") for i in range(200)]
     jobs.merge_current(lines_df(spark, rows).repartition(16), path)
-    assert len(glob(f"{path}/pull_date=*/*.parquet")) == 4
+    assert len(glob(f"{path}/rows/version=*/pull_date=*/*.parquet")) == 4
 
 
 def test_fact_parses_landing_lines_once(spark, data_dir):
