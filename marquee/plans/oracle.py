@@ -178,9 +178,17 @@ _FACT_SELECT = """SELECT sha1(lower(price_currency)) AS dim_currency,
        coalesce(venue_capacity, 0) AS venue_capacity, event_name, min_price, max_price, ticket_limit
 FROM j"""
 
-FACT_EVENT_DETAILS_SQL = f"""WITH {_JOINED}
+
+
+def fact_sql(source: str = "landing_lines") -> str:
+    """The event fact over the landing lines in ``source``."""
+    return f"""WITH {_landing_fields(source)},
+{_JOINED_BODY}
 {_FACT_SELECT}"""
 
+
+FACT_EVENT_DETAILS_SQL = fact_sql()
+
 LATE_ARRIVALS_SQL = f"""WITH {_LANDING_FIELDS}
 SELECT CAST(ev_pull AS DATE) AS pull_date, count(*) AS n_rows,
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ev_pull) > 48 * 3600000000) AS n_late,

@@ -67,25 +67,28 @@ def _new_folder(path: str, kind: str) -> str:
     return f"{path}/{kind}={time.time_ns()}"
 
 
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  bucket_by: list[str] | None = None, buckets: int | None = None) -> str:
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, bucket_by: list[str] | None = None,
+                  buckets: int | None = None, name: str | None = None, file_format: str = "parquet", **options: str) -> str:
     """Write ``df`` as the newest version of the table at ``path``; returns the version's folder.
 
+    Versions may have a ``name``, such as a day, and are then ordered by it. Writing a name again
+    adds an attempt, and the newest complete one counts.
+
     With ``bucket_by``, rows are dealt out to ``buckets`` files by these columns and sorted
     within them, so that tables stored alike join without a shuffle (:func:`read_bucketed`).
     """
-    folder = _new_folder(path, "version")
+    folder = _new_folder(path, "version") if name is None else f"{path}/version={name}.{time.time_ns()}"
     if bucket_by:
         folder += f".buckets={buckets}"
-        name = f"written_{uuid.uuid4().hex}"  # Spark buckets tables of its catalog only
+        table = f"written_{uuid.uuid4().hex}"  # Spark buckets tables of its catalog only
         (df.repartition(buckets, *bucket_by).write.format("parquet").bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-         .option("path", folder).saveAsTable(name))
-        df.sparkSession.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
+         .option("path", folder).saveAsTable(table))
+        df.sparkSession.sql(f"DROP TABLE {table}")  # forgets the name; the files stay
     else:
-        writer = df.write
+        writer = df.write.format(file_format).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        writer.save(folder)
     _written.add(_qualified(df.sparkSession, folder)[1])
     return folder
 
@@ -108,6 +111,11 @@ def write_table(df: DataFrame, warehouse: str, layer: str, name: str,
     return write_version(df, table_path(warehouse, layer, name), partition_by)
 
 
+def named_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each complete version by its name, oldest first; of several attempts the newest."""
+    return {f.rpartition("/version=")[2].partition(".")[0]: f for f in complete_versions(spark, path)}
+
+
 def expire_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
     """Remove all but the newest ``keep`` complete versions of the table at ``path``, as far as this process wrote them.
 
@@ -116,8 +124,10 @@ def expire_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
     """
     if keep < 1:
         raise ValueError("the current version can't expire")
-    left = []
-    for folder in complete_versions(spark, path)[:-keep]:
+    left, kept = [], list(named_versions(spark, path).values())[-keep:]
+    for folder in complete_versions(spark, path):
+        if folder in kept:
+            continue
         if folder in _written:
             _qualified(spark, folder)[0].delete(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
             _written.discard(folder)

@@ -6,9 +6,10 @@ import os
 import duckdb
 import pytest
 
-from marquee.plans import analytics, crawl, loads, oracle, shows, warehouse
+from marquee.plans import analytics, crawl, history, loads, oracle, shows, warehouse
 
 CASES = {
+    "fact_versions": (history.fact_versions, history.FACT_VERSIONS_SQL),
     "silver_events": (warehouse.silver_events, oracle.SILVER_EVENTS_SQL),
     "silver_venues": (warehouse.silver_venues, oracle.SILVER_VENUES_SQL),
     "silver_tickets": (warehouse.silver_tickets, oracle.SILVER_TICKETS_SQL),
