@@ -18,7 +18,6 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ WIDTH, BITS = 16, 10
 SHARED = 16_384
 LONGEST = 8192
 #: Words that a worker remembers from lately, once more from before that, and the longest one, in bytes.
-CACHE_WORDS = 150_000
+CACHE_WORDS = 300_000
 LONGEST_WORD = 64
 
 #: White space, letters, and the full stop and comma, by byte.
@@ -48,14 +47,6 @@ CASED = (b"<|", b"\xcc", b"\xcd")
 CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-@dataclass(frozen=True)
-class Coded:
-    """The ids of some text, as little-endian unsigned 32-bit integers, and their tokens in UTF-8, a space after each word."""
-
-    ids: bytes
-    text: bytes
-
-
 def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Chunks of neighbouring texts: bounds of all chunks, the first chunk of each text and the chunks' hashes."""
     rolling = Rolling(data)
@@ -79,29 +70,30 @@ class Codec:
             raise ValueError("this tokenizer doesn't split texts at white space and drop it")
         self.uncased = ids("The End") == ids("the end")
         self.ids: dict[bytes, bytes] = {}
-        self.text: dict[bytes, bytes] = {}
-        self.before: tuple[dict[bytes, bytes], dict[bytes, bytes]] = {}, {}
+        self.before: dict[bytes, bytes] = {}
+        tokens = (self.tokenizer.id_to_token(k) for k in range(max(self.tokenizer.get_vocab().values()) + 1))
+        #: Without a decoder, decoding joins the tokens by spaces.
+        self.tokens = pa.array([b"" if t is None else t.encode() + b" " for t in tokens], pa.large_binary())
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode and decode the words that aren't known yet."""
+        """Encode the words that aren't known yet."""
         if len(self.ids) > CACHE_WORDS:
-            self.before, self.ids, self.text = (self.ids, self.text), {}, {}
-        ids, text = self.before
+            self.before, self.ids = self.ids, {}
         new = []
         for w in words.difference(self.ids):  # looks up these words, not the whole cache
-            if w in ids:
-                self.ids[w], self.text[w] = ids[w], text[w]
+            if w in self.before:
+                self.ids[w] = self.before[w]
             else:
                 new.append(w)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
-        self.ids.update(zip(new, (struct.pack(f"<{len(i)}I", *i) for i in found)))
-        self.text.update(zip(new, (t.encode() + b" " if t else b"" for t in decoded)))
+        for k in range(0, len(new), 10_000):
+            part = new[k:k + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.ids.update(zip(part, (struct.pack(f"<{len(i)}I", *i) for i in (e.ids for e in found))))
 
     def forget(self, words: list[bytes]) -> None:
         for w in words:
             if len(w) > LONGEST_WORD:
-                del self.ids[w], self.text[w]
+                del self.ids[w]
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +110,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(inside & (first | ~before)), np.flatnonzero(before & (first | ~inside))
 
 
-def encode_texts(codec: Codec, shared: dict[int, Coded], data: np.ndarray, offsets: np.ndarray) -> list[Coded]:
-    """Neighbouring texts, put together from shared chunks and from words around the chunks' joins."""
+def encode_texts(codec: Codec, shared: dict[int, bytes], data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The ids of neighbouring texts, put together from shared chunks and from words around the chunks' joins."""
     bounds, _, keys = cut(data, offsets)
     whole = data.tobytes()
     if codec.uncased and not any(c in whole for c in CASED):
@@ -149,15 +141,12 @@ def encode_texts(codec: Codec, shared: dict[int, Coded], data: np.ndarray, offse
     code[alone] = words.indices.to_numpy() + len(chunks)
     used = code >= 0
     place = np.searchsorted(starts[used], offsets)
-    parts = []
-    for known, coded_chunks in ((codec.ids, [c.ids for c in chunks]), (codec.text, [c.text for c in chunks])):
-        units = pa.array(coded_chunks + [known[w] for w in distinct], pa.large_binary()).take(pa.array(code[used]))
-        _, at, joined = units.buffers()
-        at = np.frombuffer(at, np.int64)[place].tolist()
-        joined = memoryview(joined or b"")
-        parts.append([joined[a:b] for a, b in zip(at, at[1:])])
+    units = pa.array(chunks + [codec.ids[w] for w in distinct], pa.large_binary()).take(pa.array(code[used]))
     codec.forget(distinct)
-    return [Coded(bytes(ids), bytes(text)) for ids, text in zip(*parts)]
+    _, at, joined = units.buffers()
+    at = np.frombuffer(at, np.int64)[place] // 4
+    ids = np.frombuffer(joined, "<u4") if joined is not None and at[-1] else np.empty(0, "<u4")
+    return [ids[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
 
 
 _codecs: dict[tuple[str, str], Codec] = {}
@@ -171,7 +160,7 @@ def worker_codec(path: str, run: str) -> Codec:
     return _codecs[path, run]
 
 
-def shared_chunks(docs: DataFrame, path: str, run_id: str, most: int = SHARED) -> dict[int, Coded]:
+def shared_chunks(docs: DataFrame, path: str, run_id: str, most: int = SHARED) -> dict[int, bytes]:
     """Encode once the ``most`` chunks whose repeats hold the most bytes over all documents."""
     seen = "chunk long, size int"
 
@@ -212,11 +201,10 @@ def shared_chunks(docs: DataFrame, path: str, run_id: str, most: int = SHARED) -
             data = np.frombuffer(b"".join([b for _, b in found]), np.uint8)
             offsets = np.cumsum([0] + [len(b) for _, b in found])
             coded = encode_texts(codec, {}, data, offsets)
-            yield rows("chunk long, ids binary, text binary", [(k, c.ids, c.text) for (k, _), c in zip(found, coded)])
+            yield rows("chunk long, ids binary", [(k, c.tobytes()) for (k, _), c in zip(found, coded)])
 
     once = docs.select("text").mapInArrow(fetch, "chunk long, body binary").dropDuplicates(["chunk"])
-    return {r.chunk: Coded(bytes(r.ids), bytes(r.text))
-            for r in once.mapInArrow(encode, "chunk long, ids binary, text binary").collect()}
+    return {r.chunk: bytes(r.ids) for r in once.mapInArrow(encode, "chunk long, ids binary").collect()}
 
 
 def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
@@ -239,7 +227,12 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, CODED)
 
 
-def coded(codec: Codec, shared: dict[int, Coded], docs: list[int], data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
+def coded(codec: Codec, shared: dict[int, bytes], docs: list[int], data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
     """The rows of neighbouring texts."""
-    return [(doc, len(c.ids) // 4, hashlib.sha256(c.ids).hexdigest(), hashlib.sha256(c.text[:-1]).hexdigest())
-            for doc, c in zip(docs, encode_texts(codec, shared, data, offsets))]
+    out = []
+    for doc, ids in zip(docs, encode_texts(codec, shared, data, offsets)):
+        _, at, text = codec.tokens.take(pa.array(ids)).buffers()
+        end = int(np.frombuffer(at, np.int64)[len(ids)]) if len(ids) else 0
+        text = memoryview(text or b"")[:max(0, end - 1)]  # without the last space
+        out.append((doc, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
+    return out
