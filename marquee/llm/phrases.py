@@ -231,7 +231,7 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], known: int = 0, fre
     """
     spark = docs.sparkSession
     bits = spark.sparkContext.broadcast(None if frequent is None else bit_table(frequent))
-    prefixes = 1 << (16 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    prefixes = 1 << max(10, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(lengths, known, bits.value, prefixes)
