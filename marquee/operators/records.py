@@ -196,6 +196,13 @@ def performer_names(rec: str = "rec") -> Column:
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
+def performers(rec: str = "rec") -> Column:
+    """Name and genre of all performers in list order; an empty or missing list gives ``[]``."""
+    pair = lambda p: F.struct(F.variant_get(p, "$.name", "string").alias("name"),
+                              F.variant_get(p, "$.genre", "string").alias("genre"))
+    return F.coalesce(F.transform(J.array_at(rec, PE), pair), F.array().cast("array<struct<name:string,genre:string>>"))
+
+
 def has_section(section: str, rec: str = "rec") -> Column:
     """True when an object section holds at least one key (``{}`` and null are empty)."""
     return J.is_nonempty_object(rec, f"$.{section}")

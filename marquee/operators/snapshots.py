@@ -27,8 +27,8 @@ SNAPSHOT_COLUMNS = [
     "performer_names", "source_file", "line_no", "loaded_at",
 ]
 
-# Extra per-snapshot facts used by audits; not part of the published snapshot.
-EXTRA_COLUMNS = ["has_venue", "has_performers", "n_performers"]
+# Extra per-snapshot facts used by audits and the catalogue; not part of the published snapshot.
+EXTRA_COLUMNS = ["has_venue", "has_performers", "n_performers", "performers"]
 
 _ORDER = ["loaded_at", "source_file", "line_no"]
 # The grouping key as text (event id, pull date), available on request.
@@ -50,6 +50,8 @@ def _payload_expr(name: str, rec: str = "rec") -> Column:
         return R.has_section("venue_details", rec)
     if name == "performer_names":
         return R.performer_names(rec)
+    if name == "performers":
+        return R.performers(rec)
     if name == "n_performers":
         return R.n_performers(rec)
     if name == "has_performers":

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import caps as CP
 from marquee.operators import crawl_audit as CA
 from marquee.operators import extract as X
+from marquee.operators.fields import field_inventory
 from marquee.plans import DEFAULT_AS_OF, jobs
 from marquee.session import checkpoint_root, run_folder, stored_once
 from marquee.sources import feed
@@ -43,6 +44,11 @@ def page_events(spark: SparkSession, root: str) -> DataFrame:
                      F.try_variant_get("event", "$.name", "string").alias("event_name"))
 
 
+def api_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every path and JSON type in the API's events, with how often it occurs."""
+    return field_inventory(X.page_events(_pages(spark, root)))
+
+
 def extract_event(spark: SparkSession, root: str) -> DataFrame:
     """The event section of each page event's landing record."""
     return X.page_events(_pages(spark, root)).select(*X.EVENT_KEY, *X.event_section())

@@ -84,7 +84,7 @@ SELECT 'event_name' AS column_name, count(*) FILTER (WHERE event_name IS NULL) A
 UNION ALL SELECT 'event_date', count(*) FILTER (WHERE event_date IS NULL) FROM landing
 UNION ALL SELECT 'venue_name', count(*) FILTER (WHERE venue_name IS NULL) FROM landing"""
 
-_SNAPSHOTS = f"""{_LANDING_FIELDS},
+SNAPSHOTS = f"""{_LANDING_FIELDS},
 snap AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ev_id, ev_pull_text
@@ -92,14 +92,14 @@ snap AS (
     FROM landing WHERE ev_id IS NOT NULL AND ev_pull_text IS NOT NULL) WHERE rn = 1
 )"""
 
-EVENT_SNAPSHOTS_SQL = f"""WITH {_SNAPSHOTS}
+EVENT_SNAPSHOTS_SQL = f"""WITH {SNAPSHOTS}
 SELECT ev_id AS id_event, ev_pull AS date_event_pull, CAST(ev_pull AS DATE) AS pull_date, event_name,
        event_type, event_date, event_status, event_genre, event_subgenre, venue_name, venue_address,
        venue_latitude, venue_longitude, venue_capacity, event_schedule, has_tickets, min_price, max_price,
        price_currency, sale_start_date, ticket_limit, performer_names, source_file, line_no, loaded_at
 FROM snap"""
 
-DAILY_PULL_SUMMARY_SQL = f"""WITH {_SNAPSHOTS},
+DAILY_PULL_SUMMARY_SQL = f"""WITH {SNAPSHOTS},
 raw AS (SELECT CAST(ev_pull AS DATE) AS pull_date, count(*) AS n_raw_rows FROM landing
         WHERE ev_pull IS NOT NULL GROUP BY 1)
 SELECT s.pull_date, n_events, n_priced, n_no_venue, n_cancelled, avg_min_price, coalesce(n_raw_rows, 0) AS n_raw_rows
@@ -196,7 +196,7 @@ SELECT CAST(ev_pull AS DATE) AS pull_date, count(*) AS n_rows,
 FROM landing WHERE ev_pull IS NOT NULL GROUP BY 1"""
 
 # A snapshot row per event and pull with the published column names.
-_SNAP_COLUMNS = f"""{_SNAPSHOTS},
+_SNAP_COLUMNS = f"""{SNAPSHOTS},
 s AS (SELECT ev_id AS id_event, ev_pull AS date_event_pull, CAST(ev_pull AS DATE) AS pull_date, event_name,
              event_type, event_date, event_status, event_genre, event_subgenre, venue_name, venue_address,
              venue_latitude, venue_longitude, venue_capacity, event_schedule, has_tickets, has_venue,
@@ -488,6 +488,17 @@ SELECT crawl_id, pull_date, page_no, pos, json_extract_string(ev, '$.id') AS eve
        json_extract_string(ev, '$.name') AS event_name
 FROM events"""
 
+API_FIELD_INVENTORY_SQL = f"""WITH {_ROOTS},
+numbered AS (SELECT row_number() OVER () AS event_no, ev FROM events),
+inside AS (SELECT event_no, '' AS path, ev AS v FROM numbered
+           UNION ALL SELECT event_no, CASE WHEN json_type(v) = 'ARRAY' THEN inside.path || '[]'
+                                           WHEN inside.path = '' THEN e.key ELSE inside.path || '.' || e.key END, e.value
+           FROM inside, json_each(v) e WHERE json_type(v) IN ('ARRAY', 'OBJECT'))
+SELECT path, CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number'
+                  WHEN 'DOUBLE' THEN 'number' ELSE lower(json_type(v)) END AS type,
+       count(*) AS n_values, count(DISTINCT event_no) AS n_events
+FROM inside WHERE path <> '' GROUP BY ALL"""
+
 EXTRACT_EVENT_SQL = f"""WITH {_ROOTS}
 SELECT crawl_id, pull_date, page_no, pos, json_extract_string(ev, '$.id') AS id_event, start_param AS date_event_pull,
        json_extract_string(ev, '$.name') AS name,

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from marquee.plans import analytics, crawl, history, loads, oracle, shows, warehouse
+from marquee.plans import analytics, crawl, history, loads, market, oracle, shows, warehouse
 
 CASES = {
     "fact_versions": (history.fact_versions, history.FACT_VERSIONS_SQL),
@@ -82,6 +82,11 @@ CASES = {
     "competing_shows": (shows.competing_shows, shows.COMPETING_SHOWS_SQL),
     "same_show_listings": (shows.same_show_listings, shows.SAME_SHOW_LISTINGS_SQL),
     "performer_tour_legs": (shows.performer_tour_legs, shows.PERFORMER_TOUR_LEGS_SQL),
+    "daily_market_state": (market.daily_market_state, market.DAILY_MARKET_STATE_SQL),
+    "onsale_survival": (market.onsale_survival, market.ONSALE_SURVIVAL_SQL),
+    "ticket_price_index": (market.ticket_price_index, market.TICKET_PRICE_INDEX_SQL),
+    "event_catalog": (market.event_catalog, market.EVENT_CATALOG_SQL),
+    "api_field_inventory": (crawl.api_field_inventory, oracle.API_FIELD_INVENTORY_SQL),
     "segment_price_trend": (warehouse.segment_price_trend, oracle.SEGMENT_PRICE_TREND_SQL),
 }
 
@@ -91,6 +96,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
