@@ -1,6 +1,6 @@
 """Exact nearest neighbours by integer inner product, pruned block by block.
 
-Vectors are cut into blocks of neighbouring rows, each with its components' maxima
+Vectors are grouped into blocks of similar ones, each with its components' maxima
 and minima. For a query these bound every score in a block. The blocks are scored
 in the order of their bounds until the next bound is below the query's k-th best
 score so far. Vectors stay where they are read; the queries travel, in groups of a
@@ -52,6 +52,21 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.clip(whole(queries) @ whole(vectors).T, LOW + 1, np.iinfo(np.int64).max).astype(np.int64)
 
 
+def by_likeness(vectors: np.ndarray) -> np.ndarray:
+    """An order of the vectors whose blocks hold similar ones: halved again and again along the widest component."""
+    order = np.arange(len(vectors))
+    waiting = [(0, len(order))]
+    while waiting:
+        a, b = waiting.pop()
+        if b - a <= BLOCK:
+            continue
+        part = vectors[order[a:b]]
+        middle = -(-(b - a) // (2 * BLOCK)) * BLOCK
+        order[a:b] = order[a:b][np.argpartition(part[:, np.argmax(part.std(axis=0))], middle)]
+        waiting += [(a, a + middle), (a + middle, b)]
+    return order
+
+
 class Best:
     """The best ``k`` vectors of each query so far."""
 
@@ -78,6 +93,8 @@ class Best:
             return 0
         if vectors.shape[1] > self.queries.shape[1]:
             self.queries = np.pad(self.queries, ((0, 0), (0, vectors.shape[1] - self.queries.shape[1])))
+        order = by_likeness(vectors)
+        ids, vectors = ids[order], vectors[order]
         starts = np.arange(0, len(ids), BLOCK)
         high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
         bounds = np.maximum(self.queries, 0) @ high.T + np.minimum(self.queries, 0) @ low.T

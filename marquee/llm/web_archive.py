@@ -1,6 +1,6 @@
 """WARC archives of web pages and the ordered index of their captures.
 
-Pages are written as WARC records, one archive per task; a payload that several
+Pages are written as WARC records, in archives of bounded size; a payload that several
 pages share is stored once and the others revisit it. Reading the archives back
 gives an index entry per record. Each archive's entries are sorted by URL key and
 time, and such runs are merged through a loser tree, range by range of the key, so
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import rows
 
-#: Records of an archive, and index entries that one task merges.
-ARCHIVE_RECORDS = 5000
+#: Bytes of an archive before compression; only a record that is longer alone exceeds them.
+ARCHIVE_BYTES = 64 << 20
+#: Index entries that one task merges.
 RANGE_ENTRIES = 100_000
 
 INDEX = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
@@ -79,12 +80,23 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime) -> None
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
     dealt = own.join(stored, "sha1", "left").select("page_id", "url", "html", "sha1", refers_to.alias("refers_to"))
 
+    schema = "archive int, value string"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held = 0, 0
         for batch in batches:
-            yield rows("value string", [(record(*r, at),) for r in zip(*(c.to_pylist() for c in batch.columns))])
+            out = []
+            for page in zip(*(c.to_pylist() for c in batch.columns)):
+                value = record(*page, at)
+                size = len(value.encode()) + len(BREAK)
+                if held and held + size > ARCHIVE_BYTES:
+                    number, held = number + 1, 0
+                held += size
+                out.append((number, value))
+            yield rows(schema, out)
 
-    (dealt.mapInArrow(run, "value string").write.option("lineSep", BREAK).option("compression", "gzip")
-     .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder))
+    (dealt.mapInArrow(run, schema).write.partitionBy("archive").option("lineSep", BREAK).option("compression", "gzip")
+     .text(folder))
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -155,11 +167,14 @@ def merge(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def capture_index(spark: SparkSession, folder: str, entries: int) -> DataFrame:
-    """Read the archives in ``folder`` back as one index in global order; ``entries`` is about how many they hold."""
+    """Read all archives below ``folder`` back as one index in global order; ``entries`` is about how many they hold.
+
+    The archives may come from several crawls. A URL's captures then follow each other in time.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
-                name = path.as_py().rpartition("/")[2]
+                name = "/".join(path.as_py().split("/")[-2:])
                 yield rows(INDEX, sorted(read_records(gzip.decompress(content.as_py()), name), key=order))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +187,7 @@ def capture_index(spark: SparkSession, folder: str, entries: int) -> DataFrame:
                 out = []
         yield rows(INDEX, out)
 
-    archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", "true").load(folder)
                 .select("path", "content").mapInArrow(read, INDEX))
     return (archives.repartitionByRange(max(1, math.ceil(entries / RANGE_ENTRIES)), "url_key", "captured_at", "page_id")
             .mapInArrow(merged, INDEX))

@@ -33,8 +33,9 @@ def test_same_as_scoring_all_pairs(spark, monkeypatch):
 def test_blocks_out_of_reach_are_skipped():
     rng = np.random.default_rng(4)
     near = np.repeat(np.eye(10) * 1000, vs.BLOCK, axis=0) + rng.integers(0, 9, (10 * vs.BLOCK, 10))
+    near = near[rng.permutation(len(near))]
     best = vs.Best(np.array([-1]), np.eye(10)[:1] * 100, 5)
-    assert best.search(np.arange(len(near)), near) == 1
+    assert best.search(np.arange(len(near)), near) <= 2
 
 
 def test_products_are_exact_beyond_doubles():

@@ -1,6 +1,9 @@
 import base64
 import hashlib
 import random
+from datetime import datetime, timezone
+
+from pyspark.sql import functions as F
 
 from marquee.llm import web_archive as wa
 
@@ -31,6 +34,22 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, scratch):
     assert wa.archive(docs.limit(0), f"{scratch}/b").collect() == []
 
 
+def test_archives_are_bounded_by_bytes(spark, scratch):
+    pages = spark.range(150, numPartitions=1).select(
+        F.col("id").alias("page_id"), F.lit("http://a.com").alias("url"),
+        F.concat("id", F.repeat(F.lit("x"), 1 << 20)).alias("html"))
+    found = wa.archive(pages, f"{scratch}/w").groupBy("archive").agg(F.sum("payload_bytes").alias("n")).collect()
+    assert len(found) == 3 and all(r.n <= wa.ARCHIVE_BYTES for r in found)
+
+
+def test_captures_of_several_crawls_follow_in_time(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://b.org", "x"), (2, "http://a.com", "y")], "page_id long, url string, html string")
+    for year in (2024, 2022, 2023):
+        wa.write_archives(pages, f"{scratch}/w/{year}", datetime(year, 1, 1, tzinfo=timezone.utc))
+    found = [(r.url_key, r.captured_at[:4]) for r in wa.capture_index(spark, f"{scratch}/w", 6).collect()]
+    assert found == [(key, year) for key in ("com,a)/", "org,b)/") for year in ("2022", "2023", "2024")]
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(2)
     for k in range(1, 12):
