@@ -6,12 +6,14 @@ of them on its own, so a text's count is the sum of theirs. The lengths of
 frequent pre-tokens travel to the workers as one compact table; the rest are
 encoded once per worker, into a cache of bounded size. The table comes from all
 documents: each task sums up its own in a bounded list of words and counts, and
-only these lists are shuffled.
+these lists are merged as wholes, some at a time. No pre-token is shuffled.
 """
 
 from __future__ import annotations
 
 import collections
+import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,9 +21,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marquee.llm.batches import rows, table, texts
+from marquee.llm.batches import table, texts
+from marquee.session import run_folder
 
 SPACE = "▁"
 #: Pre-tokens in the table that all workers get.
@@ -32,7 +34,11 @@ LONGEST = 64
 CACHE_WORDS = 300_000
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
 
+#: Lists of frequent pre-tokens that one task merges.
+MERGED_LISTS = 16
+
 SCHEMA = "doc_id long, n_bytes long, n_tokens long"
+LISTS = "words array<string>, counts array<long>"
 
 
 def open_model(path: str) -> sentencepiece.SentencePieceProcessor:
@@ -88,15 +94,15 @@ def worker_counter(path: str, key: str, frequent: dict[str, int]) -> Counter:
     return _counters[path, key]
 
 
-def most_frequent(found: Iterable[str], keep: int) -> list[tuple[str, int]]:
-    """At most ``keep`` pre-tokens of the texts with their counts, in memory for twice as many and those of one text.
+def most_frequent(parts: Iterable[Iterable[str] | dict[str, int]], keep: int) -> list[tuple[str, int]]:
+    """At most ``keep`` words of all parts with their counts, in memory for twice as many and those of one part.
 
-    One that makes up more than a share of 1 / ``keep`` is always among them; its count may be
-    too low by that share.
+    A part is a run of words, or words with their counts. A word that makes up more than a
+    share of 1 / ``keep`` is always among them; its count may be too low by that share.
     """
     seen: collections.Counter = collections.Counter()
-    for text in found:
-        seen.update(w for w in pre_tokens(text) if 0 < len(w) <= LONGEST)
+    for part in parts:
+        seen.update(part)
         if len(seen) > 2 * keep:
             least = sorted(seen.values(), reverse=True)[keep]
             seen = collections.Counter({w: n - least for w, n in seen.items() if n > least})
@@ -105,14 +111,29 @@ def most_frequent(found: Iterable[str], keep: int) -> list[tuple[str, int]]:
 
 def frequent_lengths(docs: DataFrame, path: str, words: int = TABLE_WORDS) -> dict[str, int]:
     """Token counts of the most frequent pre-tokens of all documents."""
-    schema = "w string, n long"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield rows(schema, most_frequent((t for batch in batches for t in texts(batch.column(0))), max(words, TABLE_WORDS)))
-
-    top = (docs.select("text").mapInArrow(run, schema).groupBy("w").agg(F.sum("n").alias("n"))
-           .where("n > 1").orderBy(F.desc("n"), "w").limit(words))
-    found = [r.w for r in top.collect()]
+    spark = docs.sparkSession
+    folder = run_folder(spark, "frequent-words")
+    keep = max(words, TABLE_WORDS)
+
+    def one_list(parts: Iterable[Iterable[str] | dict[str, int]]) -> pa.RecordBatch:
+        found = most_frequent(parts, keep)
+        return pa.RecordBatch.from_arrays([pa.array([[w for w, _ in found]], pa.list_(pa.string())),
+                                           pa.array([[n for _, n in found]], pa.list_(pa.int64()))], names=["words", "counts"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield one_list((w for w in pre_tokens(t) if 0 < len(w) <= LONGEST) for b in batches for t in texts(b.column(0)))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield one_list(dict(zip(w.as_py(), n.as_py())) for b in batches for w, n in zip(*b.columns))
+
+    docs.select("text").mapInArrow(summed, LISTS).write.parquet(f"{folder}/0")
+    for level in itertools.count():
+        lists = spark.read.schema(LISTS).parquet(f"{folder}/{level}")
+        n = lists.count()
+        if n <= 1:
+            break
+        lists.coalesce(math.ceil(n / MERGED_LISTS)).mapInArrow(merged, LISTS).write.parquet(f"{folder}/{level + 1}")
+    found = [w for r in lists.collect() for w, n in zip(r.words[:words], r.counts) if n > 1]
     return dict(zip(found, Counter(path, {}).lengths(found)))
 
 

@@ -40,5 +40,11 @@ def test_the_table_knows_the_frequent_words_of_all_documents(spark, model):
 
 def test_frequent_words_outlast_a_flood_of_rare_ones():
     found = [f"often x{k} y{k} often" for k in range(1000)]
-    kept = tc.most_frequent(found, 10)
+    kept = tc.most_frequent(map(tc.pre_tokens, found), 10)
     assert len(kept) <= 10 and kept[0][0] == "often" and 2000 - 4000 / 10 <= kept[0][1] <= 2000
+
+
+def test_lists_of_many_tasks_are_merged_step_by_step(spark, model, monkeypatch):
+    monkeypatch.setattr(tc, "MERGED_LISTS", 2)
+    docs = spark.range(900, numPartitions=9).selectExpr("id AS doc_id", "concat('all ', id % 3, ' only', id) AS text")
+    assert set(tc.frequent_lengths(docs, model)) == {"all", "0", "1", "2"}
