@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ from marquee.session import run_folder
 
 LENGTH = 200
 TRIGGER = 48
-#: Bytes that are parsed at a time.
-BLOCK = 1 << 20
+#: Bytes that are parsed at a time; the arrays of a small block stay in the processor's cache.
+BLOCK = 1 << 15
+#: Blocks whose phrases make one batch.
+BLOCKS = 64
 #: Triggers with more distinct phrases have their windows compared by fingerprint, across tasks.
 COMMON = 20_000
 #: Windows whose order is found at a time.
@@ -137,9 +140,13 @@ def _parsed(docs: DataFrame) -> DataFrame:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b in slices(offsets, BLOCK):
-                text, first, windows, trigger, phrase = parse(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                yield table(PARSE, keys[a:b][text], first << 8 | windows, trigger, phrase)
+            blocks = slices(offsets, BLOCK)
+            while some := list(islice(blocks, BLOCKS)):
+                found = []
+                for a, b in some:
+                    text, first, windows, *hashes = parse(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                    found.append((keys[a:b][text], first << 8 | windows, *hashes))
+                yield table(PARSE, *map(np.concatenate, zip(*found)))
 
     return _keyed(docs).select("key", "text").mapInArrow(run, PARSE)
 
@@ -205,38 +212,53 @@ def _counted_repeats(phrases: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
-    """``(key, spans)``: byte ranges covered by repeated windows, sorted by start, of the texts that have any."""
+    """``(key, spans)``: runs of repeated windows, sorted by start, of the texts that have any.
+
+    A run is one number, like a phrase's ``spot``: its first window times 256, plus its windows.
+    """
     spark = docs.sparkSession
-    parsed = _parsed(docs)
+    _parsed(docs).write.parquet(f"{folder}/parse")
+    parsed = spark.read.parquet(f"{folder}/parse")
     repeated = (parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("a"), F.max("phrase").alias("b"))
-                .where("n > 1").select("trigger", (F.col("a") == F.col("b")).alias("alike")))
-    parsed.join(repeated, "trigger").write.parquet(f"{folder}/parse")
-    parse_table = spark.read.parquet(f"{folder}/parse")
-    mixed = parse_table.where("not alike")
+                .where("n > 1").select("trigger", (F.col("a") != F.col("b")).alias("mixed")))
+    # phrases that repeat as a whole need no comparing, so only their places are kept
+    (parsed.join(repeated, "trigger")
+     .select("key", "spot", F.when(F.col("mixed"), F.col("trigger")).alias("trigger"),
+             F.when(F.col("mixed"), F.col("phrase")).alias("phrase"))
+     .write.parquet(f"{folder}/repeated"))
+    found = spark.read.parquet(f"{folder}/repeated")
+    mixed = found.where("trigger is not null")
     wanted = (mixed.groupBy("trigger", "phrase")
               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "spot")).alias("place")))
     _bodies(wanted, _packed(docs)).write.parquet(f"{folder}/dictionary")
     phrases = spark.read.parquet(f"{folder}/dictionary")
-    common = phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON).select("trigger")
+    common = F.broadcast(phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"))
+                         .where(F.col("n") > COMMON).select("trigger"))
     repeats = (_sorted_repeats(phrases.join(common, "trigger", "left_anti"))
                .unionByName(_counted_repeats(phrases.join(common, "trigger", "left_semi"))))
-    start, windows = F.shiftright("spot", 8), F.col("spot").bitwiseAND(255)
-    whole = parse_table.where("alike").select("key", start.alias("a"), (start + windows + F.lit(LENGTH - 1)).alias("b"))
+    first = F.shiftright("spot", 8) + F.col("first")
     partly = (mixed.join(repeats, ["trigger", "phrase"])
-              .select("key", (start + F.col("first")).alias("a"), (start + F.col("last") + F.lit(LENGTH)).alias("b")))
-    return (whole.unionByName(partly).groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("spans")))
-
-
-def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Sorted ranges as the fewest that cover the same bytes."""
-    out: list[tuple[int, int]] = []
-    for s in spans or ():
-        if out and s["a"] <= out[-1][1]:
-            out[-1] = out[-1][0], max(out[-1][1], s["b"])
-        else:
-            out.append((s["a"], s["b"]))
-    return out
+              .select("key", (F.shiftleft(first, 8) + F.col("last") - F.col("first") + F.lit(1)).alias("spot")))
+    return (found.where("trigger is null").select("key", "spot").unionByName(partly).groupBy("key")
+            .agg(F.sort_array(F.collect_list("spot")).alias("spans")))
+
+
+def merged(spans: pa.ListArray) -> list[list[tuple[int, int]]]:
+    """For each text, the fewest byte ranges that cover its runs of windows; a null has none."""
+    sizes = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    spot = spans.flatten().to_numpy(zero_copy_only=False)
+    if not len(spot):
+        return [[] for _ in sizes]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    a = spot >> 8
+    b = a + (spot & 255) + LENGTH - 1
+    apart = owner * (b.max() + 1)  # one text's ranges lie behind those of the text before
+    reach = np.maximum.accumulate(b + apart)
+    first = np.flatnonzero(np.append(True, (a + apart)[1:] > reach[:-1]))
+    last = np.append(first[1:], len(a)) - 1
+    ranges = list(zip(a[first].tolist(), (reach - apart)[last].tolist()))
+    ends = np.searchsorted(owner[first], np.arange(len(sizes) + 1)).tolist()
+    return [ranges[i:j] for i, j in pairwise(ends)]
 
 
 def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -256,8 +278,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for i, data, found in zip(*(c.to_pylist() for c in batch.columns)):
-                text, gone = zstandard.decompress(data), merged(found)
+            for i, data, gone in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), merged(batch.column(2))):
+                text = zstandard.decompress(data)
                 out.append((i, len(text), sum(b - a for a, b in gone), len(gone),
                             hashlib.sha256(without(text, gone)).hexdigest()))
             yield rows(CUT, out)
@@ -287,9 +309,9 @@ def cut_texts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for text, found in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                data = text.encode() if found else b""
-                kept.append(without(data, whole_characters(data, merged(found))).decode() if found else text)
+            for text, gone in zip(batch.column(at).to_pylist(), merged(batch.column(batch.num_columns - 1))):
+                data = text.encode() if gone else b""
+                kept.append(without(data, whole_characters(data, gone)).decode() if gone else text)
             columns = batch.columns[:-1]
             columns[at] = pa.array(kept, columns[at].type)
             if lengths is not None:

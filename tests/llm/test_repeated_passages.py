@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from marquee.llm import repeated_passages as rp
 
@@ -72,3 +73,29 @@ def test_cut_texts_keep_columns_and_characters(spark):
     got = {r.doc_id: r for r in rp.cut_texts(docs).collect()}
     assert got[1].text == "ab" and got[1].n_chars == 2
     assert got[2].text == "ç" and got[3].text is None and got[3].n_chars is None
+
+
+def test_texts_are_parsed_once(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    parsed, read = rp._parsed, spark.sparkContext.accumulator(0)
+
+    def counted(docs):
+        def run(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        return parsed(docs).mapInArrow(run, rp.PARSE)
+
+    phrases = parsed(docs).count()
+    monkeypatch.setattr(rp, "_parsed", counted)
+    rp.remove_repeats(docs).collect()
+    assert read.value == phrases
+
+
+def test_ranges_are_merged_text_by_text():
+    run = lambda first, windows: first << 8 | windows
+    spans = pa.array([[run(0, 1), run(0, 3), run(202, 1), run(403, 2)], None, [], [run(5, 1)]], pa.list_(pa.int64()))
+    assert rp.merged(spans) == [[(0, 402), (403, 604)], [], [], [(5, 205)]]
+    assert rp.merged(spans[1:3]) == [[], []]
+    assert rp.merged(spans[3:]) == [[(5, 205)]]
