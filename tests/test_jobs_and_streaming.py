@@ -147,6 +147,19 @@ def test_stream_feed_ignores_failed_and_repeated_fetches(spark, scratch):
     assert got == [(1, 0, 0, "A"), (1, 0, 1, "B"), (1, 1, 0, "C")]
 
 
+def test_feed_state_is_checkpointed_by_its_changes(spark, scratch):
+    source, sink, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    runs = crawl_df(spark, [(1, None, 1000, 9000)])
+    for page in range(2):
+        body = page_body([api_event(f"E{page}")], total_pages=2)
+        feed_df(spark, [(page, 1, "2024-08-12T00:00:00Z", page, 200, datetime(2024, 8, 12, 6, page), body)]
+                ).write.mode("append").parquet(source)
+        start_feed_to_landing(spark, source, runs, sink, ckpt).awaitTermination()
+    partitions = [os.path.join(ckpt, "state", "0", p) for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]
+    assert partitions and all({"1.changelog", "2.changelog"} <= set(os.listdir(p)) for p in partitions)
+    assert sorted(r.id_event for r in spark.read.parquet(sink).collect()) == ["E0", "E1"]
+
+
 def test_gzip_landing_files_and_missing_input(spark, scratch):
     import gzip
 
