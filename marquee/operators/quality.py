duplicate_record_audit: shuffle digests instead of record texts

Symptom: The audit shuffled several times the size of its input.
Evidence: Both of its aggregations carried the smallest and largest record text of every group. 263,377 landing lines (0.03 GB) wrote 195 MB of shuffle, and the fullest task held 68 MB.
Fix: The scan turns each text into its SHA-256 digest, and the aggregations compare digests. Both stay as they were, so an event with very many rows is still spread over tasks by file.
Effect: at 1 GB of input CPU 255 -> 183 s, shuffle 2.02 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 373 -> 75 MB; at 6 GB of input CPU 804 -> 469 s, shuffle 12.23 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 688 -> 235 MB; with hot keys, at 1 GB of input CPU 208 -> 206 s, shuffle 2.02 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 373 -> 75 MB.

@@ -53,11 +53,12 @@ def duplicate_records(lines_rec: DataFrame) -> DataFrame:
     """Event snapshots delivered more than once, grouped by the text of id and pull date.
 
     Two combinable aggregations (per file, then per key) instead of distinct
-    aggregates; ``identical`` compares the smallest and largest raw text.
+    aggregates; ``identical`` compares the smallest and largest SHA-256 digest of
+    the raw texts, which never leave the scan.
     """
-    keyed = lines_rec.select(*R.event_key_text(), "source_file", "raw_record")
+    keyed = lines_rec.select(*R.event_key_text(), "source_file", F.unhex(F.sha2("raw_record", 256)).alias("digest"))
     per_file = keyed.groupBy("key_id", "key_pull", "source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.min("raw_record").alias("lo"), F.max("raw_record").alias("hi"))
+        F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
     per_key = per_file.groupBy("key_id", "key_pull").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"),
         F.min("lo").alias("lo"), F.max("hi").alias("hi"))

@@ -3,6 +3,7 @@ import math
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from marquee.operators import graph as G
 from marquee.operators import listings as L
@@ -64,6 +65,19 @@ def test_duplicate_audit_and_slot_overflow(spark):
         ("f1", 1, 3, ["Cedar"]), ("f1", 2, 3, ["Cedar"]), ("f2", 1, 3, ["Cedar"])]
 
 
+def test_duplicate_audit_shuffles_no_record_text(spark):
+    a, b = EDGE_RECORDS[0], EDGE_RECORDS[1]
+    rows = [("f1", 1, T1, a), ("f2", 1, T1, a), ("f1", 2, T1, b), ("f1", 3, T1, json.dumps(b) + " "),
+            ("f1", 4, T1, "{}"), ("f2", 2, T1, "{}"), ("f2", 3, T1, ""), ("f2", 4, T1, EDGE_RECORDS[2])]
+    # Records without an id form a group too. A line without any text joins it and differs from none.
+    lines = rows_df(spark, rows).withColumn("raw_record", F.expr("nullif(raw_record, '')"))
+    dup = Q.duplicate_records(R.line_records(lines, keep_raw=True))
+    above_first_shuffle = dup._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[0]
+    assert "Aggregate" in above_first_shuffle and "raw_record" not in above_first_shuffle
+    assert {(r.id_event, r.date_event_pull, r.n_rows, r.n_files, r.identical) for r in dup.collect()} == {
+        ("E1", "2024-11-05T00:00:00Z", 2, 2, True), ("E1", "2024-11-04T00:00:00Z", 2, 1, False), (None, None, 3, 2, True)}
+
+
 def test_redelivered_files_are_verified_exactly(spark):
     r1, r2, r3 = (json.dumps(r) for r in EDGE_RECORDS[:3])
     rows = [("a", 1, T1, r1), ("a", 2, T1, r2), ("a", 3, T1, r2), ("b", 1, T1, r2), ("b", 2, T1, r1),
