@@ -13,7 +13,7 @@ from marquee.plans import DEFAULT_AS_OF, jobs
 from marquee.session import checkpoint_root, run_folder, stored_once
 from marquee.sources import feed
 from marquee.sources.landing_files import load_raw, read_landing, write_landing
-from marquee.sources.tables import read_input
+from marquee.sources.tables import read_input, session_conf
 
 DEFAULT_DAYS = 30
 
@@ -92,7 +92,10 @@ def landing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def _limited_pages(spark: SparkSession, root: str, per_date: bool, total: bool) -> DataFrame:
     feed_pages, runs = _feed(spark, root)
     checkpoint_root(spark)
-    pages = feed.usable_pages(feed_pages, runs).checkpoint()
+    pages = feed.usable_pages(feed_pages, runs)
+    # An adaptive plan forgets how it dealt out its rows. A fixed one keeps each page in place for the join below.
+    with session_conf(spark, "spark.sql.adaptive.enabled", "false"):
+        pages = pages.checkpoint()
     limits = feed.crawl_limits(runs)
     counts = pages.select("crawl_id", "pull_date", "page_no", "start_param", "n_events").join(limits, "crawl_id")
     keep = F.col("n_events")

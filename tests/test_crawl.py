@@ -1,10 +1,13 @@
 """Crawls that stop at their limits."""
 
 import os
+import re
+from datetime import datetime
 from glob import glob
 
+from marquee.plans import crawl
 from marquee.sources import feed
-from tests.fixtures import api_event, page_body
+from tests.fixtures import api_event, crawl_df, feed_df, page_body
 
 DATES = [f"2024-08-{d:02d}T00:00:00Z" for d in range(12, 0, -1)]
 
@@ -53,3 +56,26 @@ def test_dates_in_flight_are_bounded(spark, tmp_path):
     events = {s: 4 for s in DATES}
     _, requests = _crawl(spark, str(tmp_path), events, 4, 4, in_flight=2)
     assert {r[:10] for r in requests} == {s[:10] for s in DATES[:3]}
+
+
+def _shuffled_columns(df):
+    """Names of the columns that each shuffle of the plan moves."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+
+
+def test_limits_join_the_pages_where_they_are_stored(spark, scratch):
+    at = datetime(2024, 8, 12, 6)
+    # Made-up fetches: page 1 is fetched again by the crawl that resumes the first, one fetch is stored twice and one crawl is unknown.
+    rows = [(k, c, DATES[d], p, 200, at, page_body([api_event(f"{d}-{p}-{n}") for n in range(3)], total_pages=2))
+            for k, (c, d, p) in enumerate([(1, 0, 0), (1, 0, 1), (2, 0, 1), (2, 1, 0), (2, 1, 1), (7, 0, 0)])]
+    fetches, runs = feed_df(spark, rows + rows[:1]), crawl_df(spark, [(1, None, 4, 6), (2, 1, 9, 9), (3, None, 9, 9)])
+    assert not [c for c in _shuffled_columns(feed.usable_pages(fetches, runs)) if "body" in c]
+    fetches.write.parquet(f"{scratch}/feed_pages.parquet")
+    runs.write.parquet(f"{scratch}/crawl_runs.parquet")
+    pages = crawl._limited_pages(spark, scratch, per_date=True, total=True)
+    shuffled = _shuffled_columns(pages)
+    assert shuffled and not [c for c in shuffled if "page" in c]
+    assert sorted((r.crawl_id, r.start_param, r.page_no, r.fetch_id, r.keep) for r in pages.collect()) == [
+        (1, DATES[1], 0, 3, 2), (1, DATES[0], 0, 0, 3), (1, DATES[0], 1, 1, 1)]
+    assert crawl.crawl_to_landing(spark, scratch).count() == 6
