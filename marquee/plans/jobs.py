@@ -105,7 +105,7 @@ def write_silver(df: DataFrame, warehouse: str, layer: str, name: str) -> None:
                   buckets=int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
+def build_silver(spark: SparkSession, warehouse: str) -> None:
     """Flatten bronze once and fully refresh the four silver tables.
 
     The typed records are stored once for the four writes, so bronze is parsed
@@ -114,6 +114,11 @@ def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     wide = stored_once(R.wide_silver(R.flatten_bronze(read_table(spark, warehouse, "bronze", BRONZE_TABLE))), "silver")
     write_tables({section: R.silver_from_wide(wide, section) for section in SILVER_TABLES}, warehouse, "silver", write=write_silver)
+
+
+def refresh_silver(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Refresh the silver tables (:func:`build_silver`) and report their sizes."""
+    build_silver(spark, warehouse)
     return silver_report(spark, warehouse)
 
 
@@ -152,23 +157,33 @@ def load_performers(spark: SparkSession, warehouse: str, performers: DataFrame,
     return read_table(spark, warehouse, "gold", "dim_performer")
 
 
-def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
-                 performer_seed: DataFrame | None = None) -> DataFrame:
-    """Build the dimensions, the calendar and the fact from stored silver."""
+def build_gold(spark: SparkSession, warehouse: str, as_of: datetime, performer_seed: DataFrame | None = None) -> None:
+    """Build the dimensions, the calendar and the fact from stored silver.
+
+    The three event dimensions share one scan: they are built from the distinct
+    combinations of their attributes.
+    """
     silver = {n: read_bucketed(spark, warehouse, "silver", n, FX.JOIN_KEYS) for n in SILVER_TABLES}
     events, venues = silver["event_information"], silver["venue_details"]
     tickets, performers = silver["ticket_sales"], silver["artist_performer_details"]
+    kinds = stored_once(events.select("event_type", "event_status", "event_genre", "event_subgenre").distinct(), "event-kinds")
     tables = {
         "dim_currency": D.dim_currency(tickets, as_of),
-        "dim_event_type": D.dim_event_type(events, as_of),
-        "dim_event_status": D.dim_event_status(events, as_of),
-        "dim_event_genre": D.dim_event_genre(events, as_of),
+        "dim_event_type": D.dim_event_type(kinds, as_of),
+        "dim_event_status": D.dim_event_status(kinds, as_of),
+        "dim_event_genre": D.dim_event_genre(kinds, as_of),
         "dim_venue": D.dim_venue(venues, as_of),
         "dim_date": C.dim_date(spark),
     }
     fact = FX.event_fact(FX.join_silver(tickets, events, performers, venues), as_of)
     write_tables(tables, warehouse, "gold", lambda: write_fact(fact, warehouse),
                  lambda: load_performers(spark, warehouse, performers, as_of, performer_seed))
+
+
+def refresh_gold(spark: SparkSession, warehouse: str, as_of: datetime,
+                 performer_seed: DataFrame | None = None) -> DataFrame:
+    """Refresh the gold tables (:func:`build_gold`) and report their sizes."""
+    build_gold(spark, warehouse, as_of, performer_seed)
     return gold_report(spark, warehouse)
 
 
@@ -217,8 +232,8 @@ def refresh_all(bronze: DataFrame, warehouse: str, as_of: datetime, performer_se
     """
     spark = bronze.sparkSession
     store_bronze(bronze, warehouse)
-    refresh_silver(spark, warehouse)
-    refresh_gold(spark, warehouse, as_of, performer_seed)
+    build_silver(spark, warehouse)
+    build_gold(spark, warehouse, as_of, performer_seed)
     audit_silver(spark, warehouse)
     return stored_fact(spark, warehouse).drop("pull_date")
 

@@ -51,6 +51,26 @@ def test_nightly_refresh_and_rerun(spark, scratch):
     assert audit == {"event_name": 1, "event_date": 1, "venue_name": 1}
 
 
+def test_nightly_refresh_scans_events_once_for_their_dimensions(spark, scratch, monkeypatch):
+    written, write_tables = {}, jobs.write_tables
+
+    def noted(tables, *args, **kwargs):
+        written.update(tables)
+        write_tables(tables, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "write_tables", noted)
+    for report in ("silver_report", "gold_report"):  # nobody reads them in a nightly run
+        monkeypatch.setattr(jobs, report, lambda *_: 1 / 0)
+    jobs.nightly_refresh(spark, lines_df(spark, EDGE_RECORDS + EDGE_RECORDS[4:]), None, scratch, AS_OF, _roster(spark))
+    scanned = {n: any("/silver/event_information/" in f for f in df.inputFiles()) for n, df in written.items()}
+    assert not [n for n in ("dim_event_type", "dim_event_status", "dim_event_genre") if scanned[n]]
+    members = {n: _sorted(read_table(spark, scratch, "gold", n).drop("event_bk", "effective_date", "end_date"))
+               for n in ("dim_event_type", "dim_event_status", "dim_event_genre")}
+    assert members == {"dim_event_type": [("MUSIC",), ("Music",), ("Sports",), (None,)],
+                       "dim_event_status": [("cancelled",), ("offsale",), ("onsale",)],
+                       "dim_event_genre": [("Hockey", "Minor"), ("Rock", "Indie"), ("Rock", None), (None, None)]}
+
+
 def test_full_refresh_replaces(spark, scratch):
     empty = read_or_empty(spark, scratch, "silver", "event_information", schemas.EVENT_INFORMATION)
     assert empty.count() == 0 and empty.schema == schemas.EVENT_INFORMATION
